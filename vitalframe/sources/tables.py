@@ -16,3 +16,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
+
+
+def stream_table(spark: SparkSession, root: str, name: str, glob: str | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a table's files as a stream.
+
+    Files in ``root`` matching ``glob`` (by default ``<name>.parquet``) are new
+    input as they appear; the schema is taken from the files already there.
+    ``maxFileAge`` is raised so that files landing with old modification times
+    after a restart are not skipped.
+    """
+    pattern = glob or f"{name}.parquet"
+    schema = (spark.read.option("pathGlobFilter", pattern).parquet(root).schema)
+    reader = (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+              .option("maxFileAge", "3650d"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(root)
