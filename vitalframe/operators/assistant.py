@@ -100,16 +100,63 @@ def statement_gate(spark: SparkSession, statements: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ running SQL
 
+BUCKET_COLUMN = "subject_bucket"
+
+
+def subject_bucket(subject_id, buckets: int):
+    """Bucket of a person in tables staged by :func:`stage_tables`."""
+    value = F.col(subject_id) if isinstance(subject_id, str) else F.lit(subject_id).cast("long")
+    return F.pmod(F.xxhash64(value), F.lit(buckets))
+
+
+def stage_tables(tables: dict[str, DataFrame], root: str, buckets: int = 16,
+                 parallel: int = 4) -> dict[str, str]:
+    """Write each table once, partitioned by a hash bucket of the person.
+
+    Per-person statements then read one bucket of each table instead of
+    recomputing the current rows of every person.  Tables are written
+    ``parallel`` at a time.  Returns table -> path.
+    """
+    def one(item):
+        name, df = item
+        path = f"{root.rstrip('/')}/{name}"
+        (df.withColumn(BUCKET_COLUMN, subject_bucket("subject_id", buckets))
+         .repartition(BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN)
+         .option("compression", "zstd").parquet(path))
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return dict(pool.map(one, tables.items()))
+
+
+def referenced_tables(tables, statements) -> list[str]:
+    """Names of ``tables`` that occur in any of ``statements`` (any letter case).
+
+    A statement can only read a view whose name it spells out, so registering
+    just these views is enough; a name that only occurs in a comment merely
+    registers one view too many.
+    """
+    texts = [s.lower() for s in statements if s]
+    return [name for name in tables if any(name.lower() in t for t in texts)]
+
+
 def register_health_views(spark: SparkSession, tables: dict[str, DataFrame],
-                          subject_id: int | None = None) -> None:
+                          subject_id: int | None = None, buckets: int | None = None) -> None:
     """Temporary views named like the export tables, optionally for one person.
 
     ``tables`` maps export-table names to current rows.  A filter on one
-    person is pushed down to the scans of the staged tables.  The active
-    calories view also offers its value as ``energy``.
+    person is pushed down to the scans; for tables staged by
+    :func:`stage_tables` (pass their ``buckets``) it also prunes to the
+    person's bucket.  The active calories view also offers its value as
+    ``energy``.
     """
     for name, df in tables.items():
-        view = df if subject_id is None else df.filter(F.col("subject_id") == subject_id)
+        view = df
+        if subject_id is not None:
+            if buckets and BUCKET_COLUMN in df.columns:
+                view = view.filter(F.col(BUCKET_COLUMN) == subject_bucket(subject_id, buckets))
+            view = view.filter(F.col("subject_id") == subject_id)
+        view = view.drop(BUCKET_COLUMN)
         if name == "active_calories_burned_record_table" and "energy" not in view.columns:
             view = view.withColumn("energy", F.col("active_calories_burned"))
         view.createOrReplaceTempView(name)
@@ -156,35 +203,48 @@ PACKED_SCHEMA = T.StructType([
 def run_and_pack(spark: SparkSession, jobs: DataFrame,
                  tables_for: Callable[[SparkSession], dict[str, DataFrame]],
                  limit: int = DEFAULT_LIMIT, n: int = PACKED_ROWS,
-                 parallel: int = 8) -> DataFrame:
+                 parallel: int = 16, buckets: int | None = None) -> DataFrame:
     """Run each distinct ``(subject_id, sql)`` of ``jobs`` and pack it.
 
     ``jobs`` must hold only statements that passed :func:`statement_gate`.
-
-    The statements run in a separate session (``tables_for`` builds the health
-    tables in it) so the caller's views are untouched.  Each pair is analysed
-    under a lock, because the views are swapped per person, and then runs as
-    its own small job, ``parallel`` at a time.  Only up to ``limit`` rows per
-    pair reach the driver.
+    Work is grouped by person: a worker thread registers one person's views
+    once and runs all of that person's statements, each as its own small
+    Spark job.  Every worker has its own session (``tables_for`` builds the
+    health tables in it), so views never clash and the caller's session is
+    untouched.  Only up to ``limit`` rows per statement reach the driver.
     """
-    pairs = [(r["subject_id"], r["sql"]) for r in
-             jobs.select("subject_id", "sql").distinct().collect()]
-    session = spark.newSession()
-    tables = tables_for(session)
-    lock = threading.Lock()
-
-    def one(pair):
-        subject_id, sql = pair
+    per_person: dict = {}
+    for r in jobs.select("subject_id", "sql").distinct().collect():
+        per_person.setdefault(r["subject_id"], []).append(r["sql"])
+    local = threading.local()
+
+    def worker_session():
+        if not hasattr(local, "session"):
+            local.session = spark.newSession()
+            local.tables = tables_for(local.session)
+        return local.session, local.tables
+
+    def one_person(item):
+        subject_id, statements = item
+        out = []
         try:
-            with lock:
-                df = run_sql(session, sql, tables, subject_id, limit, checked=True)
-            count, rows_json = pack_result(df, n)
-            return (subject_id, sql, count, rows_json, None)
+            session, tables = worker_session()
+            needed = referenced_tables(tables, statements)
+            register_health_views(session, {t: tables[t] for t in needed}, subject_id, buckets)
         except Exception as exc:
-            return (subject_id, sql, None, None, f"{type(exc).__name__}: {str(exc)[:500]}")
+            reason = f"{type(exc).__name__}: {str(exc)[:500]}"
+            return [(subject_id, sql, None, None, reason) for sql in statements]
+        for sql in statements:
+            try:
+                df = session.sql(_TRAILING_SEMICOLON.sub("", sql, count=1)).limit(limit)
+                count, rows_json = pack_result(df, n)
+                out.append((subject_id, sql, count, rows_json, None))
+            except Exception as exc:
+                out.append((subject_id, sql, None, None, f"{type(exc).__name__}: {str(exc)[:500]}"))
+        return out
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        packed = list(pool.map(one, pairs))
+        packed = [row for rows in pool.map(one_person, per_person.items()) for row in rows]
     return spark.createDataFrame(packed, PACKED_SCHEMA)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vitalframe.catalog import STAGED_TABLES
 from vitalframe.operators import assistant as qa
 from vitalframe.plans.publishing import published_rows
-from vitalframe.session import shared_root
+from vitalframe.session import new_work_dir, shared_root
 from vitalframe.sources.tables import read_table
 
 # Dashboard statement used by the ad-hoc SQL job: each person's daily steps.
@@ -27,6 +27,9 @@ WITH d AS (
 SELECT subject_id, day, steps FROM d ORDER BY steps DESC, subject_id, day
 """
 
+# Buckets of the per-person copy of the health tables used to run questions.
+QUESTION_BUCKETS = 16
+
 
 def health_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Current rows of every staged table under its export-table name.
@@ -84,7 +87,11 @@ def pack_results(spark: SparkSession, jobs: DataFrame, data_dir: str) -> DataFra
     question that cannot run gets ``[]``, 0 and the reason in ``error``.
     """
     runnable = jobs.filter(F.col("accepted") & F.col("allowed"))
-    packed = qa.run_and_pack(spark, runnable, lambda s: health_tables(s, data_dir))
+    paths = qa.stage_tables(health_tables(spark, data_dir), new_work_dir(spark, "questions"),
+                            QUESTION_BUCKETS)
+    packed = qa.run_and_pack(spark, runnable,
+                             lambda s: {name: s.read.parquet(p) for name, p in paths.items()},
+                             buckets=QUESTION_BUCKETS)
     joined = jobs.join(packed, ["subject_id", "sql"], "left")
     reason = (F.when(~F.col("accepted"), F.lit("question rejected"))
               .when(~F.col("allowed"), F.lit("statement refused"))

@@ -108,17 +108,17 @@ class ExportIngest:
                                 changed.select("table_name").distinct().collect())
 
         before = self._published_before(version)
-        paths = {}
+        tables, sort_by = {}, {}
         for table in changed_tables:
             incoming = published_rows(staged, changed, table)
             if table in before:
                 current = self.spark.read.parquet(before[table])
-                rows = replace_snapshot(current, incoming)
+                tables[table] = replace_snapshot(current, incoming)
             else:
-                rows = incoming
+                tables[table] = incoming
             time_column = EXPORT_TABLES[table].time_column
-            sort_by = ("subject_id", time_column) if time_column else ("subject_id",)
-            paths[table] = self.store.write(table, rows, version, sort_by=sort_by)
+            sort_by[table] = ("subject_id", time_column) if time_column else ("subject_id",)
+        paths = self.store.write_many(tables, version, sort_by)
         if paths:
             self.store.commit(paths, version)
 

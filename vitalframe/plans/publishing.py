@@ -55,10 +55,9 @@ def publish_current_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in STAGED_TABLES:
         tables.update(published_rows(read_table(spark, data_dir, name), name))
     version = new_version()
-    paths = {}
-    for t, df in tables.items():
-        time_column = STAGED_TABLES.get(t, STAGED_TABLES["calorie_records"]).time_column
-        paths[t] = store.write(t, df, version, sort_by=("subject_id", time_column))
+    sort_by = {t: ("subject_id", STAGED_TABLES.get(t, STAGED_TABLES["calorie_records"]).time_column)
+               for t in tables}
+    paths = store.write_many(tables, version, sort_by)
     store.commit(paths, version)
     return publish_summary(store, tables)
 

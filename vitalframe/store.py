@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,23 @@ class VersionedStore:
         out.write.mode("overwrite").option("compression", "zstd").parquet(path)
         return path
 
+    def write_many(self, tables: dict[str, DataFrame], version: str,
+                   sort_by: dict[str, tuple[str, ...]] | None = None,
+                   parallel: int = 4) -> dict[str, str]:
+        """Write several tables of one version, ``parallel`` Spark jobs at a time.
+
+        Each table is its own job; running them side by side keeps the
+        cluster busy while small tables finish.
+        """
+        sort_by = sort_by or {}
+
+        def one(item):
+            name, df = item
+            return name, self.write(name, df, version, sort_by.get(name, ()))
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            return dict(pool.map(one, tables.items()))
+
     def commit(self, paths: dict[str, str], version: str) -> None:
         """Record new current versions, then switch the catalog to them."""
         now = int(time.time() * 1000)
@@ -71,7 +89,7 @@ class VersionedStore:
     def publish(self, tables: dict[str, DataFrame], version: str | None = None) -> dict[str, str]:
         """Write several tables as one version and switch readers to them."""
         version = version or new_version()
-        paths = {t: self.write(t, df, version) for t, df in tables.items()}
+        paths = self.write_many(tables, version)
         self.commit(paths, version)
         return paths
 
