@@ -13,12 +13,15 @@ THRESHOLD_HOURS = 72
 def latest_step_time(steps: DataFrame) -> DataFrame:
     """Newest ``start_time`` among each person's newest export.
 
-    ``max(struct(snapshot_ms, start_time))`` finds both in one aggregate: the
-    greatest snapshot, then the greatest non-NULL start time within it.
+    A hash aggregate per (person, export) reduces the rows map-side to one per
+    export; the newest export's value is then picked from those few rows with
+    a ``max`` over ``(snapshot_ms, latest)`` structs.
     """
-    best = F.max(F.struct("snapshot_ms", "start_time"))
-    return steps.groupBy("subject_id").agg(best.alias("_b")).select(
-        "subject_id", F.col("_b.start_time").alias("latest_record"))
+    per_export = steps.groupBy("subject_id", "snapshot_ms").agg(
+        F.max("start_time").alias("latest"))
+    best = F.max(F.struct("snapshot_ms", "latest"))
+    return per_export.groupBy("subject_id").agg(best.alias("_b")).select(
+        "subject_id", F.col("_b.latest").alias("latest_record"))
 
 
 def freshness(latest: DataFrame, subjects: DataFrame, as_of_ms: int,

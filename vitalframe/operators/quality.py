@@ -75,11 +75,11 @@ def snapshot_changes(steps: DataFrame) -> DataFrame:
 def late_synced_records(steps: DataFrame) -> DataFrame:
     """Records first seen in a later export although they started before the
     previous export was taken."""
+    # Rows of one record within one export are copies, so the start time at
+    # the first snapshot is well defined; min_by keeps this a hash aggregate.
     first = steps.groupBy("subject_id", "row_id").agg(
-        F.min(F.struct("snapshot_ms", "start_time")).alias("_first"))
-    first = first.select("subject_id", "row_id",
-                         F.col("_first.snapshot_ms").alias("first_snapshot_ms"),
-                         F.col("_first.start_time").alias("start_time"))
+        F.min("snapshot_ms").alias("first_snapshot_ms"),
+        F.min_by("start_time", "snapshot_ms").alias("start_time"))
     seq = export_sequence(steps).select(
         "subject_id", F.col("snapshot_ms").alias("first_snapshot_ms"), "prev_snapshot_ms")
     late = first.join(seq, ["subject_id", "first_snapshot_ms"]).filter(

@@ -22,13 +22,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitalframe.catalog import EXPORT_TABLES
 from vitalframe.operators.snapshots import replace_snapshot
-from vitalframe.sources.exports import MANIFEST_COLUMNS, decode_exports, manifest_of, rows_of
+from vitalframe.sources.exports import (MANIFEST_COLUMNS, decode_exports, decoded_schema,
+                                        manifest_of, rows_of)
 from vitalframe.store import COMMIT_SCHEMA, VersionedStore, new_version
 
 
+MANIFEST_SCHEMA = T.StructType(
+    [f for f in decoded_schema(()).fields if f.name in MANIFEST_COLUMNS]
+    + [T.StructField("version", T.StringType())])
+
+
 def latest_snapshots(manifest: DataFrame) -> DataFrame:
     """Per person and table, the loaded export with the greatest ``snapshot_ms``
     (ties to the smaller path).  Exports whose table is empty, missing or in
@@ -62,7 +69,7 @@ class ExportIngest:
     def _manifests(self, before_version: str | None = None) -> DataFrame | None:
         try:
             df = (self.spark.read.option("recursiveFileLookup", "true")
-                  .parquet(f"{self.root}/manifest"))
+                  .schema(MANIFEST_SCHEMA).parquet(f"{self.root}/manifest"))
         except Exception:
             return None
         if before_version is not None:
@@ -94,7 +101,7 @@ class ExportIngest:
         staging = f"{self.root}/staged/version={version}"
         decoded = decode_exports(archives, list(EXPORT_TABLES), self.min_partitions)
         decoded.write.mode("overwrite").partitionBy("kind", "table_name").parquet(staging)
-        staged = self.spark.read.parquet(staging)
+        staged = self.spark.read.schema(decoded.schema).parquet(staging)
 
         batch_manifest = manifest_of(staged)
         earlier = self._manifests(before_version=version)
@@ -123,8 +130,9 @@ class ExportIngest:
             self.store.commit(paths, version)
 
         out = f"{self.root}/manifest/{version}"
-        batch_manifest.withColumn("version", F.lit(version)).write.mode("overwrite").parquet(out)
-        return self.spark.read.parquet(out).select(*MANIFEST_COLUMNS)
+        batch_manifest = batch_manifest.withColumn("version", F.lit(version))
+        batch_manifest.write.mode("overwrite").parquet(out)
+        return self.spark.read.schema(batch_manifest.schema).parquet(out).select(*MANIFEST_COLUMNS)
 
     def published(self, table: str) -> DataFrame:
         return self.store.read(table)
