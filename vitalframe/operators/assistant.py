@@ -18,6 +18,7 @@ import re
 import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import pandas as pd
 from pyspark.errors import ParseException
@@ -200,22 +201,39 @@ PACKED_SCHEMA = T.StructType([
 ])
 
 
+def _pack_union(children: list[DataFrame], n: int) -> dict:
+    """person -> (row count, JSON array of the first ``n`` rows) for the union of
+    one statement's per-person results, packed by Spark in one job.
+
+    Each child is already capped, so a person's group is bounded.
+    """
+    first = F.slice(F.array_sort(F.collect_list(F.struct("_ord", "_row"))), 1, n)
+    packed = (reduce(DataFrame.unionByName, children).groupBy("subject_id")
+              .agg(F.count("*").alias("row_count"), first.alias("_first"))
+              .select("subject_id", "row_count",
+                      F.concat(F.lit("["), F.array_join(F.col("_first._row"), ","), F.lit("]"))
+                      .alias("rows_json")))
+    return {r["subject_id"]: (r["row_count"], r["rows_json"]) for r in packed.collect()}
+
+
 def run_and_pack(spark: SparkSession, jobs: DataFrame,
                  tables_for: Callable[[SparkSession], dict[str, DataFrame]],
                  limit: int = DEFAULT_LIMIT, n: int = PACKED_ROWS,
-                 parallel: int = 16, buckets: int | None = None) -> DataFrame:
+                 parallel: int = 8, buckets: int | None = None) -> DataFrame:
     """Run each distinct ``(subject_id, sql)`` of ``jobs`` and pack it.
 
     ``jobs`` must hold only statements that passed :func:`statement_gate`.
-    Work is grouped by person: a worker thread registers one person's views
-    once and runs all of that person's statements, each as its own small
-    Spark job.  Every worker has its own session (``tables_for`` builds the
-    health tables in it), so views never clash and the caller's session is
-    untouched.  Only up to ``limit`` rows per statement reach the driver.
+    Each distinct statement is analysed once per asker, over views of that
+    person's rows, and the per-person results are unioned into one Spark job
+    that counts them and keeps the first ``n`` rows (in result order) as JSON.
+    Statements run ``parallel`` at a time, each worker in its own session
+    (``tables_for`` builds the health tables there), so views never clash and
+    the caller's session is untouched.  Per person at most ``limit`` rows are
+    read and ``n`` reach the driver.
     """
-    per_person: dict = {}
+    askers: dict = {}
     for r in jobs.select("subject_id", "sql").distinct().collect():
-        per_person.setdefault(r["subject_id"], []).append(r["sql"])
+        askers.setdefault(r["sql"], []).append(r["subject_id"])
     local = threading.local()
 
     def worker_session():
@@ -224,27 +242,39 @@ def run_and_pack(spark: SparkSession, jobs: DataFrame,
             local.tables = tables_for(local.session)
         return local.session, local.tables
 
-    def one_person(item):
-        subject_id, statements = item
-        out = []
+    def error_text(exc):
+        return f"{type(exc).__name__}: {str(exc)[:500]}"
+
+    def one_statement(item):
+        sql, subjects = item
+        out, children, ran = [], [], []
         try:
             session, tables = worker_session()
-            needed = referenced_tables(tables, statements)
-            register_health_views(session, {t: tables[t] for t in needed}, subject_id, buckets)
+            needed = {t: tables[t] for t in referenced_tables(tables, [sql])}
+            text = _TRAILING_SEMICOLON.sub("", sql, count=1)
         except Exception as exc:
-            reason = f"{type(exc).__name__}: {str(exc)[:500]}"
-            return [(subject_id, sql, None, None, reason) for sql in statements]
-        for sql in statements:
+            return [(s, sql, None, None, error_text(exc)) for s in subjects]
+        for subject_id in subjects:
+            try:
+                register_health_views(session, needed, subject_id, buckets)
+                result = session.sql(text).limit(limit)
+                children.append(result.selectExpr(
+                    f"CAST({int(subject_id)} AS BIGINT) AS subject_id",
+                    "monotonically_increasing_id() AS _ord",
+                    "to_json(struct(*), map('ignoreNullFields', 'false')) AS _row"))
+                ran.append(subject_id)
+            except Exception as exc:
+                out.append((subject_id, sql, None, None, error_text(exc)))
+        if children:
             try:
-                df = session.sql(_TRAILING_SEMICOLON.sub("", sql, count=1)).limit(limit)
-                count, rows_json = pack_result(df, n)
-                out.append((subject_id, sql, count, rows_json, None))
+                packed = _pack_union(children, n)
+                out += [(s, sql, *packed.get(s, (0, "[]")), None) for s in ran]
             except Exception as exc:
-                out.append((subject_id, sql, None, None, f"{type(exc).__name__}: {str(exc)[:500]}"))
+                out += [(s, sql, None, None, error_text(exc)) for s in ran]
         return out
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        packed = [row for rows in pool.map(one_person, per_person.items()) for row in rows]
+        packed = [row for rows in pool.map(one_statement, askers.items()) for row in rows]
     return spark.createDataFrame(packed, PACKED_SCHEMA)
 
 
