@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from vitalframe.catalog import EXPORT_TABLES
 from vitalframe.operators.snapshots import replace_snapshot
+from vitalframe.session import shared_root
 from vitalframe.sources.exports import (MANIFEST_COLUMNS, decode_exports, decoded_schema,
                                         manifest_of, rows_of)
 from vitalframe.store import COMMIT_SCHEMA, VersionedStore, new_version
@@ -110,7 +111,10 @@ class ExportIngest:
         latest = latest_snapshots(every)
         batch_paths = batch_manifest.filter(F.col("status") == "loaded").select(
             "path", "table_name").distinct()
-        changed = latest.join(batch_paths, ["path", "table_name"], "left_semi")
+        # The choice is used once per table below: checkpoint it (to the shared
+        # checkpoint folder) so the manifests are aggregated only once.
+        shared_root(self.spark)
+        changed = latest.join(batch_paths, ["path", "table_name"], "left_semi").checkpoint()
         changed_tables = sorted(r["table_name"] for r in
                                 changed.select("table_name").distinct().collect())
 

@@ -62,7 +62,7 @@ class VersionedStore:
 
     def write_many(self, tables: dict[str, DataFrame], version: str,
                    sort_by: dict[str, tuple[str, ...]] | None = None,
-                   parallel: int = 4) -> dict[str, str]:
+                   parallel: int = 8) -> dict[str, str]:
         """Write several tables of one version, ``parallel`` Spark jobs at a time.
 
         Each table is its own job; running them side by side keeps the
@@ -83,8 +83,7 @@ class VersionedStore:
         rows = [(t, version, p, now) for t, p in paths.items()]
         log = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
         log.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
-        for table, path in paths.items():
-            self.register(table, path)
+        self.register_many(paths)
 
     def publish(self, tables: dict[str, DataFrame], version: str | None = None) -> dict[str, str]:
         """Write several tables as one version and switch readers to them."""
@@ -111,10 +110,19 @@ class VersionedStore:
             raise KeyError(f"table {table!r} has not been published under {self.root}")
         return self.spark.read.parquet(path)
 
-    def register(self, table: str, path: str) -> None:
+    def register_many(self, paths: dict[str, str], parallel: int = 8) -> None:
+        """Point several catalog tables at new paths, ``parallel`` at a time."""
+        if not paths:
+            return
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            list(pool.map(lambda item: self.register(*item, create_database=False), paths.items()))
+
+    def register(self, table: str, path: str, create_database: bool = True) -> None:
         """Point catalog table ``database.table`` at ``path``."""
         name = f"`{self.database}`.`{table}`"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        if create_database:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         if self.spark.catalog.tableExists(f"{self.database}.{table}"):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {name}")
@@ -124,6 +132,5 @@ class VersionedStore:
     def register_all(self) -> dict[str, str]:
         """Register every current version, for a new session."""
         paths = self.current_paths()
-        for table, path in paths.items():
-            self.register(table, path)
+        self.register_many(paths)
         return paths
