@@ -97,3 +97,32 @@ def table_coverage(current: DataFrame, table_name: str, time_column: str) -> Dat
         F.count_distinct(event_day(t)).alias("days")).select(
         F.lit(table_name).alias("table_name"), "subject_id", "row_count", "first_ms", "last_ms",
         "days")
+
+
+# Plausible ranges of sensor readings; values outside are glitches (for
+# example 0, 255 or 300 bpm, or 65535 steps in one record).
+PLAUSIBLE_BPM = (20, 250)
+PLAUSIBLE_STEPS_PER_RECORD = (0, 50_000)
+
+
+def glitch_counts(current: DataFrame, table_name: str, value_column: str,
+                  plausible: tuple[int, int]) -> DataFrame:
+    """Per person: rows with a value, and those outside the plausible range."""
+    v = F.col(value_column)
+    lo, hi = plausible
+    return current.groupBy("subject_id").agg(
+        F.count(v).alias("readings"),
+        F.count_if((v < lo) | (v > hi)).alias("glitch_readings")).select(
+        F.lit(table_name).alias("table_name"), "subject_id", "readings", "glitch_readings")
+
+
+def records_after_snapshot(current: DataFrame, table_name: str, time_column: str) -> DataFrame:
+    """Per person: rows with a time, those timed after their export's snapshot
+    (device clock ahead), and how far ahead the furthest one is."""
+    t, snap = F.col(time_column), F.col("snapshot_ms")
+    ahead = F.when(t > snap, t - snap)
+    return current.groupBy("subject_id").agg(
+        F.count(t).alias("timed_rows"), F.count(ahead).alias("rows_after_snapshot"),
+        F.max(ahead).alias("max_ahead_ms")).select(
+        F.lit(table_name).alias("table_name"), "subject_id", "timed_rows",
+        "rows_after_snapshot", "max_ahead_ms")

@@ -69,3 +69,24 @@ def freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     subjects = _union(ids).filter(F.col("subject_id").isNotNull()).distinct()
     latest = freshness.latest_step_time(read_table(spark, data_dir, "step_records"))
     return freshness.freshness(latest, subjects, AS_OF_MS)
+
+
+def glitch_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Implausible sensor values among current rows, per table and person:
+    heart rate and resting heart rate outside 20-250 bpm, step records
+    outside 0-50,000 steps."""
+    return _union([
+        quality.glitch_counts(current(spark, data_dir, "heart_rate_samples"),
+                              "heart_rate_samples", "beats_per_minute", quality.PLAUSIBLE_BPM),
+        quality.glitch_counts(current(spark, data_dir, "resting_heart_rates"),
+                              "resting_heart_rates", "beats_per_minute", quality.PLAUSIBLE_BPM),
+        quality.glitch_counts(current(spark, data_dir, "step_records"), "step_records", "count",
+                              quality.PLAUSIBLE_STEPS_PER_RECORD),
+    ])
+
+
+def records_after_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current records timed after their export's snapshot, per published table
+    and person (a sign of a device clock running ahead)."""
+    return _union([quality.records_after_snapshot(df, name, time_column)
+                   for name, (df, time_column) in published_views(spark, data_dir).items()])
