@@ -54,3 +54,14 @@ def unix_ms(ts) -> Column:
 def record_age_hours(age_ms) -> Column:
     """Age in hours rounded to one decimal, halves rounded up."""
     return F.floor((_col(age_ms) + F.lit(180_000)) / F.lit(360_000)).cast("double") / F.lit(10.0)
+
+
+def iso_time(ms) -> Column:
+    """Unix milliseconds as an ISO-8601 UTC string, e.g. ``2026-03-31T23:00:00.000Z``."""
+    days = F.floor(_col(ms) / F.lit(MS_PER_DAY))
+    millis_of_day = _col(ms) - days * F.lit(MS_PER_DAY)
+    clock = F.format_string("%02d:%02d:%02d.%03d",
+                            F.floor(millis_of_day / 3_600_000), F.floor(millis_of_day / 60_000) % 60,
+                            F.floor(millis_of_day / 1000) % 60, millis_of_day % 1000)
+    return F.concat(F.date_format(F.date_from_unix_date(days.try_cast("int")), "yyyy-MM-dd"),
+                    F.lit("T"), clock, F.lit("Z"))
