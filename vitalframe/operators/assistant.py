@@ -239,6 +239,8 @@ def run_and_pack(spark: SparkSession, jobs: DataFrame,
     def worker_session():
         if not hasattr(local, "session"):
             local.session = spark.newSession()
+            # Generated SQL buckets days with timestamp functions; days are UTC.
+            local.session.conf.set("spark.sql.session.timeZone", "UTC")
             local.tables = tables_for(local.session)
         return local.session, local.tables
 

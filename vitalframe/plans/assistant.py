@@ -19,10 +19,11 @@ from vitalframe.sources.tables import read_table
 # Dashboard statement used by the ad-hoc SQL job: each person's daily steps.
 DASHBOARD_SQL = """
 WITH d AS (
-  SELECT subject_id, to_date(timestamp_millis(start_time)) AS day, SUM(count) AS steps
+  SELECT subject_id, date_from_unix_date(CAST(floor(start_time / 86400000) AS INT)) AS day,
+         SUM(count) AS steps
   FROM steps_record_table
   WHERE start_time IS NOT NULL
-  GROUP BY subject_id, to_date(timestamp_millis(start_time))
+  GROUP BY 1, 2
 )
 SELECT subject_id, day, steps FROM d ORDER BY steps DESC, subject_id, day
 """
