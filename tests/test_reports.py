@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_frame, is_ordered, spark_frame, sql_text
-from vitalframe.plans import events, publishing, quality
+from vitalframe.plans import assistant, events, exports, publishing, quality
 
 QUERIES = {
     "export_row_counts": quality, "snapshot_changes": quality, "late_synced_records": quality,
@@ -16,6 +16,7 @@ QUERIES = {
     "triage_drive_changes": events, "list_expired_objects": events,
     "route_dead_letters": events, "reconcile_archives": events,
     "publish_current_tables": publishing, "upsert_incoming_exports": publishing,
+    "list_archives": exports, "clean_questions": assistant, "strip_code_fences": assistant,
 }
 
 
