@@ -13,6 +13,7 @@ QUERIES = {
     "export_row_counts": quality, "snapshot_changes": quality, "late_synced_records": quality,
     "table_coverage": quality, "freshness_report": quality,
     "glitch_readings": quality, "records_after_snapshot": quality,
+    "zone_offset_changes": quality,
     "triage_drive_changes": events, "list_expired_objects": events,
     "route_dead_letters": events, "reconcile_archives": events,
     "publish_current_tables": publishing, "upsert_incoming_exports": publishing,

@@ -126,3 +126,40 @@ def records_after_snapshot(current: DataFrame, table_name: str, time_column: str
         F.max(ahead).alias("max_ahead_ms")).select(
         F.lit(table_name).alias("table_name"), "subject_id", "timed_rows",
         "rows_after_snapshot", "max_ahead_ms")
+
+
+def zone_offset_changes(records: DataFrame) -> DataFrame:
+    """Records at which a person's ``start_zone_offset`` differs from the one
+    before, in ``(start_time, row_id)`` order: travel or daylight-saving shifts.
+
+    Changes inside a day come from a window over each person's day; changes
+    across days compare each day's first offset with the previous day's last,
+    a window over one small row per person and day.  No window spans all of a
+    person's records.
+    """
+    recs = (records.filter(F.col("start_time").isNotNull() & F.col("start_zone_offset").isNotNull())
+            .select("subject_id", "row_id", "start_time", "start_zone_offset",
+                    event_day("start_time").alias("day")))
+    in_day = Window.partitionBy("subject_id", "day").orderBy("start_time", "row_id")
+    o = F.col("start_zone_offset")
+    marked = recs.select("*", F.lag(o).over(in_day).alias("_prev"),
+                         F.row_number().over(in_day).alias("_n"))
+    within = marked.filter(F.col("_prev").isNotNull() & (F.col("_prev") != o)).select(
+        "subject_id", F.col("start_time").alias("change_time"),
+        F.col("_prev").alias("offset_before"), o.alias("offset_after"))
+    firsts = marked.filter(F.col("_n") == 1).select(
+        "subject_id", "day", F.col("start_time").alias("first_time"),
+        o.alias("first_offset"))
+    last_in_day = Window.partitionBy("subject_id", "day").orderBy(
+        F.col("start_time").desc(), F.col("row_id").desc())
+    lasts = recs.select("*", F.row_number().over(last_in_day).alias("_r")).filter(
+        F.col("_r") == 1).select(
+        "subject_id", "day", o.alias("last_offset"))
+    days = firsts.join(lasts, ["subject_id", "day"])
+    across = Window.partitionBy("subject_id").orderBy("day")
+    days = days.withColumn("_prev_last", F.lag("last_offset").over(across))
+    between = days.filter(F.col("_prev_last").isNotNull()
+                          & (F.col("_prev_last") != F.col("first_offset"))).select(
+        "subject_id", F.col("first_time").alias("change_time"),
+        F.col("_prev_last").alias("offset_before"), F.col("first_offset").alias("offset_after"))
+    return within.unionByName(between)

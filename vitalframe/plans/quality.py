@@ -90,3 +90,8 @@ def records_after_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     and person (a sign of a device clock running ahead)."""
     return _union([quality.records_after_snapshot(df, name, time_column)
                    for name, (df, time_column) in published_views(spark, data_dir).items()])
+
+
+def zone_offset_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heart-rate records at which a person's time-zone offset changes."""
+    return quality.zone_offset_changes(current(spark, data_dir, "heart_rate_records"))
