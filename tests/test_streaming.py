@@ -130,3 +130,25 @@ def test_stream_ingest_restart_keeps_newest_export(spark, sf001):
            .withColumnRenamed("max(snapshot_ms)", "snapshot_ms").collect()}
     want = {r["subject_id"]: r["snapshot_ms"] for r in latest.collect()}
     assert got == want
+
+
+def test_stream_landed_files_reads_zip_archives(spark, sf001):
+    import tempfile as tf
+
+    from vitalframe.sources.archives import read_landed_files, stream_landed_files
+    landing = tf.mkdtemp(prefix="landing-")
+    table = pq.read_table(os.path.join(sf001, "export_archives.parquet")).to_pylist()
+    for row in table:
+        target = os.path.join(landing, row["path"])
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as f:
+            f.write(row["content"])
+    prefix = "file:" + landing.rstrip("/") + "/"
+    batch = read_landed_files(spark, landing, strip_prefix=prefix)
+    root = tf.mkdtemp(prefix="landing-out-")
+    ingest.ingest_stream(stream_landed_files(spark, landing, strip_prefix=prefix), root)
+    streamed = {r["path"] for r in ingest.read_manifest(spark, root).collect()}
+    nonempty = {r["path"] for r in batch.collect()}
+    # Zero-byte files yield no row in Spark's binary file source.
+    assert streamed == nonempty
+    assert all(p.startswith("raw/") and p.endswith(".zip") for p in streamed)

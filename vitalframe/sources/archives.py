@@ -25,6 +25,14 @@ from vitalframe.functions import snapshot_ms_from_path, subject_id_from_path
 
 ARCHIVE_SUFFIX = ".zip"
 
+# Columns of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType(), False),
+    T.StructField("modificationTime", T.TimestampType(), False),
+    T.StructField("length", T.LongType(), False),
+    T.StructField("content", T.BinaryType(), True),
+])
+
 
 def read_landed_files(spark: SparkSession, landing_root: str, strip_prefix: str = "") -> DataFrame:
     """Archives straight from storage, one row per ``.zip`` file (case-sensitive).
@@ -42,6 +50,29 @@ def read_landed_files(spark: SparkSession, landing_root: str, strip_prefix: str
                      "length", "content")
 
 
+def stream_landed_files(spark: SparkSession, landing_root: str, strip_prefix: str = "",
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Archives as a stream of files landing under ``landing_root``.
+
+    Only ``.zip`` names count.  A file is offered once its write is complete
+    (the file source lists committed files), and ``maxFileAge`` is raised so
+    that archives landing with old modification times after a restart are
+    still picked up.
+    """
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+              .option("pathGlobFilter", "*" + ARCHIVE_SUFFIX)
+              .option("recursiveFileLookup", "true").option("maxFileAge", "3650d"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    df = reader.load(landing_root)
+    path = F.col("path")
+    if strip_prefix:
+        path = F.when(path.startswith(strip_prefix),
+                      F.substring(path, len(strip_prefix) + 1, 1 << 30)).otherwise(path)
+    return df.select(path.alias("path"), F.col("modificationTime").alias("modification_time"),
+                     "length", "content")
+
+
 def landed_archives(archives: DataFrame) -> DataFrame:
     """Archives whose name ends ``.zip`` exactly, with ids parsed from the path."""
     return (archives.filter(F.col("path").endswith(ARCHIVE_SUFFIX))
