@@ -10,10 +10,6 @@ from vitalframe.store import VersionedStore
 from vitalframe.streaming.common import batch_version, read_or_empty, run_to_end, version_before
 
 
-def _batch_dirs(root: str, table: str) -> str:
-    return f"{root}/{table}"
-
-
 def drive_changes_stream(requests: DataFrame, root: str) -> None:
     """Triage file-change notices as they arrive; run until input is drained.
 
