@@ -122,8 +122,9 @@ def find_member(content: bytes, suffix: str = EXPORT_MEMBER_SUFFIX):
 def _locate_batches(batches):
     for batch in batches:
         paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        found = [find_member(c or b"") for c in contents]
+        contents = batch.column("content")
+        # One archive's bytes at a time, so a batch never sits in Python whole.
+        found = [find_member(contents[i].as_py() or b"") for i in range(len(paths))]
         yield pa.RecordBatch.from_arrays(
             [pa.array(paths, pa.string()),
              pa.array([f[0] for f in found], pa.bool_()),
