@@ -77,13 +77,15 @@ class VersionedStore:
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
             return dict(pool.map(one, tables.items()))
 
-    def commit(self, paths: dict[str, str], version: str) -> None:
-        """Record new current versions, then switch the catalog to them."""
+    def commit(self, paths: dict[str, str], version: str, register: bool = True) -> None:
+        """Record new current versions (one log file, so all or none become
+        visible), then switch the catalog to them unless ``register`` is off."""
         now = int(time.time() * 1000)
         rows = [(t, version, p, now) for t, p in paths.items()]
         log = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
         log.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
-        self.register_many(paths)
+        if register:
+            self.register_many(paths)
 
     def publish(self, tables: dict[str, DataFrame], version: str | None = None) -> dict[str, str]:
         """Write several tables as one version and switch readers to them."""

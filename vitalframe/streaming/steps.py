@@ -1,4 +1,12 @@
-"""Daily step totals kept current as exports stream in."""
+"""Daily step totals kept current as exports stream in.
+
+State lives in two tables, ``current_steps`` (each person's current rows) and
+``daily_steps``, both split into hash buckets of the person.  Every bucket is
+versioned on its own: a micro-batch reads and rewrites only the buckets that
+hold people in that batch, and one commit-log file switches all of them at
+once.  So the work per batch grows with the people who arrived, not with
+everything seen so far.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +15,11 @@ from pyspark.sql import functions as F
 
 from vitalframe.operators.daily import daily_steps
 from vitalframe.operators.snapshots import current_rows
-from vitalframe.store import VersionedStore
-from vitalframe.streaming.common import batch_version, read_or_empty, run_to_end, version_before
+from vitalframe.store import COMMIT_SCHEMA, VersionedStore
+from vitalframe.streaming.common import batch_version, run_to_end
+
+STATE_BUCKETS = 64
+BUCKET = "_bucket"
 
 
 def update_current(previous: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -24,36 +35,78 @@ def update_current(previous: DataFrame, batch: DataFrame) -> tuple[DataFrame, Da
     return others.unionByName(current_rows(mine)), touched
 
 
-def daily_steps_stream(steps: DataFrame, root: str) -> None:
+def _bucket_of(col: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets))
+
+
+def bucket_paths(store: VersionedStore, table: str, before: str | None = None) -> dict[int, str]:
+    """Newest committed path of every bucket of ``table`` (older than ``before``)."""
+    try:
+        log = store.spark.read.schema(COMMIT_SCHEMA).parquet(f"{store.root}/_commits")
+    except Exception:
+        return {}
+    log = log.filter(F.col("table_name").startswith(f"{table}/bucket="))
+    if before is not None:
+        log = log.filter(F.col("version") < before)
+    newest = log.groupBy("table_name").agg(F.max(F.struct("version", "path")).alias("v"))
+    return {int(r["table_name"].rsplit("=", 1)[1]): r["v"]["path"] for r in newest.collect()}
+
+
+def _read_buckets(spark: SparkSession, paths: list[str], like: DataFrame) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], like.schema)
+    return spark.read.schema(like.schema).parquet(*paths)
+
+
+def _write_buckets(df: DataFrame, store: VersionedStore, table: str, version: str,
+                   buckets: list[int]) -> dict[str, str]:
+    root = f"{store.root}/{table}/v={version}"
+    df.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(root)
+    return {f"{table}/bucket={b:05d}": f"{root}/{BUCKET}={b}" for b in buckets}
+
+
+def daily_steps_stream(steps: DataFrame, root: str, buckets: int = STATE_BUCKETS) -> None:
     """Maintain ``current_steps`` and ``daily_steps`` under ``root`` from a stream.
 
     Rows of one export may arrive over several batches, exports of a person in
     any order, and a redelivered export again; each batch writes new versions
-    named by its id, computed from the versions before it, so a replay after a
-    failure gives the same tables and nothing is counted twice.
+    of the buckets it touches, named by its id and computed from the versions
+    before it, so a replay after a failure gives the same tables and nothing is
+    counted twice.
     """
     spark = steps.sparkSession
     store = VersionedStore(spark, f"{root}/tables")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         version = batch_version(batch_id)
-        prev_current = read_or_empty(spark, version_before(store, "current_steps", version), batch)
-        current, touched = update_current(prev_current, batch)
-        current_path = store.write("current_steps", current, version, sort_by=("subject_id",))
-        current = spark.read.parquet(current_path)
-        prev_daily_path = version_before(store, "daily_steps", version)
-        fresh = daily_steps(current.join(touched, "subject_id", "left_semi"))
-        if prev_daily_path is None:
-            daily = fresh
-        else:
-            daily = (spark.read.parquet(prev_daily_path)
-                     .join(touched, "subject_id", "left_anti").unionByName(fresh))
-        daily_path = store.write("daily_steps", daily, version)
-        store.commit({"current_steps": current_path, "daily_steps": daily_path}, version)
+        rows = batch.withColumn(BUCKET, _bucket_of("subject_id", buckets))
+        touched_buckets = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
+        if not touched_buckets:
+            return
+        prev = bucket_paths(store, "current_steps", version)
+        prev_daily = bucket_paths(store, "daily_steps", version)
+        old = _read_buckets(spark, [prev[b] for b in touched_buckets if b in prev], batch)
+        current, touched = update_current(old, batch)
+        current = current.withColumn(BUCKET, _bucket_of("subject_id", buckets))
+        paths = _write_buckets(current, store, "current_steps", version, touched_buckets)
+        written = spark.read.parquet(f"{store.root}/current_steps/v={version}")
+        fresh = daily_steps(written.join(touched, "subject_id", "left_semi"))
+        daily_like = fresh
+        old_daily = _read_buckets(spark, [prev_daily[b] for b in touched_buckets if b in prev_daily],
+                                  daily_like)
+        daily = (old_daily.join(touched, "subject_id", "left_anti").unionByName(fresh)
+                 .withColumn(BUCKET, _bucket_of("subject_id", buckets)))
+        paths.update(_write_buckets(daily, store, "daily_steps", version, touched_buckets))
+        store.commit(paths, version, register=False)
 
     run_to_end(steps.writeStream.foreachBatch(write), f"{root}/_checkpoints/steps")
 
 
 def read_daily_steps(spark: SparkSession, root: str) -> DataFrame:
-    return VersionedStore(spark, f"{root}/tables").read("daily_steps").select(
-        "subject_id", "day", F.col("steps"))
+    """The current daily totals: the newest version of every bucket."""
+    store = VersionedStore(spark, f"{root}/tables")
+    paths = list(bucket_paths(store, "daily_steps").values())
+    schema = "subject_id long, day date, steps long"
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
