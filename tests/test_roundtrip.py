@@ -155,3 +155,12 @@ def test_incremental_equals_all_at_once(spark, archives):
     key = ["subject_id", "table_name", "snapshot_ms", "path"]
     assert sorted(tuple(r) for r in latest_snapshots(one.manifest()).select(*key).collect()) == \
         sorted(tuple(r) for r in latest_snapshots(inc.manifest()).select(*key).collect())
+
+
+def test_new_session_registers_published_tables(spark, archives):
+    root = tempfile.mkdtemp(prefix="roundtrip-")
+    ExportIngest(spark, root).run(archives)
+    other = spark.newSession()
+    paths = ExportIngest(other, root, database="health_again").register()
+    assert "steps_record_table" in paths
+    assert other.table("health_again.steps_record_table").count() == 3

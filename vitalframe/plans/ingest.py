@@ -140,3 +140,8 @@ class ExportIngest:
 
     def published(self, table: str) -> DataFrame:
         return self.store.read(table)
+
+    def register(self) -> dict[str, str]:
+        """Register the current version of every published table in this
+        session's catalog (the catalog does not outlive a session)."""
+        return self.store.register_all()
