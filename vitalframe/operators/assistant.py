@@ -176,7 +176,8 @@ def run_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
     """
     if not checked and not is_read_only_query(spark, sql):
         raise ValueError("only a single read-only query may run")
-    register_health_views(spark, tables, subject_id)
+    needed = {t: tables[t] for t in referenced_tables(tables, [sql])}
+    register_health_views(spark, needed, subject_id)
     df = spark.sql(_TRAILING_SEMICOLON.sub("", sql, count=1))
     return df.limit(limit) if limit is not None else df
 

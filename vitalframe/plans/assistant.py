@@ -64,9 +64,17 @@ def sql_statement_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.statement_gate(spark, qa.strip_code_fences(_questions(spark, data_dir)))
 
 
-def run_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard statement over everybody's current rows, capped at 100 rows."""
-    return qa.run_sql(spark, DASHBOARD_SQL, health_tables(spark, data_dir))
+def run_sql(spark: SparkSession, data_dir: str, sql: str = DASHBOARD_SQL,
+            subject_id: int | None = None, limit: int | None = qa.DEFAULT_LIMIT) -> DataFrame:
+    """A read-only statement (by default the dashboard statement) over the
+    current rows, optionally for one person, capped at ``limit`` rows.
+
+    It runs in a separate session with UTC days, so the views it registers
+    never replace tables or views of the caller's session.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "UTC")
+    return qa.run_sql(session, sql, health_tables(session, data_dir), subject_id, limit)
 
 
 def question_jobs(spark: SparkSession, questions: DataFrame, sql: DataFrame) -> DataFrame:
