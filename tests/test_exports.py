@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tests import export_reference as ref
+from tests import export_brute_force as ref
 from vitalframe.plans import exports
 
 FOLDERS = ["sf0.01", "odd"]
