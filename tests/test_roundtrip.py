@@ -140,13 +140,15 @@ def test_published_rows_and_replay(spark, archives):
     assert ingest.manifest().count() == ExportIngest(spark, root).manifest().count()
 
 
-def test_incremental_equals_all_at_once(spark, archives):
+@pytest.mark.parametrize("newest_first", [True, False])
+def test_incremental_equals_all_at_once(spark, archives, newest_first):
     one = ExportIngest(spark, tempfile.mkdtemp(prefix="roundtrip-"))
     one.run(archives)
-    inc = ExportIngest(spark, tempfile.mkdtemp(prefix="roundtrip-"))
+    # Few buckets, so that people share buckets and replacing one keeps the other.
+    inc = ExportIngest(spark, tempfile.mkdtemp(prefix="roundtrip-"), buckets=2)
     paths = sorted(r["path"] for r in archives.select("path").collect())
-    # Archives land one at a time, newest first.
-    for p in reversed(paths):
+    # Archives land one at a time, newest or oldest first.
+    for p in (reversed(paths) if newest_first else paths):
         inc.run(archives.filter(F.col("path") == p))
     for table in ("steps_record_table", "active_calories_burned_record_table"):
         a = sorted(tuple(r) for r in one.published(table).collect())

@@ -9,7 +9,11 @@ One run of :class:`ExportIngest`:
    (:func:`latest_snapshots`);
 3. for each table where that choice now falls on an archive of this run,
    replaces those people's rows in the published table (everyone else keeps
-   theirs), writes a new version and switches readers to it;
+   theirs).  Published tables are split into hash buckets of the person and
+   every bucket is versioned on its own, so only the buckets holding those
+   people are read and rewritten; one commit-log file switches them together
+   for readers of the store, and the catalog table's partitions are pointed
+   at the new bucket folders;
 4. writes this run's manifest last, so a run that dies part-way is simply run
    again under the same version name.
 
@@ -20,6 +24,8 @@ older export later changes nothing that is published.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +35,14 @@ from vitalframe.operators.snapshots import replace_snapshot
 from vitalframe.session import shared_root
 from vitalframe.sources.exports import (MANIFEST_COLUMNS, decode_exports, decoded_schema,
                                         manifest_of, rows_of)
-from vitalframe.store import COMMIT_SCHEMA, VersionedStore, new_version
+from vitalframe.store import BUCKET_COLUMN, VersionedStore, new_version
+
+# Hash buckets of the person in published tables: the unit that a run rewrites.
+PUBLISHED_BUCKETS = 64
+
+
+def subject_bucket(col: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets))
 
 
 MANIFEST_SCHEMA = T.StructType(
@@ -59,9 +72,10 @@ class ExportIngest:
     """Incremental ingestion into ``root`` (staging, manifests, published tables)."""
 
     def __init__(self, spark: SparkSession, root: str, database: str = "health",
-                 min_partitions: int | None = None):
+                 min_partitions: int | None = None, buckets: int = PUBLISHED_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
         self.store = VersionedStore(spark, f"{self.root}/published", database)
         self.min_partitions = min_partitions or spark.sparkContext.defaultParallelism
 
@@ -77,15 +91,6 @@ class ExportIngest:
             df = df.filter(F.col("version") < before_version)
         return df
 
-    def _published_before(self, version: str) -> dict[str, str]:
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.store.root}/_commits")
-        except Exception:
-            return {}
-        newest = (log.filter(F.col("version") < version).groupBy("table_name")
-                  .agg(F.max(F.struct("version", "path")).alias("v")))
-        return {r["table_name"]: r["v"]["path"] for r in newest.collect()}
-
     def manifest(self) -> DataFrame:
         """Every archive's newest manifest rows."""
         df = self._manifests()
@@ -118,20 +123,39 @@ class ExportIngest:
         changed_tables = sorted(r["table_name"] for r in
                                 changed.select("table_name").distinct().collect())
 
-        before = self._published_before(version)
-        tables, sort_by = {}, {}
-        for table in changed_tables:
-            incoming = published_rows(staged, changed, table)
-            if table in before:
-                current = self.spark.read.parquet(before[table])
-                tables[table] = replace_snapshot(current, incoming)
+        # Published tables are split into hash buckets of the person; only the
+        # buckets holding people whose chosen export changed are rewritten.
+        touched = (changed.select("table_name", subject_bucket("subject_id", self.buckets)
+                                  .alias(BUCKET_COLUMN)).distinct().collect())
+        buckets_of: dict[str, list[int]] = {}
+        for r in touched:
+            buckets_of.setdefault(r["table_name"], []).append(int(r[BUCKET_COLUMN]))
+
+        def publish(table: str) -> tuple[str, dict[str, str], T.StructType]:
+            incoming = published_rows(staged, changed, table).withColumn(
+                BUCKET_COLUMN, subject_bucket("subject_id", self.buckets))
+            before = self.store.bucket_paths(table, before=version)
+            old = [before[b] for b in buckets_of[table] if b in before]
+            if old:
+                current = (self.spark.read.schema(incoming.drop(BUCKET_COLUMN).schema)
+                           .parquet(*old).withColumn(BUCKET_COLUMN,
+                                                     subject_bucket("subject_id", self.buckets)))
+                rows = replace_snapshot(current, incoming)
             else:
-                tables[table] = incoming
+                rows = incoming
             time_column = EXPORT_TABLES[table].time_column
-            sort_by[table] = ("subject_id", time_column) if time_column else ("subject_id",)
-        paths = self.store.write_many(tables, version, sort_by)
+            sort_by = ("subject_id", time_column) if time_column else ("subject_id",)
+            paths = self.store.write_buckets(table, rows, version, BUCKET_COLUMN, sort_by)
+            return table, paths, rows.schema
+
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            results = list(pool.map(publish, changed_tables))
+        paths = {k: v for _, written, _ in results for k, v in written.items()}
         if paths:
-            self.store.commit(paths, version)
+            self.store.commit(paths, version, register=False)
+            for table, written, schema in results:
+                by_bucket = {int(k.rsplit("=", 1)[1]): v for k, v in written.items()}
+                self.store.register_buckets(table, schema, BUCKET_COLUMN, by_bucket)
 
         out = f"{self.root}/manifest/{version}"
         batch_manifest = batch_manifest.withColumn("version", F.lit(version))
@@ -139,6 +163,7 @@ class ExportIngest:
         return self.spark.read.schema(batch_manifest.schema).parquet(out).select(*MANIFEST_COLUMNS)
 
     def published(self, table: str) -> DataFrame:
+        """The current published rows of an export table (without the bucket column)."""
         return self.store.read(table)
 
     def register(self) -> dict[str, str]:

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+BUCKET_COLUMN = "subject_bucket"
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("version", T.StringType()),
@@ -94,6 +96,61 @@ class VersionedStore:
         self.commit(paths, version)
         return paths
 
+    # ------------------------------------------------------------ bucketed tables
+
+    def write_buckets(self, table: str, df: DataFrame, version: str, bucket_column: str,
+                      sort_by: tuple[str, ...] = ()) -> dict[str, str]:
+        """Write the buckets present in ``df`` as one version; returns
+        ``{"<table>/bucket=<b>": path}`` for :meth:`commit`."""
+        root = self.version_path(table, version)
+        out = df.repartition(bucket_column)
+        if sort_by:
+            out = out.sortWithinPartitions(*sort_by)
+        (out.write.mode("overwrite").option("compression", "zstd").partitionBy(bucket_column)
+         .parquet(root))
+        buckets = [r[0] for r in df.select(bucket_column).distinct().collect()]
+        return {f"{table}/bucket={int(b):05d}": f"{root}/{bucket_column}={int(b)}" for b in buckets}
+
+    def bucket_paths(self, table: str, before: str | None = None) -> dict[int, str]:
+        """Newest committed path of every bucket of ``table`` (older than ``before``)."""
+        try:
+            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
+        except Exception:
+            return {}
+        log = log.filter(F.col("table_name").startswith(f"{table}/bucket="))
+        if before is not None:
+            log = log.filter(F.col("version") < before)
+        newest = log.groupBy("table_name").agg(F.max(F.struct("version", "path")).alias("v"))
+        return {int(r["table_name"].rsplit("=", 1)[1]): r["v"]["path"] for r in newest.collect()}
+
+    def read_buckets(self, table: str, before: str | None = None) -> DataFrame | None:
+        """A bucketed table as of its newest commit (or the last one before
+        ``before``); None when it has never been written."""
+        paths = list(self.bucket_paths(table, before).values())
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def register_buckets(self, table: str, schema: T.StructType, bucket_column: str,
+                         paths: dict[int, str]) -> None:
+        """Point the partitions of catalog table ``database.table`` (partitioned
+        by ``bucket_column``) at the given bucket folders."""
+        if not paths:
+            return
+        name = f"`{self.database}`.`{table}`"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        if not self.spark.catalog.tableExists(f"{self.database}.{table}"):
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields
+                             if f.name != bucket_column)
+            self.spark.sql(f"CREATE TABLE {name} ({cols}, `{bucket_column}` INT) USING parquet "
+                           f"PARTITIONED BY (`{bucket_column}`) "
+                           f"LOCATION '{self.root}/{table}/catalog'")
+        adds = " ".join(f"PARTITION (`{bucket_column}` = {b}) LOCATION '{p}'"
+                        for b, p in sorted(paths.items()))
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {adds}")
+        for b, p in sorted(paths.items()):
+            self.spark.sql(f"ALTER TABLE {name} PARTITION (`{bucket_column}` = {b}) "
+                           f"SET LOCATION '{p}'")
+        self.spark.sql(f"REFRESH TABLE {name}")
+
     # ------------------------------------------------------------ reading
 
     def current_paths(self) -> dict[str, str]:
@@ -107,10 +164,14 @@ class VersionedStore:
         return {r["table_name"]: r["v"]["path"] for r in newest.collect()}
 
     def read(self, table: str) -> DataFrame:
+        """The newest committed version of a table, plain or bucketed."""
         path = self.current_paths().get(table)
-        if path is None:
+        if path is not None:
+            return self.spark.read.parquet(path)
+        bucketed = self.read_buckets(table)
+        if bucketed is None:
             raise KeyError(f"table {table!r} has not been published under {self.root}")
-        return self.spark.read.parquet(path)
+        return bucketed
 
     def register_many(self, paths: dict[str, str], parallel: int = 8) -> None:
         """Point several catalog tables at new paths, ``parallel`` at a time."""
@@ -132,7 +193,13 @@ class VersionedStore:
             self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
     def register_all(self) -> dict[str, str]:
-        """Register every current version, for a new session."""
-        paths = self.current_paths()
-        self.register_many(paths)
-        return paths
+        """Register every current version, plain or bucketed, for a new session."""
+        current = self.current_paths()
+        plain = {t: p for t, p in current.items() if "/bucket=" not in t}
+        self.register_many(plain)
+        for table in sorted({t.split("/bucket=")[0] for t in current if "/bucket=" in t}):
+            paths = self.bucket_paths(table)
+            schema = self.spark.read.parquet(next(iter(paths.values()))).schema
+            self.register_buckets(table, schema, BUCKET_COLUMN, paths)
+            plain[table] = f"{self.root}/{table}"
+        return plain
