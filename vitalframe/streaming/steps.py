@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vitalframe.operators.daily import daily_steps
 from vitalframe.operators.snapshots import current_rows
-from vitalframe.store import COMMIT_SCHEMA, VersionedStore
+from vitalframe.store import VersionedStore
 from vitalframe.streaming.common import batch_version, run_to_end
 
 STATE_BUCKETS = 64
@@ -39,32 +39,12 @@ def _bucket_of(col: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets))
 
 
-def bucket_paths(store: VersionedStore, table: str, before: str | None = None) -> dict[int, str]:
-    """Newest committed path of every bucket of ``table`` (older than ``before``)."""
-    try:
-        log = store.spark.read.schema(COMMIT_SCHEMA).parquet(f"{store.root}/_commits")
-    except Exception:
-        return {}
-    log = log.filter(F.col("table_name").startswith(f"{table}/bucket="))
-    if before is not None:
-        log = log.filter(F.col("version") < before)
-    newest = log.groupBy("table_name").agg(F.max(F.struct("version", "path")).alias("v"))
-    return {int(r["table_name"].rsplit("=", 1)[1]): r["v"]["path"] for r in newest.collect()}
-
-
 def _read_buckets(spark: SparkSession, paths: list[str], like: DataFrame) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], like.schema)
     return spark.read.schema(like.schema).parquet(*paths)
 
 
-def _write_buckets(df: DataFrame, store: VersionedStore, table: str, version: str,
-                   buckets: list[int]) -> dict[str, str]:
-    root = f"{store.root}/{table}/v={version}"
-    df.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(root)
-    return {f"{table}/bucket={b:05d}": f"{root}/{BUCKET}={b}" for b in buckets}
-
-
 def daily_steps_stream(steps: DataFrame, root: str, buckets: int = STATE_BUCKETS) -> None:
     """Maintain ``current_steps`` and ``daily_steps`` under ``root`` from a stream.
 
@@ -83,12 +63,12 @@ def daily_steps_stream(steps: DataFrame, root: str, buckets: int = STATE_BUCKETS
         touched_buckets = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
         if not touched_buckets:
             return
-        prev = bucket_paths(store, "current_steps", version)
-        prev_daily = bucket_paths(store, "daily_steps", version)
+        prev = store.bucket_paths("current_steps", version)
+        prev_daily = store.bucket_paths("daily_steps", version)
         old = _read_buckets(spark, [prev[b] for b in touched_buckets if b in prev], batch)
         current, touched = update_current(old, batch)
         current = current.withColumn(BUCKET, _bucket_of("subject_id", buckets))
-        paths = _write_buckets(current, store, "current_steps", version, touched_buckets)
+        paths = store.write_buckets("current_steps", current, version, BUCKET)
         written = spark.read.parquet(f"{store.root}/current_steps/v={version}")
         fresh = daily_steps(written.join(touched, "subject_id", "left_semi"))
         daily_like = fresh
@@ -96,7 +76,7 @@ def daily_steps_stream(steps: DataFrame, root: str, buckets: int = STATE_BUCKETS
                                   daily_like)
         daily = (old_daily.join(touched, "subject_id", "left_anti").unionByName(fresh)
                  .withColumn(BUCKET, _bucket_of("subject_id", buckets)))
-        paths.update(_write_buckets(daily, store, "daily_steps", version, touched_buckets))
+        paths.update(store.write_buckets("daily_steps", daily, version, BUCKET))
         store.commit(paths, version, register=False)
 
     run_to_end(steps.writeStream.foreachBatch(write), f"{root}/_checkpoints/steps")
@@ -105,7 +85,7 @@ def daily_steps_stream(steps: DataFrame, root: str, buckets: int = STATE_BUCKETS
 def read_daily_steps(spark: SparkSession, root: str) -> DataFrame:
     """The current daily totals: the newest version of every bucket."""
     store = VersionedStore(spark, f"{root}/tables")
-    paths = list(bucket_paths(store, "daily_steps").values())
+    paths = list(store.bucket_paths("daily_steps").values())
     schema = "subject_id long, day date, steps long"
     if not paths:
         return spark.createDataFrame([], schema)
