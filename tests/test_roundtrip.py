@@ -166,3 +166,19 @@ def test_new_session_registers_published_tables(spark, archives):
     paths = ExportIngest(other, root, database="health_again").register()
     assert "steps_record_table" in paths
     assert other.table("health_again.steps_record_table").count() == 3
+
+
+def test_catalog_entries_change_layout(spark, archives):
+    from pyspark.sql import functions as G
+
+    from vitalframe.store import VersionedStore
+    root = tempfile.mkdtemp(prefix="roundtrip-")
+    plain = VersionedStore(spark, f"{root}/plain", database="layouts")
+    plain.publish({"steps_record_table": spark.range(3).withColumn("subject_id", G.col("id"))})
+    assert spark.table("layouts.steps_record_table").count() == 3
+    ingest = ExportIngest(spark, f"{root}/ingest", database="layouts")
+    ingest.run(archives)
+    assert spark.table("layouts.steps_record_table").count() == 3
+    assert ingest.published("steps_record_table").count() == 3
+    plain.publish({"steps_record_table": spark.range(5).withColumn("subject_id", G.col("id"))})
+    assert spark.table("layouts.steps_record_table").count() == 5

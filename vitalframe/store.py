@@ -137,6 +137,9 @@ class VersionedStore:
             return
         name = f"`{self.database}`.`{table}`"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        existing = self._partition_columns(table)
+        if existing is not None and existing != [bucket_column]:
+            self._drop_entry(table)
         if not self.spark.catalog.tableExists(f"{self.database}.{table}"):
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields
                              if f.name != bucket_column)
@@ -181,11 +184,25 @@ class VersionedStore:
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
             list(pool.map(lambda item: self.register(*item, create_database=False), paths.items()))
 
+    def _partition_columns(self, table: str) -> list[str] | None:
+        """Partition columns of a catalog table, or None when it does not exist."""
+        if not self.spark.catalog.tableExists(f"{self.database}.{table}"):
+            return None
+        return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}")
+                if c.isPartition]
+
+    def _drop_entry(self, table: str) -> None:
+        """Drop a catalog entry of the other layout.  The tables are external
+        (created with a LOCATION), so no data files are removed."""
+        self.spark.sql(f"DROP TABLE IF EXISTS `{self.database}`.`{table}`")
+
     def register(self, table: str, path: str, create_database: bool = True) -> None:
         """Point catalog table ``database.table`` at ``path``."""
         name = f"`{self.database}`.`{table}`"
         if create_database:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        if self._partition_columns(table):
+            self._drop_entry(table)
         if self.spark.catalog.tableExists(f"{self.database}.{table}"):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {name}")
