@@ -2,35 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from vitalframe.store import COMMIT_SCHEMA, VersionedStore
-
 
 def batch_version(batch_id: int) -> str:
     """Version name of a micro-batch; names sort like the batch ids."""
     return f"{batch_id:020d}"
 
 
-def version_before(store: VersionedStore, table: str, version: str) -> str | None:
-    """Path of the newest committed version of ``table`` older than ``version``."""
-    try:
-        log = store.spark.read.schema(COMMIT_SCHEMA).parquet(f"{store.root}/_commits")
-    except Exception:
-        return None
-    row = (log.filter((F.col("table_name") == table) & (F.col("version") < version))
-           .agg(F.max(F.struct("version", "path")).alias("v")).first())
-    return row["v"]["path"] if row and row["v"] else None
-
-
-def read_or_empty(spark: SparkSession, path: str | None, like: DataFrame) -> DataFrame:
-    """The table at ``path``, or no rows with the schema of ``like``."""
-    if path is None:
-        return spark.createDataFrame([], like.schema)
-    return spark.read.parquet(path)
-
-
 def run_to_end(writer, checkpoint: str):
     """Start a stream that processes all available input, and wait for it."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

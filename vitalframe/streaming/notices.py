@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalframe.operators import notices
 from vitalframe.store import VersionedStore
-from vitalframe.streaming.common import batch_version, read_or_empty, run_to_end, version_before
+from vitalframe.streaming.common import batch_version, run_to_end
 
 
 def drive_changes_stream(requests: DataFrame, root: str) -> None:
@@ -33,14 +33,20 @@ def read_triage(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/triage").drop("batch")
 
 
-def upload_notices_stream(requests: DataFrame, root: str) -> None:
+OBJECT_BUCKETS = 16
+OBJECT_BUCKET = "_bucket"
+
+
+def upload_notices_stream(requests: DataFrame, root: str, buckets: int = OBJECT_BUCKETS) -> None:
     """Decode upload notices as they arrive and keep one row per accepted object.
 
     The per-object aggregate (deliveries, first delivery) lives in the state
-    store, one small row per object.  Each micro-batch writes the complete
-    aggregate as a new version of ``objects`` and appends the objects seen for
-    the first time to ``ingest_queue``, so each object is handed to ingestion
-    once however often it is redelivered.
+    store, one small row per object, and each micro-batch emits only the
+    objects it changed (update mode).  Those rows are merged into ``objects``,
+    which is split into hash buckets of the object so that a batch rewrites
+    only the buckets it touches; objects seen for the first time are appended
+    to ``ingest_queue``, so each object is handed to ingestion once however
+    often it is redelivered.
     """
     spark = requests.sparkSession
     store = VersionedStore(spark, f"{root}/tables")
@@ -49,17 +55,30 @@ def upload_notices_stream(requests: DataFrame, root: str) -> None:
                        notices.decode_upload_notice(F.col("body")).alias("n"))
                .select("request_id", "received_at", "n.*"))
     objects = notices.accepted_objects(decoded)
+    key = ["bucket", "name"]
+
+    def bucket_of():
+        return F.pmod(F.xxhash64("bucket", "name"), F.lit(buckets))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         version = batch_version(batch_id)
-        previous = read_or_empty(spark, version_before(store, "objects", version), batch)
-        new = batch.join(previous.select("bucket", "name"), ["bucket", "name"], "left_anti")
-        queue = store.write("ingest_queue", new.select("bucket", "name", "first_request_id"),
-                            version)
-        path = store.write("objects", batch, version)
-        store.commit({"objects": path, "ingest_queue": queue}, version)
-
-    run_to_end(objects.writeStream.outputMode("complete").foreachBatch(write),
+        rows = batch.withColumn(OBJECT_BUCKET, bucket_of())
+        touched = [r[0] for r in rows.select(OBJECT_BUCKET).distinct().collect()]
+        if not touched:
+            return
+        before = store.bucket_paths("objects", version)
+        old_paths = [before[b] for b in touched if b in before]
+        old = (spark.read.schema(batch.schema).parquet(*old_paths) if old_paths
+               else spark.createDataFrame([], batch.schema))
+        new = batch.join(old.select(*key), key, "left_anti")
+        merged = (old.join(batch.select(*key), key, "left_anti").unionByName(batch)
+                  .withColumn(OBJECT_BUCKET, bucket_of()))
+        paths = store.write_buckets("objects", merged, version, OBJECT_BUCKET)
+        paths["ingest_queue"] = store.write(
+            "ingest_queue", new.select("bucket", "name", "first_request_id"), version)
+        store.commit(paths, version, register=False)
+
+    run_to_end(objects.writeStream.outputMode("update").foreachBatch(write),
                f"{root}/_checkpoints/uploads")
 
 
