@@ -145,7 +145,8 @@ class ExportIngest:
                 rows = incoming
             time_column = EXPORT_TABLES[table].time_column
             sort_by = ("subject_id", time_column) if time_column else ("subject_id",)
-            paths = self.store.write_buckets(table, rows, version, BUCKET_COLUMN, sort_by)
+            paths = self.store.write_buckets(table, rows, version, BUCKET_COLUMN, sort_by,
+                                             buckets=buckets_of[table])
             return table, paths, rows.schema
 
         with ThreadPoolExecutor(max_workers=8) as pool:
@@ -153,10 +154,16 @@ class ExportIngest:
         paths = {k: v for _, written, _ in results for k, v in written.items()}
         if paths:
             self.store.commit(paths, version, register=False)
-            for table, written, schema in results:
+
+            def register(result):
+                table, written, schema = result
                 by_bucket = {int(k.rsplit("=", 1)[1]): v for k, v in written.items()}
                 self.store.register_buckets(table, schema, BUCKET_COLUMN, by_bucket)
 
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.store.database}`")
+            with ThreadPoolExecutor(max_workers=8) as pool:
+                list(pool.map(register, results))
+
         out = f"{self.root}/manifest/{version}"
         batch_manifest = batch_manifest.withColumn("version", F.lit(version))
         batch_manifest.write.mode("overwrite").parquet(out)

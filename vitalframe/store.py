@@ -99,16 +99,19 @@ class VersionedStore:
     # ------------------------------------------------------------ bucketed tables
 
     def write_buckets(self, table: str, df: DataFrame, version: str, bucket_column: str,
-                      sort_by: tuple[str, ...] = ()) -> dict[str, str]:
+                      sort_by: tuple[str, ...] = (),
+                      buckets: list[int] | None = None) -> dict[str, str]:
         """Write the buckets present in ``df`` as one version; returns
-        ``{"<table>/bucket=<b>": path}`` for :meth:`commit`."""
+        ``{"<table>/bucket=<b>": path}`` for :meth:`commit`.  Pass ``buckets``
+        when the caller knows which buckets ``df`` holds, to skip finding out."""
         root = self.version_path(table, version)
         out = df.repartition(bucket_column)
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
         (out.write.mode("overwrite").option("compression", "zstd").partitionBy(bucket_column)
          .parquet(root))
-        buckets = [r[0] for r in df.select(bucket_column).distinct().collect()]
+        if buckets is None:
+            buckets = [r[0] for r in df.select(bucket_column).distinct().collect()]
         return {f"{table}/bucket={int(b):05d}": f"{root}/{bucket_column}={int(b)}" for b in buckets}
 
     def bucket_paths(self, table: str, before: str | None = None) -> dict[int, str]:

@@ -73,7 +73,7 @@ def upload_notices_stream(requests: DataFrame, root: str, buckets: int = OBJECT_
         new = batch.join(old.select(*key), key, "left_anti")
         merged = (old.join(batch.select(*key), key, "left_anti").unionByName(batch)
                   .withColumn(OBJECT_BUCKET, bucket_of()))
-        paths = store.write_buckets("objects", merged, version, OBJECT_BUCKET)
+        paths = store.write_buckets("objects", merged, version, OBJECT_BUCKET, buckets=touched)
         paths["ingest_queue"] = store.write(
             "ingest_queue", new.select("bucket", "name", "first_request_id"), version)
         store.commit(paths, version, register=False)

@@ -68,7 +68,8 @@ def daily_steps_stream(steps: DataFrame, root: str, buckets: int = STATE_BUCKETS
         old = _read_buckets(spark, [prev[b] for b in touched_buckets if b in prev], batch)
         current, touched = update_current(old, batch)
         current = current.withColumn(BUCKET, _bucket_of("subject_id", buckets))
-        paths = store.write_buckets("current_steps", current, version, BUCKET)
+        paths = store.write_buckets("current_steps", current, version, BUCKET,
+                                    buckets=touched_buckets)
         written = spark.read.parquet(f"{store.root}/current_steps/v={version}")
         fresh = daily_steps(written.join(touched, "subject_id", "left_semi"))
         daily_like = fresh
@@ -76,7 +77,8 @@ def daily_steps_stream(steps: DataFrame, root: str, buckets: int = STATE_BUCKETS
                                   daily_like)
         daily = (old_daily.join(touched, "subject_id", "left_anti").unionByName(fresh)
                  .withColumn(BUCKET, _bucket_of("subject_id", buckets)))
-        paths.update(store.write_buckets("daily_steps", daily, version, BUCKET))
+        paths.update(store.write_buckets("daily_steps", daily, version, BUCKET,
+                                         buckets=touched_buckets))
         store.commit(paths, version, register=False)
 
     run_to_end(steps.writeStream.foreachBatch(write), f"{root}/_checkpoints/steps")
