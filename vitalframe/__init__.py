@@ -16,4 +16,13 @@ Layout:
 * ``streaming``   - Structured Streaming versions of the ingest and triage jobs.
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run in Python workers (archive decoding, model calls) are
+# shipped with the task by value, so executors need no installed copy of the
+# package; shipping it with --py-files works as well.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
 __all__ = ["catalog", "functions", "sources", "operators", "plans", "streaming"]
