@@ -285,3 +285,16 @@ def sleep_session_stage_mix(sessions: DataFrame, stages: DataFrame) -> DataFrame
     return joined.select("subject_id", "row_id", "session_hours",
                          *[(F.coalesce(F.col(n), F.lit(0)).cast("double")
                             / F.lit(float(MS_PER_HOUR))).alias(n) for n in names])
+
+
+def sleep_efficiency(mix: DataFrame) -> DataFrame:
+    """Per sleep session, the share of staged hours spent asleep (light, deep
+    and REM) against awake and unlabelled stages; NULL without staged hours.
+
+    ``mix`` is the output of :func:`sleep_session_stage_mix`.
+    """
+    asleep = F.col("light_hours") + F.col("deep_hours") + F.col("rem_hours")
+    staged = asleep + F.col("awake_hours") + F.col("other_hours")
+    return mix.select("subject_id", "row_id", asleep.alias("asleep_hours"),
+                      staged.alias("staged_hours"),
+                      F.when(staged != 0, asleep / staged).alias("efficiency"))

@@ -160,3 +160,8 @@ def orphan_children(spark: SparkSession, data_dir: str) -> DataFrame:
                                   current(spark, data_dir, "heart_rate_records"),
                                   "heart_rate_samples")
     return stages.unionByName(samples)
+
+
+def sleep_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each sleep session's staged hours spent asleep."""
+    return daily.sleep_efficiency(sleep_session_stage_mix(spark, data_dir))
