@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalframe.llm import credentials, packing, quality, simhash, substrings
+from vitalframe.llm import credentials, packing, quality, simhash, sketches, substrings, webpages
 from vitalframe.sources.tables import read_table
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
@@ -81,3 +81,28 @@ def find_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(credentials.span_text(base).cast("binary"), 256).alias("base_sha256"),
         credentials.span_text(F.col("spans")).alias("spans"),
         F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edited copy, and how alike they are.
+
+    The edited copy ends in the beginning of the next document, for a third of
+    its length.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = sketches.with_next_row(sketches.with_fingerprint(docs), "doc_id", ["text", "fingerprint"])
+    n = F.length("text")
+    third = F.floor(n / 3).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n - third), F.substring("next_text", F.lit(1), third))
+    rows = sketches.with_fingerprint(rows.withColumn("edited", edited), "edited", "edited_fingerprint")
+    return rows.select("doc_id", n.cast("long").alias("n_chars"),
+                       F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+                       "fingerprint", "edited_fingerprint",
+                       sketches.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+                       sketches.likeness("fingerprint", "next_fingerprint").alias("near_next"))
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return (webpages.extract_text(read_table(spark, data_dir, "pages"))
+            .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
