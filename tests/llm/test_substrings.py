@@ -53,8 +53,8 @@ def test_matches_plain_removal(spark, monkeypatch, window, portion):
     docs = spark.createDataFrame([(d, t, 5, 1) for d, t in rows], "doc_id long, text string, n_words int, start int")
     found = substrings.remove_repeats(docs, window=window)
     assert found.columns == ["doc_id", "text", "start", "n_words", "n_removed"]
-    got = sorted((r.doc_id, r.n_words, r.n_removed, " ".join((r.text or "").encode().decode("utf-8").encode().split() and
-                  [w.decode() for w in (r.text or "").encode().split()])) for r in found.collect())
+    got = sorted((r.doc_id, r.n_words, r.n_removed, b" ".join((r.text or "").encode().split()).decode())
+                 for r in found.collect())
     assert got == plain_removal(rows, window)
 
 

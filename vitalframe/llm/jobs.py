@@ -11,10 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalframe.llm import credentials, packing, quality, simhash, sketches, substrings, webpages
+from vitalframe.llm import credentials, nearest, packing, pieces, quality, simhash, sketches, substrings, webpages
 from vitalframe.sources.tables import read_table
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 SHINGLE_WORDS = 4
 SIMHASH_BITS = 4
 REPEAT_WORDS = 20
@@ -106,3 +107,22 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return (webpages.extract_text(read_table(spark, data_dir, "pages"))
             .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors most like every fiftieth one, by inner product of whole numbers."""
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    vectors = (read_table(spark, data_dir, "embeddings").where(finite)
+               .select("vec_id", whole.alias("embedding")))
+    return (nearest.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
+            .withColumn("score", F.col("score").cast("long")))
+
+
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to its very text."""
+    model = tokenizer_file(PIECE_MODEL)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    both = pieces.decode(pieces.encode(docs, model), model)
+    return both.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids",
+                       (F.col("decoded") == F.col("text")).alias("restored"))
