@@ -2,12 +2,14 @@
 
 import json
 import os
+import uuid
 
 import pytest
 
 from tests.compare import duckdb_frame
 from vitalframe.operators import assistant as qa
 from vitalframe.plans import assistant
+from vitalframe.session import shared_root
 
 # Unicode White_Space code points.
 WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
@@ -133,7 +135,7 @@ def test_pack_matches_direct_run(spark, sf001):
         if r["error"] is not None:
             assert r["row_count"] == 0 and r["rows_json"] == "[]"
             continue
-        direct = qa.run_sql(spark, r["sql"], tables, subject_id=r["subject_id"]).collect()
+        direct = qa.run_sql(spark, r["sql"], tables, subject_id=r["subject_id"], limit=None).collect()
         assert r["row_count"] == len(direct)
         assert len(json.loads(r["rows_json"])) == min(50, len(direct))
         checked += 1
@@ -150,7 +152,7 @@ def test_generate_and_narrate_fail_per_question(spark):
 
     def factory():
         def model(request):
-            if "fail me" in request["user"]:
+            if "fail me" in request["question"]:
                 raise RuntimeError("model unavailable")
             return "```sql\nSELECT 1 AS one\n```"
         return model
@@ -173,3 +175,45 @@ def test_schema_context_names_every_table():
     text = qa.schema_context()
     from vitalframe.catalog import EXPORT_TABLES
     assert all(name in text for name in EXPORT_TABLES)
+
+
+def test_packed_count_covers_the_whole_result(spark):
+    # Made-up steps: 130 rows for one person, none for the other.
+    rows = spark.range(130).selectExpr("1L AS subject_id", "id AS row_id", "id AS count")
+    jobs = spark.createDataFrame([(s, "SELECT row_id FROM steps_record_table ORDER BY row_id DESC") for s in (1, 2)],
+                                 "subject_id long, sql string")
+    path = f"{shared_root(spark)}/packed-count-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    got = {r["subject_id"]: r for r in qa.run_and_pack(
+        spark, jobs, lambda s: {"steps_record_table": s.read.parquet(path)}).collect()}
+    assert got[1]["row_count"] == 130 and got[2]["row_count"] == 0
+    assert [r["row_id"] for r in json.loads(got[1]["rows_json"])] == list(range(129, 79, -1))
+
+
+@pytest.mark.parametrize("sql", [
+    "SELECT * FROM health.step_records", "SELECT * FROM parquet.`/data/steps`", "SELECT * FROM other_table",
+    "SELECT (SELECT max(count) FROM health.step_records) FROM steps_record_table",
+    "WITH a AS (SELECT * FROM health.step_records) SELECT * FROM a", "SELECT * FROM identifier('health.step_records')",
+    "SELECT 1 WHERE EXISTS (SELECT * FROM health.step_records)", "SELECT Reflect('java.lang.System', 'getenv', 'HOME')"])
+def test_only_health_views_can_be_read(spark, sql):
+    session = spark.newSession()
+    session.sql("CREATE TABLE IF NOT EXISTS other_table (x INT) USING parquet")
+    steps = {"steps_record_table": session.createDataFrame([(1, 5)], "subject_id long, count long")}
+    with pytest.raises(ValueError):
+        qa.run_sql(session, sql, steps)
+    own = "WITH a AS (SELECT * FROM Steps_Record_Table) SELECT count FROM a JOIN range(2)"
+    assert qa.run_sql(session, own, steps, subject_id=1).count() == 2
+
+
+def test_narration_keeps_earlier_errors_and_uses_several_tasks(spark):
+    packed = spark.createDataFrame([(i, "how far?", "[]", "refused" if i == 3 else None) for i in range(12)],
+                                   "question_id long, question string, rows_json string, error string")
+
+    def factory():
+        from pyspark import TaskContext
+        part = str(TaskContext.get().partitionId())
+        return lambda request: part
+
+    got = {r["question_id"]: r for r in qa.narrate_results(packed, factory, partitions=4).collect()}
+    assert len(got) == 12 and got[3]["answer"] is None and got[3]["error"] == "refused"
+    assert len({r["answer"] for r in got.values() if r["answer"]}) > 1

@@ -36,3 +36,24 @@ def test_analytics_stay_in_the_jvm(spark, sf001, job):
 def test_reports_read_only_needed_columns(spark, sf001):
     plan = plan_text(quality.freshness_report(spark, sf001))
     assert "ReadSchema: struct<subject_id:bigint,snapshot_ms:bigint,start_time:bigint>" in plan
+
+
+def test_heavy_person_is_split_when_the_newest_exports_are_not_broadcast(spark, tmp_path):
+    # Made-up rows: one person has almost all of them.
+    from pyspark.sql import functions as F
+
+    from vitalframe.operators.snapshots import current_rows
+    session = spark.newSession()
+    for key, value in {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8",
+                       "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                       "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                       "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                       "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k"}.items():
+        session.conf.set(key, value)
+    rows = session.range(200_000).select(
+        F.when(F.col("id") % 20 > 0, 1).otherwise(F.col("id")).alias("subject_id"),
+        F.lit(5).alias("snapshot_ms"), F.xxhash64("id").alias("row_id"))
+    rows.repartition(8).write.parquet(str(tmp_path / "rows"))
+    found = current_rows(session.read.parquet(str(tmp_path / "rows")))
+    assert len(found.collect()) == 200_000
+    assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()

@@ -152,3 +152,23 @@ def test_stream_landed_files_reads_zip_archives(spark, sf001):
     # Zero-byte files yield no row in Spark's binary file source.
     assert streamed == nonempty
     assert all(p.startswith("raw/") and p.endswith(".zip") for p in streamed)
+
+
+def test_stream_of_a_folder_takes_late_files_with_old_dates(spark, tmp_path):
+    # Made-up notices: the second part is dated 1970 and lands after a restart.
+    from vitalframe.sources.tables import stream_table
+    folder, out = tmp_path / "push_requests.parquet", str(tmp_path / "out")
+
+    def run():
+        query = (stream_table(spark, str(tmp_path), "push_requests").writeStream.format("parquet")
+                 .option("checkpointLocation", f"{out}-checkpoint").trigger(availableNow=True).start(out))
+        query.awaitTermination()
+        return sorted(r.id for r in spark.read.parquet(out).collect())
+
+    spark.range(3).coalesce(1).write.parquet(str(folder))
+    assert run() == [0, 1, 2]
+    before = set(folder.glob("*.parquet"))
+    spark.range(7, 8).coalesce(1).write.mode("append").parquet(str(folder))
+    for new in set(folder.glob("*.parquet")) - before:
+        os.utime(new, (0, 0))
+    assert run() == [0, 1, 2, 7]

@@ -163,6 +163,26 @@ def register_health_views(spark: SparkSession, tables: dict[str, DataFrame],
         view.createOrReplaceTempView(name)
 
 
+_RELATION = re.compile(r"UnresolvedRelation \[([^\]]*)\]")
+_CALLS_JAVA = re.compile(r"reflect|java_method", re.IGNORECASE)
+
+
+def refuse_other_sources(spark: SparkSession, sql: str, tables) -> None:
+    """Raise ValueError if ``sql`` reads anything but ``tables`` and its own WITH parts.
+
+    Names in Spark's parsed plan decide: catalog and file paths have several
+    parts, and a single name must not be a table of the current database.
+    Functions that call Java classes are refused as well.
+    """
+    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql).toString()
+    if _CALLS_JAVA.search(sql) or "UnresolvedIdentifier" in plan:
+        raise ValueError("only the health tables may be read")
+    known = {t.lower() for t in tables}
+    for name in set(_RELATION.findall(plan)):
+        if name.lower() not in known and ("," in name or spark.catalog.tableExists(f"`{name}`")):
+            raise ValueError(f"only the health tables may be read, not {name}")
+
+
 def run_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
             subject_id: int | None = None, limit: int | None = DEFAULT_LIMIT,
             checked: bool = False) -> DataFrame:
@@ -176,6 +196,7 @@ def run_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
     """
     if not checked and not is_read_only_query(spark, sql):
         raise ValueError("only a single read-only query may run")
+    refuse_other_sources(spark, _TRAILING_SEMICOLON.sub("", sql, count=1), tables)
     needed = {t: tables[t] for t in referenced_tables(tables, [sql])}
     register_health_views(spark, needed, subject_id)
     df = spark.sql(_TRAILING_SEMICOLON.sub("", sql, count=1))
@@ -206,9 +227,11 @@ def _pack_union(children: list[DataFrame], n: int) -> dict:
     """person -> (row count, JSON array of the first ``n`` rows) for the union of
     one statement's per-person results, packed by Spark in one job.
 
-    Each child is already capped, so a person's group is bounded.
+    All rows are counted.  Only the first ``n`` of each partition are gathered,
+    as no other can be among a person's first ``n``.
     """
-    first = F.slice(F.array_sort(F.collect_list(F.struct("_ord", "_row"))), 1, n)
+    early = F.col("_ord").bitwiseAND((1 << 33) - 1) < n
+    first = F.slice(F.array_sort(F.collect_list(F.when(early, F.struct("_ord", "_row")))), 1, n)
     packed = (reduce(DataFrame.unionByName, children).groupBy("subject_id")
               .agg(F.count("*").alias("row_count"), first.alias("_first"))
               .select("subject_id", "row_count",
@@ -219,7 +242,7 @@ def _pack_union(children: list[DataFrame], n: int) -> dict:
 
 def run_and_pack(spark: SparkSession, jobs: DataFrame,
                  tables_for: Callable[[SparkSession], dict[str, DataFrame]],
-                 limit: int = DEFAULT_LIMIT, n: int = PACKED_ROWS,
+                 n: int = PACKED_ROWS,
                  parallel: int = 8, buckets: int | None = None) -> DataFrame:
     """Run each distinct ``(subject_id, sql)`` of ``jobs`` and pack it.
 
@@ -229,8 +252,8 @@ def run_and_pack(spark: SparkSession, jobs: DataFrame,
     that counts them and keeps the first ``n`` rows (in result order) as JSON.
     Statements run ``parallel`` at a time, each worker in its own session
     (``tables_for`` builds the health tables there), so views never clash and
-    the caller's session is untouched.  Per person at most ``limit`` rows are
-    read and ``n`` reach the driver.
+    the caller's session is untouched.  Statements that read anything but the
+    health views are refused.  Per person ``n`` rows reach the driver.
     """
     askers: dict = {}
     for r in jobs.select("subject_id", "sql").distinct().collect():
@@ -246,7 +269,7 @@ def run_and_pack(spark: SparkSession, jobs: DataFrame,
         return local.session, local.tables
 
     def error_text(exc):
-        return f"{type(exc).__name__}: {str(exc)[:500]}"
+        return f"{type(exc).__name__}: {exc}"
 
     def one_statement(item):
         sql, subjects = item
@@ -255,12 +278,13 @@ def run_and_pack(spark: SparkSession, jobs: DataFrame,
             session, tables = worker_session()
             needed = {t: tables[t] for t in referenced_tables(tables, [sql])}
             text = _TRAILING_SEMICOLON.sub("", sql, count=1)
+            refuse_other_sources(session, text, tables)
         except Exception as exc:
             return [(s, sql, None, None, error_text(exc)) for s in subjects]
         for subject_id in subjects:
             try:
                 register_health_views(session, needed, subject_id, buckets)
-                result = session.sql(text).limit(limit)
+                result = session.sql(text)
                 children.append(result.selectExpr(
                     f"CAST({int(subject_id)} AS BIGINT) AS subject_id",
                     "monotonically_increasing_id() AS _ord",
@@ -309,15 +333,20 @@ def _call_model(factory: ModelFactory, requests: Iterator[pd.DataFrame], reply_c
                 errors.append(None)
             except Exception as exc:
                 replies.append(None)
-                errors.append(f"{type(exc).__name__}: {str(exc)[:500]}")
+                errors.append(f"{type(exc).__name__}: {exc}")
         out = batch.copy()
         out[reply_column] = replies
         out["error"] = errors
         yield out
 
 
+def _spread(requests: DataFrame, partitions: int | None) -> DataFrame:
+    """Requests dealt to several tasks: a few rows would otherwise wait in one."""
+    return requests.repartition(partitions or requests.sparkSession.sparkContext.defaultParallelism)
+
+
 def generate_sql(questions: DataFrame, model_factory: ModelFactory,
-                 context_columns: tuple[str, ...] = ()) -> DataFrame:
+                 context_columns: tuple[str, ...] = (), partitions: int | None = None) -> DataFrame:
     """Ask the model for SQL once per distinct cleaned question.
 
     Each distinct question is represented by its first asker (smallest
@@ -337,29 +366,38 @@ def generate_sql(questions: DataFrame, model_factory: ModelFactory,
                      F.lit(SQL_MAX_TOKENS).alias("max_tokens"))
     out_schema = T.StructType(rep.schema.fields + [T.StructField("reply", T.StringType()),
                                                    T.StructField("error", T.StringType())])
-    replies = rep.mapInPandas(lambda it: _call_model(model_factory, it, "reply"), out_schema)
+    replies = _spread(rep, partitions).mapInPandas(lambda it: _call_model(model_factory, it, "reply"), out_schema)
     replies = replies.select("question", strip_code_fence(F.col("reply")).alias("sql"), "error")
     return cleaned.join(replies, "question", "left").select("question_id", "question", "sql",
                                                             "error")
 
 
-def narrate_results(packed: DataFrame, model_factory: ModelFactory) -> DataFrame:
+NARRATION_RULES = (
+    "rows_json holds records of the person who asks, found for their question. "
+    "Reply in the language of the question. State figures only if they stand in the records, with units. "
+    "Do not diagnose or recommend treatment.")
+
+
+def narrate_results(packed: DataFrame, model_factory: ModelFactory,
+                    partitions: int | None = None) -> DataFrame:
     """Have the model turn each question and its packed rows into a short answer.
 
-    ``packed`` needs ``question_id, question, rows_json``.  Output adds
-    ``answer`` and ``error``; a failing call affects only its own question.
+    ``packed`` needs ``question_id, question, rows_json``, which reach the model as
+    separate fields of its request.  Output adds ``answer`` and ``error``; a failing
+    call affects only its own question.  Questions that already have an ``error``
+    keep it and are not sent.  Calls are spread over ``partitions`` tasks, by
+    default one for each core.
     """
-    system = ("You are a friendly health assistant. Answer the person's question from the "
-              "query results in two to four plain sentences, leading with the key number. "
-              "If there are no results, say so.")
-    req = packed.select("*", F.lit(system).alias("system"),
-                        F.concat(F.lit("Question: "), F.col("question"), F.lit("\n\nData: "),
-                                 F.coalesce(F.col("rows_json"), F.lit("[]"))).alias("user"),
+    req = packed.withColumn("rows_json", F.coalesce("rows_json", F.lit("[]")))
+    req = req.select("*", F.lit(NARRATION_RULES).alias("system"),
                         F.lit(ANSWER_TEMPERATURE).alias("temperature"),
                         F.lit(ANSWER_MAX_TOKENS).alias("max_tokens"))
     fields = [f for f in req.schema.fields if f.name != "error"]
     out_schema = T.StructType(fields + [T.StructField("answer", T.StringType()),
                                         T.StructField("error", T.StringType())])
-    base = req.drop("error") if "error" in req.columns else req
-    answered = base.mapInPandas(lambda it: _call_model(model_factory, it, "answer"), out_schema)
-    return answered.drop("system", "user", "temperature", "max_tokens")
+    failed = F.col("error") if "error" in req.columns else F.lit(None).cast("string")
+    asked = req.where(failed.isNull()).drop("error")
+    answered = (_spread(asked, partitions)
+                .mapInPandas(lambda it: _call_model(model_factory, it, "answer"), out_schema))
+    unasked = req.where(failed.isNotNull()).withColumns({"answer": F.lit(None).cast("string"), "error": failed})
+    return answered.unionByName(unasked).drop("system", "temperature", "max_tokens")

@@ -27,13 +27,14 @@ def current_rows(df: DataFrame, by: Sequence[str] = ("subject_id",)) -> DataFram
 
     A left-semi join against :func:`latest_snapshot` keeps the rows of the
     newest export.  The right side holds one row per person, so adaptive
-    execution turns the join into a broadcast when its measured size is small,
-    and splits a hot person's partition otherwise; the rows themselves are
-    never grouped by person.  Duplicates are removed with a hash aggregate over
-    all columns, which spreads even one person's rows across all tasks.
+    execution turns the join into a broadcast when its measured size is small.
+    Otherwise it splits the partition of a person with very many rows.  It can
+    only do so because the rows are then shuffled by all columns: without that
+    shuffle, ``dropDuplicates`` would rely on the join's own partitions.
     """
     keys = [*by, "snapshot_ms"]
-    return df.join(latest_snapshot(df, by), keys, "left_semi").dropDuplicates()
+    newest = df.join(latest_snapshot(df, by), keys, "left_semi")
+    return newest.repartition(*newest.columns).dropDuplicates()
 
 
 def replace_snapshot(current: DataFrame, incoming: DataFrame,

@@ -137,9 +137,5 @@ def answer_questions(spark: SparkSession, data_dir: str, model_factory: qa.Model
     gen_errors = generated.select("question_id", F.col("error").alias("model_error"))
     packed = packed.join(gen_errors, "question_id", "left").withColumn(
         "error", F.coalesce("model_error", "error")).drop("model_error")
-    answered = qa.narrate_results(packed.filter(F.col("error").isNull()), model_factory)
-    failed = packed.filter(F.col("error").isNotNull()).withColumn(
-        "answer", F.lit(None).cast("string"))
-    cols = ["question_id", "subject_id", "question", "sql", "row_count", "rows_json", "answer",
-            "error"]
-    return answered.select(*cols).unionByName(failed.select(*cols))
+    return qa.narrate_results(packed, model_factory).select(
+        "question_id", "subject_id", "question", "sql", "row_count", "rows_json", "answer", "error")

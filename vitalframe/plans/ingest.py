@@ -35,7 +35,7 @@ from vitalframe.operators.snapshots import replace_snapshot
 from vitalframe.session import shared_root
 from vitalframe.sources.exports import (MANIFEST_COLUMNS, decode_exports, decoded_schema,
                                         manifest_of, rows_of)
-from vitalframe.store import BUCKET_COLUMN, VersionedStore, new_version
+from vitalframe.store import BUCKET_COLUMN, VersionedStore, new_version, read_if_present
 
 # Hash buckets of the person in published tables: the unit that a run rewrites.
 PUBLISHED_BUCKETS = 64
@@ -82,12 +82,9 @@ class ExportIngest:
     # ------------------------------------------------------------ state
 
     def _manifests(self, before_version: str | None = None) -> DataFrame | None:
-        try:
-            df = (self.spark.read.option("recursiveFileLookup", "true")
-                  .schema(MANIFEST_SCHEMA).parquet(f"{self.root}/manifest"))
-        except Exception:
-            return None
-        if before_version is not None:
+        reader = self.spark.read.option("recursiveFileLookup", "true").schema(MANIFEST_SCHEMA)
+        df = read_if_present(reader, f"{self.root}/manifest")
+        if df is not None and before_version is not None:
             df = df.filter(F.col("version") < before_version)
         return df
 

@@ -73,9 +73,10 @@ def upsert_incoming_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = read_table(spark, data_dir, "step_records")
     store = VersionedStore(spark, new_work_dir(spark, "upsert"))
     before = current_rows(steps.filter(F.col("snapshot_ms") < UPSERT_CUTOFF_MS))
-    store.publish({"step_records": before})
+    # Not committed: readers only ever see the merged version.
+    published = spark.read.parquet(store.write("step_records", before, new_version()))
     incoming = current_rows(steps.filter(F.col("snapshot_ms") >= UPSERT_CUTOFF_MS))
-    merged = replace_snapshot(store.read("step_records"), incoming)
+    merged = replace_snapshot(published, incoming)
     store.publish({"step_records": merged})
     return store.read("step_records").select("subject_id", "snapshot_ms", "row_id",
                                              "start_time", "end_time", "count")

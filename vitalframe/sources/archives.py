@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from vitalframe.catalog import EXPORT_MEMBER_SUFFIX
 from vitalframe.functions import snapshot_ms_from_path, subject_id_from_path
+from vitalframe.sources.tables import ANY_AGE
 
 ARCHIVE_SUFFIX = ".zip"
 
@@ -55,13 +56,11 @@ def stream_landed_files(spark: SparkSession, landing_root: str, strip_prefix: st
     """Archives as a stream of files landing under ``landing_root``.
 
     Only ``.zip`` names count.  A file is offered once its write is complete
-    (the file source lists committed files), and ``maxFileAge`` is raised so
-    that archives landing with old modification times after a restart are
-    still picked up.
+    (the file source lists committed files), however old its modification time.
     """
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("pathGlobFilter", "*" + ARCHIVE_SUFFIX)
-              .option("recursiveFileLookup", "true").option("maxFileAge", "3650d"))
+              .option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.load(landing_root)

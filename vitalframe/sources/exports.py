@@ -123,6 +123,8 @@ def open_export(content: bytes | None, suffix: str = EXPORT_MEMBER_SUFFIX) -> sq
     if data[18] == 2 or data[19] == 2:
         data[18], data[19] = 1, 1
     con = sqlite3.connect(":memory:")
+    con.text_factory = _text_or_none
+    con.create_function("is_text", 1, lambda data: _text_or_none(data) is not None, deterministic=True)
     try:
         con.deserialize(bytes(data))
         con.execute("SELECT name FROM sqlite_master").fetchall()
@@ -132,6 +134,14 @@ def open_export(content: bytes | None, suffix: str = EXPORT_MEMBER_SUFFIX) -> sq
     return con
 
 
+def _text_or_none(data: bytes) -> str | None:
+    """A text cell, or None when its bytes are not UTF-8."""
+    try:
+        return data.decode()
+    except UnicodeDecodeError:
+        return None
+
+
 def _quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
@@ -158,6 +168,8 @@ def _profile(con: sqlite3.Connection, existing_tables: set[str], name: str):
     kinds = dict(table.columns)
     checks = [f"(typeof({_quote(src)}) NOT IN ('null', {', '.join(repr(k) for k in _FITS[kinds[col]])}))"
               for col, src in sources.items()]
+    checks += [f"(typeof({_quote(src)}) = 'text' AND NOT is_text(CAST({_quote(src)} AS BLOB)))"
+               for col, src in sources.items() if kinds[col] not in (LONG, DOUBLE)]
     n, bad = con.execute(f"SELECT count(*), total({' + '.join(checks)}) FROM {_quote(name)}"
                          ).fetchone()
     return True, present, sources, missing, extra, int(n), int(bad or 0)

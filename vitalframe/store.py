@@ -18,7 +18,8 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +38,19 @@ def new_version() -> str:
     return f"{time.time_ns() // 1000:017d}-{uuid.uuid4().hex[:8]}"
 
 
+def read_if_present(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """The Parquet data at ``path``, or None when nothing has been written there.
+
+    Any other failure is raised: a storage fault must not pass for an empty table.
+    """
+    try:
+        return reader.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 class VersionedStore:
     """Published tables under ``root``, registered in catalog ``database``."""
 
@@ -116,9 +130,8 @@ class VersionedStore:
 
     def bucket_paths(self, table: str, before: str | None = None) -> dict[int, str]:
         """Newest committed path of every bucket of ``table`` (older than ``before``)."""
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-        except Exception:
+        log = read_if_present(self.spark.read.schema(COMMIT_SCHEMA), f"{self.root}/_commits")
+        if log is None:
             return {}
         log = log.filter(F.col("table_name").startswith(f"{table}/bucket="))
         if before is not None:
@@ -161,9 +174,8 @@ class VersionedStore:
 
     def current_paths(self) -> dict[str, str]:
         """Newest committed version of every table (one small row per table)."""
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-        except Exception:
+        log = read_if_present(self.spark.read.schema(COMMIT_SCHEMA), f"{self.root}/_commits")
+        if log is None:
             return {}
         newest = (log.groupBy("table_name")
                   .agg(F.max(F.struct("version", "committed_ms", "path")).alias("v")))
