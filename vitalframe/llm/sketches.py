@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from vitalframe.llm.common import WordHashes, mixed, portions
 
 SAMPLES = 128
-TERMS_AT_ONCE = 100_000
+TERMS_AT_ONCE = 200_000
 NO_TERMS = "0" * (4 * SAMPLES)
 
 
@@ -42,17 +42,28 @@ class Sampler:
         self.steps = gamma.astype(np.float32)
         self.log_gamma = np.log(gamma).astype(np.float32)
         self.log_weight = np.log(np.maximum(1, np.arange(65536))).astype(np.float32)
-        self.seeds = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64))
+        self.factors = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
     def ranks(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Logarithm of each weighted term's rank in every sampling."""
-        bits = mixed(terms[:, None] ^ self.seeds)
-        low = np.uint64(65535)
-        step = self.steps[(bits & low).astype(np.uint16)]
-        offset = (bits >> np.uint64(40)).astype(np.float32) * np.float32(2.0**-24)
-        log_weight = self.log_weight[np.minimum(weights, 65535)][:, None]
-        level = np.floor(log_weight / step + offset)
-        return self.log_gamma[(bits >> np.uint64(16) & low).astype(np.uint16)] - step * (level - offset) - step
+        # The terms are good hashes, so a product with an odd number deals them anew.
+        bits = terms[:, None] * self.factors
+        bits ^= bits >> np.uint64(32)
+        halves = bits.view(np.uint16).reshape(*bits.shape, 4)
+        step = self.steps[halves[..., 0]]
+        offset = bits.view(np.uint32)[:, 1::2].astype(np.float32)
+        offset *= np.float32(2.0**-32)
+        log_rank = self.log_gamma[halves[..., 1]]
+        # A term that occurs once always has level 0, save for an offset rounded up to 1.
+        level = np.floor(offset)
+        several = np.flatnonzero(weights > 1)
+        log_weight = self.log_weight[np.minimum(weights[several], 65535)][:, None]
+        level[several] = np.floor(log_weight / step[several] + offset[several])
+        level -= offset
+        level += np.float32(1)
+        level *= step
+        log_rank -= level
+        return log_rank
 
     def signatures(self, texts: list[Counter], hashes: WordHashes) -> list[str]:
         """Fingerprint of each text, given as words with their counts."""
@@ -64,8 +75,8 @@ class Sampler:
         weights = np.concatenate([np.fromiter(texts[i].values(), np.int64, len(texts[i])) for i in some])
         key = mixed(terms) + weights.astype(np.uint64)
         _, first, same = np.unique(key, return_index=True, return_inverse=True)
-        ranks = np.concatenate([self.ranks(terms[first[a:a + 10_000]], weights[first[a:a + 10_000]])
-                                for a in range(0, len(first), 10_000)])
+        ranks = np.concatenate([self.ranks(terms[first[a:a + 2_000]], weights[first[a:a + 2_000]])
+                                for a in range(0, len(first), 2_000)])
         at = 0
         for i in some:
             own = same[at:at + len(texts[i])]
