@@ -20,11 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalframe.llm.common import WORDS_REMEMBERED
-
 SPACE = "▁"
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 UNKNOWN_PENALTY = 10.0
+WORDS_REMEMBERED = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -144,7 +143,8 @@ def decode(docs: DataFrame, model_file: str, ids: str = "ids", name: str = "deco
 
     @F.arrow_udf("string")
     def decoded(rows: pa.Array) -> pa.Array:
-        return pa.array([b"".join([texts.get(i, b"") for i in r.as_py() or ()])[1:].decode(errors="replace")
-                         for r in rows], pa.string())
+        numbers = (r.values.to_numpy(zero_copy_only=False).tolist() if r.is_valid else [] for r in rows)
+        return pa.array([b"".join([texts.get(i, b"") for i in n])[1:].decode(errors="replace") for n in numbers],
+                        pa.string())
 
     return docs.withColumn(name, decoded(F.col(ids)))
