@@ -176,3 +176,28 @@ def test_routes_with_session(spark, expected):
     got = sorted(tuple(r) for r in exports.exercise_routes_with_session(spark, data_dir).collect())
     assert len(got) == len(want)
     assert got == want
+
+
+def test_text_that_is_not_utf8_is_a_bad_cell(tmp_path):
+    # A made-up export with one broken name next to a good one.
+    import io
+    import sqlite3
+    import zipfile
+
+    from vitalframe.catalog import EXPORT_TABLES
+    from vitalframe.sources import exports
+    table, column = next((t.name, c) for t in EXPORT_TABLES.values() for c, kind in t.columns
+                         if kind not in (exports.LONG, exports.DOUBLE))
+    con = sqlite3.connect(tmp_path / "export.db")
+    con.execute(f'CREATE TABLE "{table}" ("{column}" TEXT)')
+    con.execute(f"""INSERT INTO "{table}" VALUES (CAST(X'61ff62' AS TEXT)), ('good')""")
+    con.commit()
+    con.close()
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as z:
+        z.write(tmp_path / "export.db", "health_connect_export.db")
+    opened = exports.open_export(packed.getvalue())
+    _, _, sources, _, _, rows, bad = exports._profile(opened, {table}, table)
+    assert (rows, bad) == (2, 1)
+    place = EXPORT_TABLES[table].column_names.index(column)
+    assert [r[place] for r in opened.execute(exports._select_sql(table, sources))] == [None, "good"]
