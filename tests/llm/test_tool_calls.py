@@ -1,6 +1,7 @@
 """Linking of tool calls; the conversations here are made up for the test."""
 
 import json
+import random
 
 from vitalframe.llm import tool_calls
 
@@ -36,3 +37,28 @@ def test_empty_tables(spark):
     calls = spark.createDataFrame([], CALLS)
     results = spark.createDataFrame([], "conversation long, call_id string, content string")
     assert tool_calls.link_calls(calls, results, spark.createDataFrame([], TOOLS)).count() == 0
+
+
+def plain_steps(after):
+    """Step of every call by repeated passes; calls in or behind a circle stay out."""
+    known = {}
+    while True:
+        ready = {c: 1 + max((known[n] for n in needs if n in after), default=-1) for c, needs in after.items()
+                 if c not in known and all(n in known for n in needs if n in after)}
+        if not ready:
+            return known
+        known |= ready
+
+
+def test_steps_match_repeated_passes(spark):
+    rng = random.Random(4)
+    graphs = {0: {str(i): [str(i - 1)] for i in range(300)}, 1: {str(i): [str((i + 1) % 7)] for i in range(7)},
+              2: {str(i): [str(i - 1), str(i - 2), "0"] for i in range(1, 12)}, 3: {"a": ["a"], "b": ["a", "c"], "c": []}}
+    for g in range(4, 24):
+        size = rng.randint(1, 25)
+        graphs[g] = {str(i): [str(rng.randint(0, i if rng.random() < 0.97 else size)) if rng.random() < 0.05
+                              else str(rng.randint(-1, i - 1)) for _ in range(rng.randint(0, 3))] for i in range(size)}
+    rows = [(g, c, needs) for g, graph in graphs.items() for c, needs in graph.items()]
+    calls = spark.createDataFrame(rows, "conversation long, call_id string, after array<string>")
+    got = {(r.conversation, r.call_id): r.step for r in tool_calls.steps(calls).collect()}
+    assert got == {(g, c): step for g, graph in graphs.items() for c, step in plain_steps(graph).items()}

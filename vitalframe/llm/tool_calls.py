@@ -6,7 +6,7 @@ keep their keys sorted, so equal values serialise to equal text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalframe.llm.common import stored
@@ -24,26 +24,43 @@ def steps(calls: DataFrame) -> DataFrame:
     than the latest call they wait for.  Calls in or behind a circle have no row.
 
     ``calls`` has ``after``, an array of call ids.  Ids that no call of the
-    conversation has are ignored.  Takes as many rounds as the longest chain.
+    conversation has are ignored.
+
+    Every call keeps its longest known paths back.  In each round a path that ends
+    at a call with only one path of its own goes on along that one, so path lengths
+    double and a chain takes as many rounds as the logarithm of its length.  Paths
+    that meet count as one, the longest; null is the start, where all paths end.
     """
     known = stored(calls.select(*KEY).distinct(), "calls")
-    waits = stored(calls.select(*KEY, F.explode("after").alias("needs")).distinct()
-                   .join(known.select("conversation", F.col("call_id").alias("needs")), ["conversation", "needs"]),
-                   "waits")
-    placed = stored(known.join(waits, KEY, "left_anti").withColumn("step", F.lit(0)), "first-steps")
-    fresh, step = placed, 0
-    done = [placed]
-    while not waits.isEmpty() and not fresh.isEmpty():
-        step += 1
-        left = stored(waits.join(fresh.select("conversation", F.col("call_id").alias("needs")),
-                                 ["conversation", "needs"], "left_anti"), "waits")
-        fresh = stored(waits.select(*KEY).distinct().join(left, KEY, "left_anti").withColumn("step", F.lit(step)), "steps")
-        done.append(fresh)
-        waits = left
-    out = done[0]
-    for more in done[1:]:
-        out = out.unionByName(more)
-    return out
+    most = known.count()
+    waits = (calls.select(*KEY, F.explode("after").alias("needs")).distinct()
+             .join(known.select("conversation", F.col("call_id").alias("needs")), ["conversation", "needs"]))
+    paths = known.join(waits, KEY, "left").select(*KEY, "needs", F.lit(1).cast("long").alias("length"))
+    own = Window.partitionBy(*KEY)
+    open_length = F.max(F.when(F.col("needs").isNotNull(), F.col("length"))).over(own)
+    before = None
+    while True:
+        paths = stored(paths, "paths")
+        # Paths never grow in number, and each one that goes on grows in length.
+        now = paths.agg(F.count("*"), F.sum("length"), F.count("needs")).first()
+        if now == before or not now[2]:
+            break
+        before = now
+        onward = (paths.groupBy("conversation", F.col("call_id").alias("needs"))
+                  .agg(F.count("*").alias("ways"), F.max("needs").alias("further"), F.max("length").alias("more"))
+                  .where("ways = 1"))
+        grown = paths.join(onward, ["conversation", "needs"], "left").select(
+            *KEY, F.when(F.col("ways").isNull(), F.col("needs")).otherwise(F.col("further")).alias("needs"),
+            (F.col("length") + F.coalesce("more", F.lit(0))).alias("length"))
+        # A path longer than there are calls runs in a circle.  One that has reached the
+        # start is of no use beside an open one that is sure to become as long.
+        paths = (grown.repartition(*KEY).groupBy(*KEY, "needs").agg(F.max("length").alias("length"))
+                 .select("*", F.max("length").over(own).alias("_longest"), open_length.alias("_open"))
+                 .where((F.col("_longest") <= most)
+                        & (F.col("needs").isNotNull() | F.col("_open").isNull() | (F.col("length") > F.col("_open") + 1)))
+                 .drop("_longest", "_open"))
+    return (paths.groupBy(*KEY).agg(F.count("needs").alias("open"), (F.max("length") - 1).cast("int").alias("step"))
+            .where("open = 0").drop("open"))
 
 
 def _faults(arguments: Column, parameters: Column) -> Column:
