@@ -201,3 +201,78 @@ def test_text_that_is_not_utf8_is_a_bad_cell(tmp_path):
     assert (rows, bad) == (2, 1)
     place = EXPORT_TABLES[table].column_names.index(column)
     assert [r[place] for r in opened.execute(exports._select_sql(table, sources))] == [None, "good"]
+
+
+def test_daily_metric(spark, expected):
+    data_dir, m, rows = expected
+    import datetime as dt
+    groups = {}
+    for table, time_at, value_at in [("elevation_gained_record_table", 1, 3), ("speed_record_table", 2, 1),
+                                     ("steps_cadence_record_table", 2, 1), ("vo2_max_record_table", 1, 2)]:
+        for s, row in _published(m, rows, table):
+            if row[time_at] is not None:
+                day = dt.date(1970, 1, 1) + dt.timedelta(days=row[time_at] // 86_400_000)
+                groups.setdefault((table, s, day), []).append(row[value_at])
+    got = {(r[0], r[1], r[2]): tuple(r[3:]) for r in exports.daily_metric(spark, data_dir).collect()}
+    assert got.keys() == groups.keys()
+    for key, values in groups.items():
+        v = [x for x in values if x is not None]
+        total = sum(v) if v and key[0].startswith("elevation") else None
+        want = (len(v), min(v), sum(v) / len(v), max(v), total) if v else (0, None, None, None, None)
+        assert got[key] == pytest.approx(want)
+
+
+def test_workout_route_summary(spark, expected):
+    import math
+    data_dir, m, rows = expected
+    kinds = {(s, row[0]): row[3] for s, row in _published(m, rows, "exercise_session_record_table")}
+    routes = {}
+    for s, (key, time, lon, lat, alt) in _published(m, rows, "exercise_route_table"):
+        if None not in (key, time, lon, lat) and abs(lat) <= 90 and abs(lon) <= 180:
+            routes.setdefault((s, key), []).append((time, lon, lat, alt))
+    got = {(r[0], r[1]): tuple(r[2:]) for r in exports.workout_route_summary(spark, data_dir).collect()}
+    assert got.keys() == routes.keys()
+
+    def unit(p):
+        lon, lat = math.radians(p[1]), math.radians(p[2])
+        return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
+
+    for key, points in routes.items():
+        points.sort(key=lambda p: (*p[:3], p[3] is not None, p[3] or 0))
+        metres = sum(2 * 6_371_000 * math.asin(min(1, math.dist(unit(a), unit(b)) / 2)) for a, b in zip(points, points[1:]))
+        heights = [p[3] for p in points if p[3] is not None]
+        ascent = sum(max(0, b - a) for a, b in zip(heights, heights[1:])) if heights else None
+        want = (kinds.get(key), len(points), points[0][0], points[-1][0], metres, ascent)
+        assert got[key] == pytest.approx(want, rel=1e-6, abs=1e-3)
+
+
+def test_queued_exports_are_loaded_and_counted(spark, expected, tmp_path):
+    data_dir, m, _ = expected
+    from pyspark.sql import functions as F
+
+    from vitalframe.operators.notices import process_upload_notices
+    from vitalframe.plans.ingest import ExportIngest
+    from vitalframe.plans.queue import load_queue
+    requests, log, archives = (spark.read.parquet(f"{data_dir}/{t}.parquet")
+                               for t in ("push_requests", "object_log", "export_archives"))
+    named = {r.name for r in process_upload_notices(requests).where("outcome = 'accepted'").collect()}
+    tried = {}
+    for r in log.where(F.col("action").isin("load_ok", "load_failed")).collect():
+        tried.setdefault(r.path, []).append(r.action)
+    ingest = ExportIngest(spark, str(tmp_path / "store"), "queue_test")
+    for _ in range(2):
+        queue = {p for p in named | tried.keys() if p.endswith(".zip")
+                 and "load_ok" not in tried.get(p, []) and len(tried.get(p, [])) < 5}
+        want = {}
+        for p in queue:
+            tables = [v[0] for (path, _), v in m.items() if path == p]
+            ok = bool(tables) and "error" not in tables
+            tried.setdefault(p, []).append("load_ok" if ok else "load_failed")
+            failures = tried[p].count("load_failed")
+            want[p] = (p in named, failures, "done" if ok else "dead" if failures >= 5 else "retry",
+                       tables.count("loaded") if ok else None, not ok)
+        got = {r.path: (r.notified, r.failures, r.state, r.tables_loaded, bool(r.error))
+               for r in load_queue(ingest, requests, log, archives).collect()}
+        assert got == want and want
+    dead = {p for p, actions in tried.items() if "load_ok" not in actions and len(actions) >= 5}
+    assert {r.path for r in ingest.store.read("quarantine").collect()} == dead

@@ -13,7 +13,7 @@ QUERIES = {
     "export_row_counts": quality, "snapshot_changes": quality, "late_synced_records": quality,
     "table_coverage": quality, "freshness_report": quality,
     "glitch_readings": quality, "records_after_snapshot": quality,
-    "zone_offset_changes": quality,
+    "zone_offset_changes": quality, "record_history": quality,
     "triage_drive_changes": events, "list_expired_objects": events,
     "route_dead_letters": events, "reconcile_archives": events,
     "publish_current_tables": publishing, "upsert_incoming_exports": publishing,
@@ -49,7 +49,7 @@ def _expected_outcome(body):
         data = msg["data"]
         if not isinstance(data, str):
             raise TypeError(data)
-        event = json.loads(base64.b64decode(data, validate=True).decode("utf-8"))
+        event = json.loads(base64.b64decode(data).decode("utf-8"))
         bucket, name = event["bucket"], event["name"]
         if not isinstance(bucket, str) or not isinstance(name, str):
             raise TypeError(event)
@@ -91,3 +91,24 @@ def test_upload_notice_edge_bodies(spark):
     got = {r["request_id"]: (r["outcome"], r["bucket"], r["name"])
            for r in process_upload_notices(df).collect()}
     assert got == {i: _expected_outcome(b) for i, b in enumerate(bodies)}
+
+
+def test_base64_is_decoded_leniently(spark):
+    # Made-up texts, many of them damaged on purpose.
+    import random
+
+    from pyspark.sql import functions as F
+
+    from vitalframe.operators.notices import decode_base64
+    rng = random.Random(3)
+    texts = ["".join(rng.choice("AQgz+/==\n -") for _ in range(rng.randint(0, 14))) for _ in range(3000)]
+    texts += ["QQ==", "QQ=", "Q=Q==", "é", "QUJD\nREVG", "=", "QQ==QQ=="]
+
+    def plain(text):
+        try:
+            return base64.b64decode(text)
+        except ValueError:
+            return None
+
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", decode_base64(F.col("t")).alias("b"))
+    assert [(r.t, r.b if r.b is None else bytes(r.b)) for r in rows.collect()] == [(t, plain(t)) for t in texts]

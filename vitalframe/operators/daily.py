@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalframe.catalog import ACTIVE_CALORIES, TOTAL_CALORIES
@@ -166,6 +166,48 @@ def daily_health_summary(steps: DataFrame, samples: DataFrame, resting: DataFram
                  F.sum("active_value").alias("active_kcal")))
 
 
+def weekly_activity(steps: DataFrame, calories: DataFrame, workouts: DataFrame, sleep: DataFrame) -> DataFrame:
+    """Steps, active kcal, workout hours and sleep hours per person and ISO week.
+
+    A row counts wholly in the week (Monday to Sunday, UTC) it starts in.  A week
+    has a row when any source has one, and null for measures without a value.
+    """
+    measures = {"steps": "long", "active_kcal": "double", "workout_ms": "long", "sleep_ms": "long"}
+
+    def shape(df, name, value):
+        return df.filter(F.col("start_time").isNotNull()).select(
+            "subject_id", F.trunc(event_day("start_time"), "week").alias("week_start"),
+            *[(value if n == name else F.lit(None)).cast(kind).alias(n) for n, kind in measures.items()])
+
+    length = F.col("end_time") - F.col("start_time")
+    active = calorie_values(calories.filter(F.col("source_table") == ACTIVE_CALORIES))
+    rows = (shape(steps, "steps", F.col("count")).unionByName(shape(active, "active_kcal", F.col("active_value")))
+            .unionByName(shape(workouts, "workout_ms", length)).unionByName(shape(sleep, "sleep_ms", length)))
+    return rows.groupBy("subject_id", "week_start").agg(
+        F.sum("steps").alias("steps"), F.sum("active_kcal").alias("active_kcal"),
+        (F.sum("workout_ms") / F.lit(float(MS_PER_HOUR))).alias("workout_hours"),
+        (F.sum("sleep_ms") / F.lit(float(MS_PER_HOUR))).alias("sleep_hours"))
+
+
+def resting_heart_rate_spikes(resting: DataFrame, days: int = 30, min_days: int = 7, rise: int = 5) -> DataFrame:
+    """Days whose mean resting heart rate is at least ``rise`` above the person's
+    mean over the ``days`` dates before, of which ``min_days`` must have readings.
+
+    Readings are first reduced to one row per person and day.  The comparison uses
+    whole numbers, so rounding never decides it.
+    """
+    daily = (resting.filter(F.col("time").isNotNull() & F.col("beats_per_minute").isNotNull())
+             .groupBy("subject_id", event_day("time").alias("day"))
+             .agg(F.sum("beats_per_minute").alias("total"), F.count("*").alias("n")))
+    before = Window.partitionBy("subject_id").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    compared = daily.select("*", F.sum("total").over(before).alias("base_total"), F.sum("n").over(before).alias("base_n"),
+                            F.count("*").over(before).alias("base_days"))
+    total, n, base_total, base_n = (F.col(c) for c in ("total", "n", "base_total", "base_n"))
+    return (compared.filter((F.col("base_days") >= min_days) & (total * base_n - base_total * n >= rise * n * base_n))
+            .select("subject_id", "day", (total / n).alias("avg_bpm"), (base_total / base_n).alias("baseline_bpm"),
+                    (total / n - base_total / base_n).alias("rise_bpm")))
+
+
 # ---------------------------------------------------------------- questions
 
 def avg_daily_steps(steps: DataFrame, bounds: tuple[int, int]) -> DataFrame:

@@ -55,6 +55,29 @@ def _falsy(v: Column) -> Column:
             | ((kind == "ARRAY") & (as_text == "[]")))
 
 
+def decode_base64(text: Column) -> Column:
+    """Bytes of base64 text as lenient decoders read it; NULL when it is incomplete.
+
+    Characters outside the alphabet (line breaks, say) are skipped, and the text
+    ends where padding completes a group of four.  Non-ASCII text is refused.
+    """
+    parts = F.split(F.regexp_replace(text, "[^A-Za-z0-9+/=]", ""), "=")
+
+    def follow(so_far: Column, part: Column) -> Column:
+        joined = F.concat(so_far["text"], part)
+        filled = F.length(joined) % 4
+        # After two characters of a group, only a second padding sign in a row completes it.
+        return F.when(so_far["ended"], so_far).otherwise(F.struct(
+            joined.alias("text"), ((filled == 3) | ((filled == 2) & (part == ""))).alias("ended")))
+
+    start = F.struct(F.lit("").alias("text"), F.lit(False).alias("ended"))
+    padded = F.aggregate(F.slice(parts, F.lit(1), F.size(parts) - 1), start, follow)
+    whole = F.concat(padded["text"], F.element_at(parts, -1))
+    groups = (F.when(padded["ended"], F.concat(padded["text"], F.repeat(F.lit("="), 4 - F.length(padded["text"]) % 4)))
+              .when(F.length(whole) % 4 == 0, whole))
+    return F.when(~text.rlike("[^\\x00-\\x7F]"), F.try_to_binary(groups, F.lit("base64")))
+
+
 def decode_upload_notice(body: Column) -> Column:
     """Struct ``(outcome, bucket, name)`` for one upload-notice body.
 
@@ -66,7 +89,7 @@ def decode_upload_notice(body: Column) -> Column:
     message = F.try_variant_get(env, "$.message", "variant")
     data = F.try_variant_get(message, "$.data", "variant")
     data_text = F.when(_kind(data) == "STRING", F.try_variant_get(data, "$", "string"))
-    raw = F.try_to_binary(data_text, F.lit("base64"))
+    raw = decode_base64(data_text)
     text = F.try_validate_utf8(raw.cast("string"))
     event = F.try_parse_json(text)
     bucket_v = F.try_variant_get(event, "$.bucket", "variant")

@@ -165,3 +165,14 @@ def orphan_children(spark: SparkSession, data_dir: str) -> DataFrame:
 def sleep_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each sleep session's staged hours spent asleep."""
     return daily.sleep_efficiency(sleep_session_stage_mix(spark, data_dir))
+
+
+def weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly digest: steps, active kcal, workout hours and sleep hours side by side."""
+    return daily.weekly_activity(*[current(spark, data_dir, name) for name in
+                                   ("step_records", "calorie_records", "exercise_sessions", "sleep_sessions")])
+
+
+def resting_heart_rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which resting heart rate is well above the person's month before."""
+    return daily.resting_heart_rate_spikes(current(spark, data_dir, "resting_heart_rates"))

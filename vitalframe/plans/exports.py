@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalframe.catalog import ACTIVE_CALORIES
+from vitalframe.catalog import ACTIVE_CALORIES, EXPORT_TABLES
 from vitalframe.functions import event_day
 from vitalframe.operators.joins import routes_with_session
+from vitalframe.operators.routes import route_summary
 from vitalframe.plans.ingest import ExportIngest, published_rows
 from vitalframe.plans.ingest import latest_snapshots as choose_latest
 from vitalframe.session import new_work_dir, shared_root
@@ -101,6 +102,38 @@ def daily_weight(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.avg("weight").alias("avg_kg"), F.max("weight").alias("max_kg")))
 
 
+# Value column of each table that daily_metric summarises.
+METRICS = {
+    "elevation_gained_record_table": "elevation",
+    "speed_record_table": "speed",
+    "steps_cadence_record_table": "rate",
+    "vo2_max_record_table": "vo2_max_milliliters_per_minute_per_kilogram",
+}
+
+
+def daily_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elevation gained, speed, step cadence and VO2 max per person and UTC day.
+
+    Only elevation adds up over a day, so the other tables have no total.
+    """
+    rows = None
+    for table, df in _published(spark, data_dir, list(METRICS)).items():
+        time = EXPORT_TABLES[table].time_column
+        part = df.filter(F.col(time).isNotNull()).select(
+            F.lit(table).alias("table_name"), "subject_id", event_day(time).alias("day"), F.col(METRICS[table]).alias("value"))
+        rows = part if rows is None else rows.unionByName(part)
+    adds_up = F.col("table_name") == "elevation_gained_record_table"
+    return rows.groupBy("table_name", "subject_id", "day").agg(
+        F.count("value").alias("n"), F.min("value").alias("min_value"), F.avg("value").alias("avg_value"),
+        F.max("value").alias("max_value"), F.sum(F.when(adds_up, F.col("value"))).alias("total"))
+
+
+def workout_route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length, ascent and time range of each published GPS route."""
+    t = _published(spark, data_dir, ["exercise_route_table", "exercise_session_record_table"])
+    return route_summary(t["exercise_route_table"], t["exercise_session_record_table"])
+
+
 def exercise_routes_with_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published route points with their workout's times, orphans kept."""
     t = _published(spark, data_dir, ["exercise_route_table", "exercise_session_record_table"])

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from vitalframe.catalog import CALORIE_SOURCES, STAGED_TABLES
 from vitalframe.functions import day_start_ms
 from vitalframe.operators import freshness, quality
+from vitalframe.operators.daily import calorie_values
+from vitalframe.operators.history import record_versions
 from vitalframe.plans.analytics import AS_OF, current
 from vitalframe.sources.tables import read_table
 
@@ -95,3 +97,22 @@ def records_after_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_offset_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heart-rate records at which a person's time-zone offset changes."""
     return quality.zone_offset_changes(current(spark, data_dir, "heart_rate_records"))
+
+
+def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of every record over all exports, from which any past export can be restored."""
+    values = {"step_records": "count", "heart_rate_records": "start_zone_offset", "sleep_sessions": "NULL",
+              "exercise_sessions": "exercise_type", "resting_heart_rates": "beats_per_minute",
+              "calorie_records": "coalesce(active_value, total_value)"}
+    records = None
+    for name, value in values.items():
+        rows = read_table(spark, data_dir, name)
+        if name == "calorie_records":
+            rows = calorie_values(rows)
+        if name == "resting_heart_rates":
+            rows = rows.selectExpr("*", "time AS start_time", "CAST(NULL AS bigint) AS end_time")
+        table = "source_table" if name == "calorie_records" else f"'{name}'"
+        rows = rows.selectExpr(f"{table} AS table_name", "subject_id", "row_id", "start_time", "end_time",
+                               f"CAST({value} AS double) AS value", "snapshot_ms")
+        records = rows if records is None else records.unionByName(rows)
+    return record_versions(records)
