@@ -17,13 +17,12 @@ point_rows = st.lists(st.tuples(st.integers(1, 3), times, st.integers(0, 200)),
 
 
 @SETTINGS
-@given(ivs=interval_rows, pts=point_rows, bin_ms=st.sampled_from([7, 50, 400]),
-       max_bins=st.sampled_from([1, 3, 48]))
-def test_points_in_intervals_equals_brute_force(spark, ivs, pts, bin_ms, max_bins):
+@given(ivs=interval_rows, pts=point_rows, bin_ms=st.sampled_from([1, 7, 50, 400]))
+def test_points_in_intervals_equals_brute_force(spark, ivs, pts, bin_ms):
     iv = spark.createDataFrame(ivs, "subject_id long, iv_id long, s long, e long")
     pt = spark.createDataFrame(pts, "subject_id long, t long, v long")
     got = sorted(tuple(r) for r in intervals.points_in_intervals(
-        pt, iv, "t", "s", "e", bin_ms=bin_ms, max_bins=max_bins)
+        pt, iv, "t", "s", "e", bin_ms=bin_ms)
         .select("subject_id", "iv_id", "t", "v").collect())
     want = sorted((p[0], i[1], p[1], p[2]) for p in pts for i in ivs
                   if p[0] == i[0] and None not in (p[1], i[2], i[3]) and i[2] <= p[1] <= i[3])
@@ -31,12 +30,11 @@ def test_points_in_intervals_equals_brute_force(spark, ivs, pts, bin_ms, max_bin
 
 
 @SETTINGS
-@given(ivs=interval_rows, bin_ms=st.sampled_from([7, 50, 400]),
-       max_bins=st.sampled_from([1, 3, 48]))
-def test_overlapping_pairs_equals_brute_force(spark, ivs, bin_ms, max_bins):
+@given(ivs=interval_rows, bin_ms=st.sampled_from([1, 7, 50, 400]))
+def test_overlapping_pairs_equals_brute_force(spark, ivs, bin_ms):
     iv = spark.createDataFrame(ivs, "subject_id long, iv_id long, s long, e long")
     got = sorted(tuple(r) for r in intervals.overlapping_pairs(
-        iv, "iv_id", "s", "e", bin_ms=bin_ms, max_bins=max_bins)
+        iv, "iv_id", "s", "e", bin_ms=bin_ms)
         .select("subject_id", "iv_id_a", "iv_id_b").collect())
     ok = [i for i in ivs if i[2] is not None and i[3] is not None and i[3] >= i[2]]
     want = sorted((a[0], a[1], b[1]) for a in ok for b in ok

@@ -2,44 +2,48 @@
 
 No key links a heart-rate sample to the workout it falls in, and a join on the
 person alone compares every sample with every workout of that person (and puts
-a heavy user's rows in one task).  Instead, each interval is expanded into the
-fixed-width time bins it touches and joined on ``(person, bin)`` with the exact
-range test as a residual; a point lies in exactly one bin, so no pair repeats.
-
-Intervals longer than ``max_bins`` bins (glitches such as a workout that
-"ends" years later) would explode into many rows, so they take a second exact
-path: an equi-join on the person alone against just those long intervals.
+a heavy user's rows in one task).  Instead, time is cut into bins, and rows join
+on ``(person, level, bin)`` with the exact range test as a residual.
+
+Bins of a level are four times as wide as those of the level below.  Each
+interval lies at the lowest level whose bins are no shorter than itself, so it
+touches two bins at most, whether it is a short walk or a glitch that "ends"
+years later.  Points are looked up at the levels that their person's intervals
+use, mostly a single one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalframe.functions import MS_PER_HOUR
 
-DEFAULT_BIN_MS = MS_PER_HOUR
-DEFAULT_MAX_BINS = 48
+DEFAULT_BIN_MS = 4 * MS_PER_HOUR
+LEVEL_FACTOR = 4
+
+
+def _with_level(intervals: DataFrame, start: str, end: str, bin_ms: int) -> DataFrame:
+    """Intervals that have both ends in order, each with its ``_level``."""
+    length = F.col(end).cast("double") - F.col(start).cast("double")
+    level = F.ceil(F.log(float(LEVEL_FACTOR), length / bin_ms)).cast("int")
+    return (intervals.filter(F.col(end) >= F.col(start))
+            .withColumn("_level", F.greatest(F.lit(0), level)))
 
 
-def _valid(intervals: DataFrame, start: str, end: str) -> DataFrame:
-    return intervals.filter(F.col(start).isNotNull() & F.col(end).isNotNull()
-                            & (F.col(end) >= F.col(start)))
+def _bin(time: Column, level: str, bin_ms: int) -> Column:
+    return F.floor(time / (bin_ms * F.pow(F.lit(float(LEVEL_FACTOR)), F.col(level))))
 
 
-def _bins(intervals: DataFrame, start: str, end: str, bin_ms: int) -> DataFrame:
-    return intervals.withColumns({
-        "_b0": F.floor(F.col(start) / F.lit(bin_ms)),
-        "_b1": F.floor(F.col(end) / F.lit(bin_ms)),
-    })
+def _touched_bins(start: str, end: str, level: str, bin_ms: int) -> Column:
+    return F.explode(F.sequence(_bin(F.col(start), level, bin_ms), _bin(F.col(end), level, bin_ms)))
 
 
 def points_in_intervals(points: DataFrame, intervals: DataFrame, point_time: str,
                         start: str, end: str, keys: Sequence[str] = ("subject_id",),
-                        bin_ms: int = DEFAULT_BIN_MS,
-                        max_bins: int = DEFAULT_MAX_BINS) -> DataFrame:
+                        bin_ms: int = DEFAULT_BIN_MS) -> DataFrame:
     """Every (point, interval) pair with equal ``keys`` and
     ``start <= point_time <= end``, both ends included.
 
@@ -47,67 +51,47 @@ def points_in_intervals(points: DataFrame, intervals: DataFrame, point_time: str
     times match nothing; a point in overlapping intervals matches each.
     """
     keys = list(keys)
-    pts = (points.filter(F.col(point_time).isNotNull())
-           .withColumn("_bin", F.floor(F.col(point_time) / F.lit(bin_ms))))
-    ivs = _bins(_valid(intervals, start, end), start, end, bin_ms)
-    width = F.col("_b1") - F.col("_b0") + 1
-    short = (ivs.filter(width <= max_bins)
-             .withColumn("_bin", F.explode(F.sequence("_b0", "_b1")))
-             .drop("_b0", "_b1"))
-    long_ = ivs.filter(width > max_bins).drop("_b0", "_b1")
-    inside = (F.col(point_time) >= F.col(start)) & (F.col(point_time) <= F.col(end))
-    by_bin = pts.join(short, [*keys, "_bin"], "inner").filter(inside).drop("_bin")
-    by_key = pts.drop("_bin").join(long_, keys, "inner").filter(inside)
-    return by_bin.unionByName(by_key)
+    ivs = _with_level(intervals, start, end, bin_ms)
+    used = ivs.select(*keys, "_level").distinct()
+    pts = (points.filter(F.col(point_time).isNotNull()).join(used, keys)
+           .withColumn("_bin", _bin(F.col(point_time), "_level", bin_ms)))
+    ivs = ivs.withColumn("_bin", _touched_bins(start, end, "_level", bin_ms))
+    return (pts.join(ivs, [*keys, "_level", "_bin"])
+            .filter(F.col(point_time).between(F.col(start), F.col(end)))
+            .drop("_level", "_bin"))
 
 
 def overlapping_pairs(intervals: DataFrame, id_col: str, start: str, end: str,
                       keys: Sequence[str] = ("subject_id",), extra: Sequence[str] = (),
-                      bin_ms: int = DEFAULT_BIN_MS,
-                      max_bins: int = DEFAULT_MAX_BINS) -> DataFrame:
+                      bin_ms: int = DEFAULT_BIN_MS) -> DataFrame:
     """Pairs ``a``, ``b`` of intervals with equal ``keys``, ``a.id < b.id`` and
     ``a.start < b.end and b.start < a.end`` (touching ends do not overlap).
 
     Intervals with a NULL end or ``end < start`` are left out.  Output columns
     are the keys, then ``<col>_a`` and ``<col>_b`` for the id, start, end and
-    ``extra`` columns.  A pair is emitted once, from the bin holding the later
-    of the two starts, which both intervals cover.
+    ``extra`` columns.  A pair meets at the level of its longer interval and is
+    emitted once, from the bin holding the later of the two starts, which both
+    intervals cover.
     """
     keys = list(keys)
     cols = [id_col, start, end, *extra]
-    ivs = _bins(_valid(intervals, start, end).select(*keys, *cols), start, end, bin_ms)
-    width = F.col("_b1") - F.col("_b0") + 1
-    is_long = width > max_bins
+    ivs = _with_level(intervals.select(*keys, *cols), start, end, bin_ms)
+    used = ivs.select(*keys, F.col("_level").alias("_at")).distinct()
+    placed = (ivs.join(used, keys).filter(F.col("_at") >= F.col("_level"))
+              .withColumn("_bin", _touched_bins(start, end, "_at", bin_ms))
+              .withColumn("_own", F.col("_at") == F.col("_level")))
 
     def side(df, tag):
-        return df.select(*keys, *[F.col(c).alias(f"{c}_{tag}") for c in cols],
-                         *[F.col(c) for c in df.columns if c.startswith("_")])
-
-    a_id, b_id = F.col(f"{id_col}_a"), F.col(f"{id_col}_b")
-    a_s, a_e, b_s, b_e = (F.col(f"{start}_a"), F.col(f"{end}_a"),
-                          F.col(f"{start}_b"), F.col(f"{end}_b"))
-    overlap = (a_s < b_e) & (b_s < a_e)
-
-    short = (ivs.filter(~is_long).withColumn("_bin", F.explode(F.sequence("_b0", "_b1")))
-             .drop("_b0", "_b1"))
-    left = side(short, "a")
-    right = side(short, "b")
-    first_bin = F.floor(F.greatest(a_s, b_s) / F.lit(bin_ms))
-    by_bin = (left.join(right, [*keys, "_bin"], "inner")
-              .filter((a_id < b_id) & overlap & (F.col("_bin") == first_bin))
-              .drop("_bin"))
-
-    # Pairs with at least one long interval: long intervals against all others.
-    long_ = side(ivs.filter(is_long).drop("_b0", "_b1").withColumn("_long", F.lit(True)), "l")
-    every = side(ivs.withColumn("_other_long", is_long).drop("_b0", "_b1"), "o")
-    pairs = long_.join(every, keys, "inner")
-    l_id, o_id = F.col(f"{id_col}_l"), F.col(f"{id_col}_o")
-    pairs = pairs.filter((l_id != o_id) & (~F.col("_other_long") | (l_id < o_id))
-                         & (F.col(f"{start}_l") < F.col(f"{end}_o"))
-                         & (F.col(f"{start}_o") < F.col(f"{end}_l")))
-    l_first = l_id < o_id
-    by_key = pairs.select(
-        *keys,
-        *[F.when(l_first, F.col(f"{c}_l")).otherwise(F.col(f"{c}_o")).alias(f"{c}_a") for c in cols],
-        *[F.when(l_first, F.col(f"{c}_o")).otherwise(F.col(f"{c}_l")).alias(f"{c}_b") for c in cols])
-    return by_bin.unionByName(by_key)
+        return df.select(*keys, "_at", "_bin", *[F.col(c).alias(f"{c}_{tag}") for c in [*cols, "_own"]])
+
+    long_id, other_id = F.col(f"{id_col}_l"), F.col(f"{id_col}_o")
+    later_start = F.greatest(f"{start}_l", f"{start}_o")
+    pairs = (side(placed.filter("_own"), "l").join(side(placed, "o"), [*keys, "_at", "_bin"])
+             .filter((long_id != other_id) & (~F.col("_own_o") | (long_id < other_id))
+                     & (F.col(f"{start}_l") < F.col(f"{end}_o")) & (F.col(f"{start}_o") < F.col(f"{end}_l"))
+                     & (F.col("_bin") == _bin(later_start, "_at", bin_ms))))
+
+    def of(first: Column, tag: str) -> list[Column]:
+        return [F.when(first, F.col(f"{c}_l")).otherwise(F.col(f"{c}_o")).alias(f"{c}_{tag}") for c in cols]
+
+    return pairs.select(*keys, *of(long_id < other_id, "a"), *of(long_id > other_id, "b"))
