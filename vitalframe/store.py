@@ -51,6 +51,16 @@ def read_if_present(reader: DataFrameReader, path: str) -> DataFrame | None:
         raise
 
 
+def laid_out_by(df: DataFrame, bucket_column: str, sort_by: tuple[str, ...] = ()) -> DataFrame:
+    """Rows gathered by bucket and sorted within each file.
+
+    Spark measures the buckets before it writes them: small ones share a task, and
+    one that is larger than the advisory partition size, such as a very active
+    person's, is split over several tasks and files.
+    """
+    return df.hint("rebalance", F.col(bucket_column)).sortWithinPartitions(bucket_column, *sort_by)
+
+
 class VersionedStore:
     """Published tables under ``root``, registered in catalog ``database``."""
 
@@ -119,11 +129,8 @@ class VersionedStore:
         ``{"<table>/bucket=<b>": path}`` for :meth:`commit`.  Pass ``buckets``
         when the caller knows which buckets ``df`` holds, to skip finding out."""
         root = self.version_path(table, version)
-        out = df.repartition(bucket_column)
-        if sort_by:
-            out = out.sortWithinPartitions(*sort_by)
-        (out.write.mode("overwrite").option("compression", "zstd").partitionBy(bucket_column)
-         .parquet(root))
+        (laid_out_by(df, bucket_column, sort_by).write.mode("overwrite").option("compression", "zstd")
+         .partitionBy(bucket_column).parquet(root))
         if buckets is None:
             buckets = [r[0] for r in df.select(bucket_column).distinct().collect()]
         return {f"{table}/bucket={int(b):05d}": f"{root}/{bucket_column}={int(b)}" for b in buckets}
