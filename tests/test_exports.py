@@ -203,6 +203,34 @@ def test_text_that_is_not_utf8_is_a_bad_cell(tmp_path):
     assert [r[place] for r in opened.execute(exports._select_sql(table, sources))] == [None, "good"]
 
 
+def test_damaged_database_yields_only_its_error(tmp_path):
+    # A made-up export whose last step rows lie in a page that was overwritten.
+    import io
+    import sqlite3
+    import zipfile
+
+    from vitalframe.sources import exports
+    con = sqlite3.connect(tmp_path / "export.db")
+    con.execute("CREATE TABLE steps_record_table (row_id INTEGER, start_time INTEGER, end_time INTEGER, count INTEGER)")
+    con.executemany("INSERT INTO steps_record_table VALUES (?, ?, ?, ?)", [(i, i, i, i) for i in range(60_000)])
+    con.commit()
+    con.close()
+    data = bytearray((tmp_path / "export.db").read_bytes())
+    ids = {"path": "a.zip", "subject_id": 1, "snapshot_ms": 2}
+
+    def decoded():
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w") as z:
+            z.writestr("health_connect_export.db", bytes(data))
+        batcher = exports._Batcher(["steps_record_table"])
+        return list(exports.decode_archive(batcher, ids, packed.getvalue()))
+
+    assert [b.num_rows for b in decoded()[1:]] == [50_000, 10_000]
+    data[-4096:] = b"\xff" * 4096
+    only, = decoded()
+    assert only.column("kind").to_pylist() == ["error"] and only.column("error_kind").to_pylist() == ["not_database"]
+
+
 def test_daily_metric(spark, expected):
     data_dir, m, rows = expected
     import datetime as dt

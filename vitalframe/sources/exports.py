@@ -26,6 +26,7 @@ import io
 import sqlite3
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -170,8 +171,10 @@ def _profile(con: sqlite3.Connection, existing_tables: set[str], name: str):
               for col, src in sources.items()]
     checks += [f"(typeof({_quote(src)}) = 'text' AND NOT is_text(CAST({_quote(src)} AS BLOB)))"
                for col, src in sources.items() if kinds[col] not in (LONG, DOUBLE)]
-    n, bad = con.execute(f"SELECT count(*), total({' + '.join(checks)}) FROM {_quote(name)}"
-                         ).fetchone()
+    # The greatest values are not used; finding them reads every cell.
+    greatest = ", ".join(f"max({_quote(src)})" for src in sources.values())
+    n, bad, *_ = con.execute(f"SELECT count(*), total({' + '.join(checks)}), {greatest} FROM {_quote(name)}"
+                             ).fetchone()
     return True, present, sources, missing, extra, int(n), int(bad or 0)
 
 
@@ -230,36 +233,42 @@ class _Batcher:
         return pa.RecordBatch.from_arrays(arrays, schema=self.schema)
 
 
-def decode_archive(batcher: _Batcher, ids: dict, content: bytes | None) -> list[pa.RecordBatch]:
-    """All output batches of one archive, or just its error row."""
+def decode_archive(batcher: _Batcher, ids: dict, content: bytes | None) -> Iterator[pa.RecordBatch]:
+    """The output batches of one archive as they are read, or just its error row.
+
+    Profiling reads every wanted cell, so a damaged database shows before the
+    first row is passed on.
+    """
+    def error(kind: str, text: str) -> pa.RecordBatch:
+        return batcher.manifest([{**ids, "kind": "error", "status": "error", "error_kind": kind, "error": text}])
+
     try:
         con = open_export(content)
     except ArchiveError as exc:
-        return [batcher.manifest([{**ids, "kind": "error", "status": "error",
-                                   "error_kind": exc.kind, "error": str(exc)}])]
-    out: list[pa.RecordBatch] = []
-    try:
-        existing = {r[0] for r in con.execute("SELECT name FROM sqlite_master WHERE type = 'table'")}
-        manifest = []
-        for name in EXPORT_TABLES:
-            present_table, present, sources, missing, extra, n, bad = _profile(con, existing, name)
-            status = "missing" if not present else ("empty" if n == 0 else "loaded")
-            manifest.append({**ids, "kind": "table", "table_name": name,
-                             "table_present": present_table, "status": status,
-                             "row_count": n if present else None,
-                             "present_columns": present, "missing_columns": missing,
-                             "extra_columns": extra, "bad_cells": bad})
-            if status == "loaded" and name in batcher.tables:
-                cur = con.execute(_select_sql(name, sources))
-                while chunk := cur.fetchmany(FETCH_ROWS):
-                    out.append(batcher.rows(ids, name, chunk))
-        out.insert(0, batcher.manifest(manifest))
-    except sqlite3.Error as exc:
-        return [batcher.manifest([{**ids, "kind": "error", "status": "error",
-                                   "error_kind": NOT_DATABASE, "error": f"{NOT_DATABASE}: {exc}"}])]
-    finally:
-        con.close()
-    return out
+        yield error(exc.kind, str(exc))
+        return
+    with closing(con):
+        manifest, wanted = [], {}
+        try:
+            existing = {r[0] for r in con.execute("SELECT name FROM sqlite_master WHERE type = 'table'")}
+            for name in EXPORT_TABLES:
+                present_table, present, sources, missing, extra, n, bad = _profile(con, existing, name)
+                status = "missing" if not present else ("empty" if n == 0 else "loaded")
+                manifest.append({**ids, "kind": "table", "table_name": name,
+                                 "table_present": present_table, "status": status,
+                                 "row_count": n if present else None,
+                                 "present_columns": present, "missing_columns": missing,
+                                 "extra_columns": extra, "bad_cells": bad})
+                if status == "loaded" and name in batcher.tables:
+                    wanted[name] = sources
+        except sqlite3.Error as exc:
+            yield error(NOT_DATABASE, f"{NOT_DATABASE}: {exc}")
+            return
+        yield batcher.manifest(manifest)
+        for name, sources in wanted.items():
+            cur = con.execute(_select_sql(name, sources))
+            while chunk := cur.fetchmany(FETCH_ROWS):
+                yield batcher.rows(ids, name, chunk)
 
 
 def _decode_batches(batches: Iterable[pa.RecordBatch], tables: Sequence[str]
