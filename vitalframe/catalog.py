@@ -45,44 +45,66 @@ class ExportTable:
         return T.StructType(fields)
 
 
-def _t(name, cols, time_column=None, parent=None, aliases=None):
-    parsed = []
-    for spec in cols.split():
-        col, _, kind = spec.partition(":")
-        parsed.append((col, {"": LONG, "d": DOUBLE, "s": STRING}[kind]))
-    return ExportTable(name, tuple(parsed), time_column, parent, aliases or {})
-
-
 # The allow-list of exported tables and the columns kept from each, in the
-# order they are published.  Columns are long unless marked ":d" (double) or
-# ":s" (string).
+# order they are published.
 EXPORT_TABLES: dict[str, ExportTable] = {t.name: t for t in [
-    _t("heart_rate_record_series_table", "parent_key beats_per_minute epoch_millis",
-       "epoch_millis", parent="heart_rate_record_table"),
-    _t("heart_rate_record_table", "row_id start_time end_time start_zone_offset", "start_time"),
-    _t("steps_record_table", "row_id start_time end_time count", "start_time"),
-    _t("distance_record_table", "row_id start_time end_time distance:d", "start_time"),
-    _t("active_calories_burned_record_table", "row_id start_time end_time active_calories_burned:d",
-       "start_time", aliases={"active_calories_burned": "energy"}),
-    _t("exercise_session_record_table", "row_id start_time end_time exercise_type", "start_time"),
-    _t("sleep_session_record_table", "row_id start_time end_time", "start_time"),
-    _t("sleep_stages_table", "parent_key stage_type stage_start_time stage_end_time",
-       "stage_start_time", parent="sleep_session_record_table"),
-    _t("weight_record_table", "row_id time weight:d", "time"),
-    _t("resting_heart_rate_record_table", "row_id time beats_per_minute", "time"),
-    _t("vo2_max_record_table", "row_id start_time vo2_max_milliliters_per_minute_per_kilogram:d",
-       "start_time"),
-    _t("application_info_table", "row_id package_name:s app_name:s"),
-    _t("device_info_table", "row_id manufacturer:s model:s type"),
-    _t("steps_cadence_record_table", "parent_key rate:d epoch_millis", "epoch_millis"),
-    _t("speed_record_table", "parent_key speed:d epoch_millis", "epoch_millis"),
-    _t("total_calories_burned_record_table", "row_id start_time end_time energy:d", "start_time"),
-    _t("exercise_route_table", "parent_key timestamp_millis longitude:d latitude:d altitude:d",
-       "timestamp_millis", parent="exercise_session_record_table"),
-    _t("elevation_gained_record_table", "row_id start_time end_time elevation:d", "start_time"),
-    _t("exercise_segments_table",
-       "parent_key segment_start_time segment_end_time segment_type repetitions_count "
-       "weight_grams:d set_index", "segment_start_time", parent="exercise_session_record_table"),
+    ExportTable("heart_rate_record_series_table", (
+        ("parent_key", LONG), ("beats_per_minute", LONG), ("epoch_millis", LONG)),
+        time_column="epoch_millis", parent="heart_rate_record_table"),
+    ExportTable("heart_rate_record_table", (
+        ("row_id", LONG), ("start_time", LONG), ("end_time", LONG), ("start_zone_offset", LONG)),
+        time_column="start_time"),
+    ExportTable("steps_record_table", (
+        ("row_id", LONG), ("start_time", LONG), ("end_time", LONG), ("count", LONG)),
+        time_column="start_time"),
+    ExportTable("distance_record_table", (
+        ("row_id", LONG), ("start_time", LONG), ("end_time", LONG), ("distance", DOUBLE)),
+        time_column="start_time"),
+    ExportTable("active_calories_burned_record_table", (
+        ("row_id", LONG), ("start_time", LONG), ("end_time", LONG), ("active_calories_burned", DOUBLE)),
+        time_column="start_time", aliases={"active_calories_burned": "energy"}),
+    ExportTable("exercise_session_record_table", (
+        ("row_id", LONG), ("start_time", LONG), ("end_time", LONG), ("exercise_type", LONG)),
+        time_column="start_time"),
+    ExportTable("sleep_session_record_table", (
+        ("row_id", LONG), ("start_time", LONG), ("end_time", LONG)),
+        time_column="start_time"),
+    ExportTable("sleep_stages_table", (
+        ("parent_key", LONG), ("stage_type", LONG), ("stage_start_time", LONG), ("stage_end_time", LONG)),
+        time_column="stage_start_time", parent="sleep_session_record_table"),
+    ExportTable("weight_record_table", (
+        ("row_id", LONG), ("time", LONG), ("weight", DOUBLE)),
+        time_column="time"),
+    ExportTable("resting_heart_rate_record_table", (
+        ("row_id", LONG), ("time", LONG), ("beats_per_minute", LONG)),
+        time_column="time"),
+    ExportTable("vo2_max_record_table", (
+        ("row_id", LONG), ("start_time", LONG), ("vo2_max_milliliters_per_minute_per_kilogram", DOUBLE)),
+        time_column="start_time"),
+    ExportTable("application_info_table", (
+        ("row_id", LONG), ("package_name", STRING), ("app_name", STRING))),
+    ExportTable("device_info_table", (
+        ("row_id", LONG), ("manufacturer", STRING), ("model", STRING), ("type", LONG))),
+    ExportTable("steps_cadence_record_table", (
+        ("parent_key", LONG), ("rate", DOUBLE), ("epoch_millis", LONG)),
+        time_column="epoch_millis"),
+    ExportTable("speed_record_table", (
+        ("parent_key", LONG), ("speed", DOUBLE), ("epoch_millis", LONG)),
+        time_column="epoch_millis"),
+    ExportTable("total_calories_burned_record_table", (
+        ("row_id", LONG), ("start_time", LONG), ("end_time", LONG), ("energy", DOUBLE)),
+        time_column="start_time"),
+    ExportTable("exercise_route_table", (
+        ("parent_key", LONG), ("timestamp_millis", LONG), ("longitude", DOUBLE), ("latitude", DOUBLE),
+        ("altitude", DOUBLE)),
+        time_column="timestamp_millis", parent="exercise_session_record_table"),
+    ExportTable("elevation_gained_record_table", (
+        ("row_id", LONG), ("start_time", LONG), ("end_time", LONG), ("elevation", DOUBLE)),
+        time_column="start_time"),
+    ExportTable("exercise_segments_table", (
+        ("parent_key", LONG), ("segment_start_time", LONG), ("segment_end_time", LONG),
+        ("segment_type", LONG), ("repetitions_count", LONG), ("weight_grams", DOUBLE), ("set_index", LONG)),
+        time_column="segment_start_time", parent="exercise_session_record_table"),
 ]}
 
 # The member of an export ZIP that holds the database.
