@@ -132,6 +132,21 @@ def test_stream_ingest_restart_keeps_newest_export(spark, sf001):
     assert got == want
 
 
+def test_batch_runs_and_streams_take_turns_on_one_root(spark, sf001, tmp_path):
+    archives = read_table(spark, sf001, "export_archives")
+    snapshot = "CAST(regexp_extract(path, 'snapshot_ms=([0-9]+)', 1) AS LONG)"
+    middle = archives.selectExpr(f"percentile_approx({snapshot}, 0.5)").first()[0]
+    root, src = str(tmp_path / "root"), tmp_path / "export_archives.parquet"
+    ingest.ExportIngest(spark, root).run(archives.where(f"{snapshot} <= {middle}"))
+    archives.where(f"{snapshot} > {middle}").write.parquet(str(src))
+    ingest.ingest_stream(stream_table(spark, str(tmp_path), "export_archives"), root)
+    got = {(r[0], r[1]) for r in ingest.ExportIngest(spark, root).published("steps_record_table")
+           .select("subject_id", "snapshot_ms").distinct().collect()}
+    want = {(r.subject_id, r.snapshot_ms) for r in
+            exports.latest_snapshots(spark, sf001).where("table_name = 'steps_record_table'").collect()}
+    assert got == want
+
+
 def test_stream_landed_files_reads_zip_archives(spark, sf001):
     import tempfile as tf
 

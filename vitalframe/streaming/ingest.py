@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalframe.operators.storage import MAX_ATTEMPTS
 from vitalframe.plans.ingest import ExportIngest
-from vitalframe.streaming.common import batch_version, run_to_end
+from vitalframe.streaming.common import run_to_end
 
 
 def retry_candidates(ingest: ExportIngest, landed: DataFrame, max_attempts: int = MAX_ATTEMPTS
@@ -31,7 +31,9 @@ def ingest_stream(archives: DataFrame, root: str, landed: DataFrame | None = Non
     ``landed`` (a batch view of all landed archives) lets failed archives be
     offered again on later batches until they fail ``max_attempts`` times.
     The manifest of :meth:`ExportIngest.manifest` keeps each archive's newest
-    attempt, so restarts neither drop nor repeat manifest rows.
+    attempt, so restarts neither drop nor repeat manifest rows.  Every run takes
+    the next version of ``root``, also when a batch is replayed, so streams and
+    batch runs may take turns on one root.
     """
     spark = archives.sparkSession
     ingest = ExportIngest(spark, root)
@@ -42,7 +44,7 @@ def ingest_stream(archives: DataFrame, root: str, landed: DataFrame | None = Non
             retry = retry_candidates(ingest, landed, max_attempts)
             if retry is not None:
                 todo = batch.unionByName(retry.join(batch.select("path"), "path", "left_anti"))
-        ingest.run(todo, version=batch_version(batch_id))
+        ingest.run(todo)
 
     run_to_end(archives.writeStream.foreachBatch(write), f"{root}/_checkpoints/ingest")
     return ingest
