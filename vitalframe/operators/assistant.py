@@ -19,6 +19,7 @@ import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import islice
 
 import pandas as pd
 from pyspark.errors import ParseException
@@ -28,6 +29,8 @@ from pyspark.sql import types as T
 
 from vitalframe.catalog import EXPORT_TABLES
 from vitalframe.functions import clean_question, question_accepted, strip_code_fence
+from vitalframe.session import new_work_dir
+from vitalframe.store import laid_out_by
 
 # A model takes one request and returns the reply text.  A factory builds one
 # model (one client) per partition, so connections are reused across rows.
@@ -36,6 +39,7 @@ ModelFactory = Callable[[], Model]
 
 DEFAULT_LIMIT = 100
 PACKED_ROWS = 50
+GATED_AT_ONCE = 10_000
 SQL_TEMPERATURE, SQL_MAX_TOKENS = 0.1, 500
 ANSWER_TEMPERATURE, ANSWER_MAX_TOKENS = 0.7, 300
 
@@ -85,15 +89,20 @@ def statement_gate(spark: SparkSession, statements: DataFrame) -> DataFrame:
     """``allowed`` for each row of ``statements`` (columns ``question_id, sql``).
 
     Spark's parser runs on the driver, so the distinct statements (not the
-    rows) are checked there and the verdicts joined back.
+    rows) are checked there, ``GATED_AT_ONCE`` at a time, and the verdicts
+    written and joined back.
     """
-    distinct = [r["sql"] for r in statements.select("sql").distinct().collect()
-                if r["sql"] is not None]
+    schema = "sql string, allowed boolean"
+    path = new_work_dir(spark, "gate")
+    distinct = (r["sql"] for r in statements.select("sql").where("sql IS NOT NULL").distinct().toLocalIterator())
     with ThreadPoolExecutor(max_workers=8) as pool:
-        verdicts = list(zip(distinct, pool.map(lambda s: is_read_only_query(spark, s), distinct)))
-    schema = T.StructType([T.StructField("sql", T.StringType()),
-                           T.StructField("allowed", T.BooleanType())])
-    checked = spark.createDataFrame(verdicts, schema)
+        more = True
+        while more:
+            part = list(islice(distinct, GATED_AT_ONCE))
+            verdicts = list(zip(part, pool.map(lambda s: is_read_only_query(spark, s), part)))
+            spark.createDataFrame(verdicts, schema).write.mode("append").parquet(path)
+            more = len(part) == GATED_AT_ONCE
+    checked = spark.read.schema(schema).parquet(path)
     return (statements.join(checked, statements["sql"].eqNullSafe(checked["sql"]), "left")
             .select(statements["question_id"],
                     F.coalesce(checked["allowed"], F.lit(False)).alias("allowed")))
@@ -121,8 +130,8 @@ def stage_tables(tables: dict[str, DataFrame], root: str, buckets: int = 16,
     def one(item):
         name, df = item
         path = f"{root.rstrip('/')}/{name}"
-        (df.withColumn(BUCKET_COLUMN, subject_bucket("subject_id", buckets))
-         .repartition(BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN)
+        bucketed = df.withColumn(BUCKET_COLUMN, subject_bucket("subject_id", buckets))
+        (laid_out_by(bucketed, BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN)
          .option("compression", "zstd").parquet(path))
         return name, path
 
