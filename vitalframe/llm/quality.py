@@ -56,7 +56,8 @@ class QualityModel:
     bias: float
 
     def scores(self, x: np.ndarray) -> np.ndarray:
-        z = _expanded((x - self.mean) / self.scale) @ self.weights + self.bias
+        # Summed row by row: a matrix product rounds equal texts differently by their place.
+        z = (_expanded((x - self.mean) / self.scale) * self.weights).sum(axis=1) + self.bias
         return 1 / (1 + np.exp(-np.clip(z, -50, 50)))
 
 
