@@ -2,14 +2,15 @@
 
 Patterns find candidates.  The corpus then tells what they are: a value found
 with many owners is a copied example from documentation, one that stays with its
-owner and looks random is a live credential.  Everything runs as DataFrame
+owner and is no placeholder is a live credential.  Everything runs as DataFrame
 expressions.
 
 Kinds of spans, in their order at equal starts:
 
 * ``assign``: a password, secret, token or API key with the value given to it
 * ``access``: an access key id (AKIA...)
-* ``hex``: 24 or more hexadecimal digits
+* ``hex``: 24 or more hexadecimal digits; live only with letters and digits, as
+  nothing but its form tells it from a long number
 * ``random``: 20 or more letters and digits of mixed case outside the other
   spans, reported only when the corpus shows it to be specific to its owner
 """
@@ -32,7 +33,7 @@ PATTERNS = {
     "random": r"([A-Za-z0-9_-]{20,})",
 }
 SHORTEST_ASSIGNED = 6
-PLACEHOLDER = r"(?i)example|sample|changeme|placeholder|your|x{4,}|0{6,}|12345"
+PLACEHOLDER = r"(?i)example|sample|changeme|placeholder|your|x{4,}|0{6,}|12345|^[+/_.=-]+$"
 SPAN = "struct<start:int,kind:int,stop:int,digest:bigint,plausible:boolean>"
 
 
@@ -57,9 +58,12 @@ def _matches(text: Column, kind: str) -> Column:
             keep = mixed & value.rlike("[a-z]") & value.rlike("[A-Z]")
         else:
             keep = F.length(value) >= (SHORTEST_ASSIGNED if kind == "assign" else 1)
+        plausible = ~value.rlike(PLACEHOLDER)
+        if kind == "hex":
+            plausible &= mixed
         span = F.struct(start.alias("start"), F.lit(rank).alias("kind"), stop.alias("stop"),
                         F.xxhash64(value).alias("digest"),
-                        (mixed & (F.length(value) >= 16) & ~value.rlike(PLACEHOLDER)).alias("plausible"))
+                        plausible.alias("plausible"))
         return F.struct(F.coalesce(stop, start).alias("at"),
                         F.when(part["whole"].isNotNull() & keep, F.array_append(done["spans"], span))
                         .otherwise(done["spans"]).alias("spans"))
@@ -81,7 +85,7 @@ def judged_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     A span has ``start``, ``kind`` (place in ``KINDS``), ``stop``, ``owners`` and
     ``repositories`` (how many distinct ones hold its value) and ``live``: fewer
-    than ``many_owners`` owners hold it and it looks random.  Values count over
+    than ``many_owners`` owners hold it and it is no placeholder.  Values count over
     all rows; a missing owner or repository counts as one of its own.  ``variant``
     is a hash of the text that tells rows with the same id apart.
     """
