@@ -19,6 +19,25 @@ def test_text_of_one_page():
     assert text_of("<div>" * 5000 + "deep") == "deep"
 
 
+def test_articles_beside_the_text_do_not_replace_it():
+    teaser = "<article><h2>Other</h2><p>teaser</p></article>"
+    body = "<div id=content><p>The text of this page is here.</p></div>"
+    for tag in ("aside", "ol class=comments"):
+        assert text_of(f"{body}<{tag}>{teaser}</{tag.split()[0]}>") == "The text of this page is here."
+    assert text_of(f"{body}<div>{teaser}</div>") == "The text of this page is here. Other teaser"
+    assert text_of(f"{body}<main><nav>Menu</nav></main>") == "The text of this page is here."
+
+
+def test_recurring_teasers_go_and_articles_stay(spark):
+    teaser = "<article><h2>Other</h2><p>teaser</p></article>"
+    rows = [(i, "http://a.example/", f"<div><p>The text of page {i} is here.</p><div>{teaser}{i}</div></div>") for i in range(6)]
+    rows += [(10 + i, "http://a.example/", f"<div><article><p>One article</p></article></div><p>{i}</p>") for i in range(6)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in webpages.extract_text(pages).collect()}
+    assert got == {**{i: f"The text of page {i} is here. {i}" for i in range(6)},
+                   **{10 + i: f"One article {i}" for i in range(6)}}
+
+
 def test_recurring_elements_of_a_host_are_removed(spark):
     rows = [(i, f"http://a.example/{i}", f"<div><div>Site name</div><section>text {i} <p>shared</p></section></div>", "x")
             for i in range(12)]

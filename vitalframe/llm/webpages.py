@@ -3,11 +3,13 @@
 Every element of a page that holds text is hashed with all it contains.  Counted
 per host over all pages, the hashes show the site's template: elements that
 recur on many pages with different content.  Those go, as do elements that say
-by tag or class that they are no content.  Where a page marks its article, the
-text outside it is left out.
+by tag or class that they are no content.  Where a page marks its main part, the
+text outside that is left out.
 
-Inside an article only containers can be template; a paragraph that many
-articles share is a quotation, not a menu.
+Pages also mark teasers and comments as articles.  The page's own article is the
+one with most of the text; without one, it is the main part.  Neither it nor what
+holds it is template, and inside it only containers can be: a paragraph that
+many articles share is a quotation, not a menu.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 RAW = frozenset("script style textarea title noscript iframe template svg xmp".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
-ARTICLE = frozenset(["article", "main"])
+SECTIONS = frozenset("article main section".split())
 TEXT_BLOCKS = INLINE | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th tr br figcaption".split())
 NO_CONTENT = RAW | frozenset("head nav footer aside form button select dialog menu object canvas".split())
 NO_CONTENT_WORDS = frozenset(
@@ -52,6 +54,8 @@ class Element:
     no_content: bool = False
     parts: list = field(default_factory=list)
     digest: int = 0
+    is_article: bool = False
+    holds_article: bool = False
 
 
 def parse(source: str) -> Element:
@@ -88,11 +92,40 @@ def parse(source: str) -> Element:
             stack.append(element)
     if at < len(source):
         stack[-1].parts.append(html.unescape(source[at:]))
+    _mark_article(root)
     return root
 
 
+def _mark_article(root: Element) -> None:
+    """Mark the page's own article and the elements that hold it.
+
+    Beside an article, a header that belongs to no section is the site's, so no content.
+    """
+    found, above = [root], [-1]
+    for at, element in enumerate(found):
+        inner = [p for p in element.parts if isinstance(p, Element) and not p.no_content]
+        found += inner
+        above += [at] * len(inner)
+    size = [sum(len(p.strip()) for p in e.parts if isinstance(p, str)) for e in found]
+    for at in range(len(found) - 1, 0, -1):
+        size[above[at]] += size[at]
+    own = [i for i, e in enumerate(found) if e.tag == "article" and 2 * size[i] > size[0]]
+    own += [i for i, e in enumerate(found) if e.tag == "main" and size[i]]
+    if own:
+        found[own[0]].is_article = True
+        at = own[0]
+        while at >= 0:
+            found[at].holds_article = True
+            at = above[at]
+        in_section = [False]
+        for element, at in zip(found[1:], above[1:]):
+            in_section.append(in_section[at] or element.tag in SECTIONS)
+            if element.tag == "header" and not in_section[-1] and not element.holds_article:
+                element.no_content = True
+
+
 def _walk(root: Element) -> Iterator[tuple[Element, bool]]:
-    """All elements after their children, and whether each lies in an article."""
+    """All elements after their children, and whether each lies in the page's article."""
     todo = [(root, False, False)]
     while todo:
         element, inside, done = todo.pop()
@@ -100,7 +133,7 @@ def _walk(root: Element) -> Iterator[tuple[Element, bool]]:
             yield element, inside
             continue
         todo.append((element, inside, True))
-        within = inside or element.tag in ARTICLE
+        within = inside or element.is_article
         todo += [(p, within, False) for p in element.parts if isinstance(p, Element)]
 
 
@@ -112,32 +145,32 @@ def template_candidates(root: Element) -> list[int]:
         inner = [p for p in inner if p and p != "0"]
         if inner:
             element.digest = xxhash.xxh3_64_intdigest("\x1f".join([element.tag, *inner])) - 2**63 or 1
-            if element.tag not in ARTICLE and element.tag not in ("html", "body") and not (
+            if not element.holds_article and element.tag not in ("html", "body") and not (
                     inside and element.tag in TEXT_BLOCKS):
                 found.append(element.digest)
     return found
 
 
 def main_text(root: Element, template: frozenset[int] = frozenset()) -> str:
-    """Text of the articles, or of the whole page if it marks none, in page order."""
-    marked = any(e.tag == "article" for e, _ in _walk(root)) and "article"
-    marked = marked or (any(e.tag == "main" for e, _ in _walk(root)) and "main")
-    pieces: list[str] = []
-    todo: list[tuple[object, bool]] = [(root, not marked)]
+    """Text of the main part, or of the whole page if it marks none with text, in page order."""
+    main: list[str] = []
+    whole: list[str] = []
+    todo: list[tuple[object, bool, bool]] = [(root, False, False)]
     while todo:
-        part, wanted = todo.pop()
-        if isinstance(part, str):
-            if wanted:
-                pieces.append(part)
-            continue
-        quotation = marked and wanted and part.tag in TEXT_BLOCKS
-        if part.no_content or (part.digest in template and not quotation):
-            pieces.append(" ")
-            continue
-        wanted = wanted or part.tag == marked
-        gap = [] if part.tag in INLINE else [(" ", True)]
-        todo += gap + [(p, wanted) for p in reversed(part.parts)] + gap
-    return " ".join("".join(pieces).split())
+        part, in_main, in_article = todo.pop()
+        if isinstance(part, Element):
+            quotation = in_article and part.tag in TEXT_BLOCKS
+            if not part.no_content and (part.digest not in template or part.holds_article or quotation):
+                in_main = in_main or part.tag == "main"
+                in_article = in_article or part.is_article
+                gap = [] if part.tag in INLINE else [(" ", in_main, in_article)]
+                todo += gap + [(p, in_main, in_article) for p in reversed(part.parts)] + gap
+                continue
+            part = " "
+        whole.append(part)
+        if in_main:
+            main.append(part)
+    return " ".join("".join(main).split()) or " ".join("".join(whole).split())
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +179,8 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, source in zip(batch.column("host").to_pylist(), batch.column("html")):
             root = parse(source.as_py() or "")
             own = set(template_candidates(root))
-            page = xxhash.xxh3_64_intdigest(main_text(root)) - 2**63
+            article = next((e for e, _ in _walk(root) if e.is_article), root)
+            page = xxhash.xxh3_64_intdigest(main_text(article)) - 2**63
             hosts += [host] * len(own)
             digests += own
             pages += [page] * len(own)
