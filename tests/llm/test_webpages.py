@@ -28,6 +28,14 @@ def test_articles_beside_the_text_do_not_replace_it():
     assert text_of(f"{body}<main><nav>Menu</nav></main>") == "The text of this page is here."
 
 
+def test_layout_names_do_not_drop_the_text():
+    for names in ('class="content has-sidebar"', "id=main-no-sidebar", "class='sidebar'", "class=related"):
+        assert text_of(f"<p>1 May</p><div {names}><article>The text of this page.</article></div>") == (
+            "1 May The text of this page.")
+        assert text_of(f"<div {names}><main>The text of this page.</main></div>") == "The text of this page."
+    assert text_of("<div class='has-sidebar'>text</div><div class='x sidebar'>a</div><div id=related_posts>b</div>") == "text"
+
+
 def test_recurring_teasers_go_and_articles_stay(spark):
     teaser = "<article><h2>Other</h2><p>teaser</p></article>"
     rows = [(i, "http://a.example/", f"<div><p>The text of page {i} is here.</p><div>{teaser}{i}</div></div>") for i in range(6)]

@@ -41,6 +41,11 @@ NO_CONTENT_WORDS = frozenset(
     "ad ads advert adverts advertisement banner promo sponsor sponsored cookie cookies consent notice notices alert "
     "comment comments respond disqus sidebar menu nav navigation navbar breadcrumb breadcrumbs footer share sharing "
     "social related newsletter subscribe popup modal complementary contentinfo".split())
+# Whole names; has-sidebar or no-sidebar tell of a layout around the text.
+NO_CONTENT_NAMES = NO_CONTENT_WORDS | {
+    f"{word}-{part}" for word in NO_CONTENT_WORDS for part in "area bar block box buttons form links list section widget".split()
+} | frozenset("main-menu main-nav main-navigation site-footer site-navigation page-footer related-articles "
+              "related-posts".split())
 # An opening tag of the first set ends an open element of the second.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
                            "header hr main nav ol p pre section table ul".split())
@@ -81,9 +86,9 @@ def parse(source: str) -> Element:
                 break
             if stack[i].tag not in INLINE and stack[i].tag != "p":
                 break
-        names = " ".join(NAMED.findall(found["rest"])).lower()
+        names = " ".join(NAMED.findall(found["rest"])).lower().replace("_", "-")
         element = Element(tag, tag in NO_CONTENT or (tag not in ("html", "body", "article", "main") and
-                                                     not NO_CONTENT_WORDS.isdisjoint(re.split(r"[^a-z]+", names))))
+                                                     not NO_CONTENT_NAMES.isdisjoint(re.split(r"[\s\"']+", names))))
         stack[-1].parts.append(element)
         if tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}[^>]*>|\Z", re.I).search(source, at)
@@ -97,13 +102,13 @@ def parse(source: str) -> Element:
 
 
 def _mark_article(root: Element) -> None:
-    """Mark the page's own article and the elements that hold it.
+    """Mark the page's own article and the elements that hold it, which are content whatever their names.
 
     Beside an article, a header that belongs to no section is the site's, so no content.
     """
     found, above = [root], [-1]
     for at, element in enumerate(found):
-        inner = [p for p in element.parts if isinstance(p, Element) and not p.no_content]
+        inner = [p for p in element.parts if isinstance(p, Element) and p.tag not in NO_CONTENT]
         found += inner
         above += [at] * len(inner)
     size = [sum(len(p.strip()) for p in e.parts if isinstance(p, str)) for e in found]
@@ -115,7 +120,7 @@ def _mark_article(root: Element) -> None:
         found[own[0]].is_article = True
         at = own[0]
         while at >= 0:
-            found[at].holds_article = True
+            found[at].holds_article, found[at].no_content = True, False
             at = above[at]
         in_section = [False]
         for element, at in zip(found[1:], above[1:]):
