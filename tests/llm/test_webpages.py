@@ -46,6 +46,13 @@ def test_recurring_teasers_go_and_articles_stay(spark):
                    **{10 + i: f"One article {i}" for i in range(6)}}
 
 
+def test_a_menu_on_few_pages_of_a_large_host_is_removed(spark):
+    rows = [(i, "http://a.example/", f"<div>{'<div>Section menu</div>' if i < 6 else ''}<p>text {i}</p></div><div>Site</div>")
+            for i in range(100)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in webpages.extract_text(pages).collect()} == {i: f"text {i}" for i in range(100)}
+
+
 def test_recurring_elements_of_a_host_are_removed(spark):
     rows = [(i, f"http://a.example/{i}", f"<div><div>Site name</div><section>text {i} <p>shared</p></section></div>", "x")
             for i in range(12)]

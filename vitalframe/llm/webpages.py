@@ -1,6 +1,6 @@
 """Main text of web pages, without what a site repeats on its pages.
 
-Every element of a page that holds text is hashed with all it contains.  Counted
+Every element of a page that holds text is hashed with all its content.  Counted
 per host over all pages, the hashes show the site's template: elements that
 recur on many pages with different content.  Those go, as do elements that say
 by tag or class that they are no content.  Where a page marks its main part, the
@@ -130,7 +130,7 @@ def _mark_article(root: Element) -> None:
 
 
 def _walk(root: Element) -> Iterator[tuple[Element, bool]]:
-    """All elements after their children, and whether each lies in the page's article."""
+    """All elements with content after their children, and whether each lies in the page's article."""
     todo = [(root, False, False)]
     while todo:
         element, inside, done = todo.pop()
@@ -139,7 +139,7 @@ def _walk(root: Element) -> Iterator[tuple[Element, bool]]:
             continue
         todo.append((element, inside, True))
         within = inside or element.is_article
-        todo += [(p, within, False) for p in element.parts if isinstance(p, Element)]
+        todo += [(p, within, False) for p in element.parts if isinstance(p, Element) and not p.no_content]
 
 
 def template_candidates(root: Element) -> list[int]:
@@ -180,37 +180,38 @@ def main_text(root: Element, template: frozenset[int] = frozenset()) -> str:
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hosts, digests, pages = [], [], []
-        for host, source in zip(batch.column("host").to_pylist(), batch.column("html")):
+        hosts, keys, digests, texts = [], [], [], []
+        for host, key, source in zip(batch.column("host").to_pylist(), batch.column("key").to_pylist(), batch.column("html")):
             root = parse(source.as_py() or "")
             own = set(template_candidates(root))
-            article = next((e for e, _ in _walk(root) if e.is_article), root)
-            page = xxhash.xxh3_64_intdigest(main_text(article)) - 2**63
-            hosts += [host] * len(own)
-            digests += own
-            pages += [page] * len(own)
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(digests, pa.int64()),
-                                          pa.array(pages, pa.int64())], ["host", "digest", "page"])
-
-
-def site_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) -> DataFrame:
-    """``(host, template)``: hashes of the elements that make up each host's template.
-
-    ``pages`` has ``host`` and ``html``.  An element counts once for each
-    distinct main text it appears with, so copies of one page are no template.
-    It must appear with ``min_pages`` of them and ``min_share`` of all texts of
-    the host; that bounds a host's list by the elements of ``1 / min_share`` pages.
+            if own:
+                article = next((e for e, _ in _walk(root) if e.is_article), root)
+                hosts += [host] * len(own)
+                keys += [key] * len(own)
+                digests += own
+                texts += [xxhash.xxh3_64_intdigest(main_text(article)) - 2**63] * len(own)
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(keys, pa.int64()),
+                                          pa.array(digests, pa.int64()), pa.array(texts, pa.int64())],
+                                         ["host", "key", "digest", "page"])
+
+
+def page_templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
+    """``(host, key, template)``: hashes of the elements of each page that are its host's template.
+
+    ``pages`` has ``host``, ``key`` (a hash of the page) and ``html``.  An element
+    counts once for each distinct main text it appears with, so copies of one
+    page are no template; with ``min_pages`` of them it is.  Pages without
+    template have no row.
     """
-    seen = stored(pages.mapInArrow(_candidates, "host string, digest long, page long").distinct()
-                  .groupBy("host", "digest").agg(F.count("*").alias("n")), "page-elements")
-    most = seen.groupBy("host").agg(F.max("n").alias("most"))
-    found = (seen.join(most, "host").where((F.col("n") >= min_pages) & (F.col("n") >= min_share * F.col("most")))
-             .groupBy("host").agg(F.collect_list("digest").alias("template")))
-    return stored(found, "site-templates")
+    seen = stored(pages.mapInArrow(_candidates, "host string, key long, digest long, page long"), "page-elements")
+    template = stored(seen.select("host", "digest", "page").distinct().groupBy("host", "digest").agg(F.count("*").alias("n"))
+                      .where(F.col("n") >= min_pages).select("host", "digest"), "site-templates")
+    return stored(seen.join(template, ["host", "digest"]).groupBy("host", "key")
+                  .agg(F.collect_set("digest").alias("template")), "page-templates")
 
 
 def extract_text(pages: DataFrame, url: str = "url", source: str = "html", name: str = "text",
-                 min_pages: int = 5, min_share: float = 0.1) -> DataFrame:
+                 min_pages: int = 5) -> DataFrame:
     """Add the main text of every page as column ``name``, replacing one of that name.
 
     Character references are decoded; white space inside and between blocks
@@ -218,20 +219,22 @@ def extract_text(pages: DataFrame, url: str = "url", source: str = "html", name:
     names no host count as one site.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
-    keyed = (without(pages, name) if name.lower() not in (url.lower(), source.lower()) else pages).withColumn("_host", host)
-    templates = site_templates(keyed.select(F.col("_host").alias("host"), F.col(source).alias("html")),
-                               min_pages, min_share).withColumnsRenamed({"host": "_of", "template": "_template"})
+    keyed = (without(pages, name) if name.lower() not in (url.lower(), source.lower()) else pages).withColumns(
+        {"_host": host, "_key": F.xxhash64(F.col(source))})
+    templates = page_templates(keyed.select(F.col("_host").alias("host"), F.col("_key").alias("key"),
+                                            F.col(source).alias("html")), min_pages)
+    templates = templates.withColumnsRenamed({"host": "_of", "key": "_page", "template": "_template"})
 
     @F.arrow_udf("string")
     def text_of(sources: pa.Array, found: pa.Array) -> pa.Array:
-        known: dict[tuple, frozenset] = {}
         out = []
         for page, template in zip(sources, found.to_pylist()):
             root = parse(page.as_py() or "")
-            key = tuple(template or ())
-            template_candidates(root)
-            out.append(main_text(root, known.setdefault(key, frozenset(key))))
+            if template:
+                template_candidates(root)
+            out.append(main_text(root, frozenset(template or ())))
         return pa.array(out, pa.string())
 
-    return (keyed.join(templates, F.col("_host") == F.col("_of"), "left")
-            .withColumn(name, text_of(F.col(source), F.col("_template"))).drop("_host", "_of", "_template"))
+    return (keyed.join(templates, (F.col("_host") == F.col("_of")) & (F.col("_key") == F.col("_page")), "left")
+            .withColumn(name, text_of(F.col(source), F.col("_template")))
+            .drop("_host", "_key", "_of", "_page", "_template"))
