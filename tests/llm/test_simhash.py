@@ -95,6 +95,14 @@ def test_odd_rows(spark):
     assert simhash.keep_one_per_group(empty).count() == 0
 
 
+def test_texts_that_share_an_id_are_kept_apart(spark):
+    first, second, third = ("one two three four five six", "red green blue black white grey", "we went home by the last train")
+    docs = spark.createDataFrame([(1, first), (2, first), (2, second), (2, third), (2, third), (3, second)],
+                                 "doc_id long, text string")
+    got = sorted((r.doc_id, r.text) for r in simhash.keep_one_per_group(docs).collect())
+    assert got == sorted([(1, first), (2, second), (2, third)])
+
+
 def test_links_chain_to_the_smallest_node(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(100, 160)] + [(7, 8), (9, 9), (None, 3)],
                                   "a long, b long")

@@ -217,12 +217,21 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
                        shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """The document with the smallest id of every near-duplicate group, with all columns.
 
-    Of rows that share an id one stays.  Rows without an id stay, once per text.
+    Rows that share an id but not the text are documents of their own; of rows
+    that share both one stays.  Rows without an id stay, once per text.
     """
-    found = near_duplicates(docs, doc_id, text, shingle_words, max_bits)
-    kept = (found.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("n"))
-            .select(F.col("doc_id").alias("_kept")))
-    one = Window.partitionBy("_kept").orderBy(F.lit(0))
-    named = (docs.join(kept, F.col(doc_id) == F.col("_kept"))
+    variant = F.xxhash64(F.col(text))
+    marked = with_fingerprint(docs.where(F.col(doc_id).isNotNull())
+                              .select(F.col(doc_id).cast("long").alias("doc_id"), variant.alias("variant"),
+                                      F.col(text).alias("text")), "text", shingle_words)
+    # Groups join fingerprints, as an id may stand for several texts.
+    prints = stored(marked.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "variant")).alias("first"))
+                    .withColumn("document", F.col("fingerprint")), "distinct-fingerprints")
+    roots = smallest_reachable(fingerprint_links(prints, max_bits))
+    kept = (prints.join(roots, F.col("document") == F.col("node"), "left")
+            .groupBy(F.coalesce("root", "document").alias("group")).agg(F.min("first").alias("first"))
+            .select(F.col("first.doc_id").alias("_kept"), F.col("first.variant").alias("_variant")))
+    one = Window.partitionBy("_kept", "_variant").orderBy(F.lit(0))
+    named = (docs.join(kept, (F.col(doc_id) == F.col("_kept")) & (variant == F.col("_variant")))
              .withColumn("_row", F.row_number().over(one)).where("_row = 1").select(*docs.columns))
     return named.unionByName(docs.where(F.col(doc_id).isNull()).dropDuplicates([text]))
