@@ -27,6 +27,12 @@ def test_shared_samples_estimate_generalised_jaccard():
     assert abs(np.mean(errors)) < 0.015 and np.std(errors) < 0.06
 
 
+def test_counts_beyond_the_table_still_differ():
+    texts = [Counter({f"w{i}".encode(): n for i in range(20)}) for n in (70_000, 700_000)]
+    x, y = sketches.Sampler().signatures(texts, WordHashes())
+    assert np.mean([x[i:i + 4] == y[i:i + 4] for i in range(0, len(x), 4)]) < 0.25
+
+
 def test_next_row_is_that_of_the_whole_table(spark):
     rng = random.Random(8)
     ids = rng.sample(range(-500, 5000), 700)

@@ -12,6 +12,7 @@ A fingerprint holds 16 bits for each sample, in hexadecimal digits.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -30,7 +31,7 @@ NO_TERMS = "0" * (4 * SAMPLES)
 class Sampler:
     """Signatures of weighted term sets.
 
-    Logarithms come from tables, so that equal terms give equal bits however a
+    Logarithms come from tables, or one by one for counts beyond them, so that equal terms give equal bits however a
     batch is cut.
     """
 
@@ -57,7 +58,10 @@ class Sampler:
         # A term that occurs once always has level 0, save for an offset rounded up to 1.
         level = np.floor(offset)
         several = np.flatnonzero(weights > 1)
-        log_weight = self.log_weight[np.minimum(weights[several], 65535)][:, None]
+        log_weight = self.log_weight[np.minimum(weights[several], 65535)]
+        beyond = np.flatnonzero(weights[several] > 65535)
+        log_weight[beyond] = [math.log(w) for w in weights[several][beyond].tolist()]
+        log_weight = log_weight[:, None]
         level[several] = np.floor(log_weight / step[several] + offset[several])
         level -= offset
         level += np.float32(1)
