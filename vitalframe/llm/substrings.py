@@ -3,7 +3,8 @@
 Works level by level on word windows.  First all windows of half the length are
 considered, thinned to one anchor for each full window: the half window with the
 smallest hash inside it.  Equal full windows have equal anchors, so only windows
-whose anchor repeats are extended to twice that length and compared.  Longer
+whose anchor repeats are compared in full; their hashes travel with the anchors,
+which saves a second pass over the texts.  Longer
 repeats need no further level: they consist of repeated windows of this length,
 so the same words go.
 
