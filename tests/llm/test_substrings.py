@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from vitalframe.llm import substrings
@@ -75,3 +76,15 @@ def test_window_hash_depends_on_all_words_and_their_order():
         assert len(full) == len(words) - size + 1 == len(set(full.tolist()))
         assert full[3] == substrings.window_hashes(words[3:3 + size], size)[0]
         assert full[3] != substrings.window_hashes(words[3:3 + size][::-1].copy(), size)[0]
+
+
+def test_windows_with_one_anchor_are_told_apart_by_all_bits(monkeypatch):
+    monkeypatch.setattr(substrings, "window_hashes", lambda words, size: (
+        words * np.uint64(0) if size == 1 else words[1:] << np.uint64(40)))
+
+    def repeats(*texts):
+        blocks = [b for i, t in enumerate(texts) for b in substrings._packed_blocks(
+            iter([pa.RecordBatch.from_pylist([{"order": i, "variant": 0, "text": t}])]), 2, 1)]
+        return substrings._repeats_in_bucket(pa.Table.from_batches(blocks), 2).num_rows
+
+    assert repeats("one two", "one three") == 0 and repeats("one two", "one two") == 1

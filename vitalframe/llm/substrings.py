@@ -27,7 +27,7 @@ from vitalframe.llm.common import LAST_ID, WordHashes, mixed, portions, without
 PORTION_BYTES = 6_000_000
 BUCKET_BYTES = 12_000_000
 PIECE_WORDS = 500_000
-PRINT_BYTES = 5
+PRINT_BYTES = 8
 
 PLACE = np.dtype([("order", "<i8"), ("variant", "<u2"), ("start", "<u4")])
 RUN = np.dtype([("place", PLACE), ("anchor", "<u8"), ("count", "u1")])
