@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalframe.llm import credentials, nearest, packing, pieces, quality, simhash, sketches, substrings, webpages
+from vitalframe.llm import (credentials, licences, nearest, packing, pieces, quality, simhash, sketches, structure,
+                            substrings, webpages)
 from vitalframe.sources.tables import read_table
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
@@ -20,6 +21,7 @@ SHINGLE_WORDS = 4
 SIMHASH_BITS = 4
 REPEAT_WORDS = 20
 GOOD_FROM = 0.3
+COMMON_NOTICES = ("cc by", "general public license", "all rights reserved")
 BLANKS = "[\\x20\\x09-\\x0D]+"
 
 
@@ -126,3 +128,29 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     both = pieces.decode(pieces.encode(docs, model), model)
     return both.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids",
                        (F.col("decoded") == F.col("text")).alias("restored"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names, with the places of three common notices."""
+    found = (licences.with_licences(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+             .select("doc_id", "licensing.*"))
+    common = F.filter("notices", lambda n: n["phrase"].isin(*COMMON_NOTICES))
+    return found.select(
+        "doc_id", "n_words", F.size(common).cast("long").alias("n_base"),
+        F.array_min(common["word"]).alias("first_word"), F.array_max(common["word"]).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(common["licence"])), ",").alias("base_labels"),
+        F.array_join("licences", ",").alias("labels"), F.col("freedom").alias("score"), "expressions")
+
+
+def repaired_conversations(conversations: DataFrame, turns: DataFrame) -> DataFrame:
+    """Report on the repair of each conversation, also of those that have no turns.
+
+    ``conversations`` lists them by ``conversation``.
+    """
+    report, repaired = structure.repair(turns)
+    lines = structure.digests(repaired, F.concat_ws(":", "role", "text"))
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return (conversations.join(report, "conversation", "left").join(lines, "conversation", "left")
+            .select(F.col("conversation").alias("conv_id"), *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+                    F.coalesce("edits", F.lit("")).alias("audit"),
+                    F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256")))
