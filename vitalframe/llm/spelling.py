@@ -1,24 +1,26 @@
 """Spelling variants: rare words one edit away from a far more frequent one.
 
 Words one edit apart are found with an index of variable-length grams.  A gram
-that many words share is of little use, so it is extended until it is rare or as
-long as allowed.  One edit can touch only so many grams of a word: that bound says
-how many of its lists may be left out, and the longest ones are.  The words met
-in the remaining lists are compared.
+that many words share says little, so it is extended until it is rare or as long as
+allowed.  One edit touches only the grams around its place.  For every place, the lists
+of all other grams are merged, and the words that are in all of them are compared.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from itertools import accumulate
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from vitalframe.llm.common import stored
+from vitalframe.llm.common import LAST_ID, stored
 
-SHORTEST_GRAM = 2
+SHORTEST_GRAM, LONGEST_GRAM = 2, 5
+#: Marks around a word, so that its first and last letters are in as many grams as others.
+BEFORE, AFTER = "^" * (LONGEST_GRAM - 1), "$" * (SHORTEST_GRAM - 1)
 #: Words that share a gram before it is extended, and how many such grams a task may hold.
 CROWDED = 100
 CROWDED_GRAMS = 200_000
@@ -36,80 +38,83 @@ def word_counts(docs: DataFrame, text: str = "text", letters: str = "A-Za-zÀ-ÿ
             .agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
 
 
-def crowded_grams(words: DataFrame, longest: int) -> dict[str, int]:
-    """Grams shorter than ``longest`` in more than ``CROWDED`` places, with their counts.
+def crowded_grams(words: DataFrame) -> frozenset[str]:
+    """Grams shorter than the longest that occur in more than ``CROWDED`` places.
 
     There are at most ``CROWDED_GRAMS``, as the threshold rises with all places.
     """
-    sizes = range(SHORTEST_GRAM, longest)
-    places = sum(F.greatest(F.length("word") - size + 1, F.lit(0)) for size in sizes) if sizes else F.lit(0)
-    total = words.agg(F.sum(places)).first()[0] or 0
+    marked = words.select(F.concat(F.lit(BEFORE), "word", F.lit(AFTER)).alias("word"))
+    sizes = range(SHORTEST_GRAM, LONGEST_GRAM)
+    total = marked.agg(F.sum(F.length("word") * len(sizes))).first()[0] or 0
     grams = F.flatten(F.array(*[
-        F.transform(F.sequence(F.lit(1), F.greatest(F.length("word") - size + 1, F.lit(1))),
+        F.transform(F.sequence(F.lit(1), F.length("word") - size + 1),
                     lambda at, size=size: F.substring("word", at, F.lit(size))) for size in sizes]))
-    if not total:
-        return {}
-    counts = words.select(F.explode(grams).alias("gram")).groupBy("gram").count()
-    return {r.gram: r["count"] for r in counts.where(F.col("count") > max(CROWDED, total // CROWDED_GRAMS)).collect()}
+    counts = marked.select(F.explode(grams).alias("gram")).groupBy("gram").count()
+    return frozenset(r.gram for r in counts.where(F.col("count") > max(CROWDED, total // CROWDED_GRAMS)).collect())
 
 
-def decompose(word: str, crowded: dict[str, int], longest: int) -> list[tuple[str, int]]:
-    """The gram that starts at each place of a word, extended while it is crowded."""
+def decompose(word: str, crowded: frozenset[str]) -> list[tuple[int, int]]:
+    """Start and end of the gram at each place, extended while it is crowded."""
     grams = []
     for start in range(len(word) - SHORTEST_GRAM + 1):
         end = start + SHORTEST_GRAM
-        while end < len(word) and end - start < longest and word[start:end] in crowded:
+        while end < len(word) and end - start < LONGEST_GRAM and word[start:end] in crowded:
             end += 1
-        grams.append((word[start:end], start))
+        grams.append((start, end))
     return grams
 
 
-def lists_to_merge(word: str, crowded: dict[str, int], longest: int) -> list[tuple[str, int]]:
-    """Grams of which at least one survives in every word that is one edit away.
+def merged_lists(word: str, crowded: frozenset[str]) -> tuple[set[int], set[int]]:
+    """Which lists are left to merge when one letter changes, and when one is inserted.
 
-    An edit changes no gram but those that cover its place.  If at most ``a`` grams
-    cover a place, the word shares all but ``a`` with any word one edit away, hence one
-    of its ``a + 1`` rarest; both words rank grams alike, so they meet in such a one.
+    What a gram is depends on its own letters alone, so an edit leaves all grams
+    that do not cover its place: those before it at their distance from the start, those
+    behind it at theirs from the end.  A sum of hashes stands for each such set.  Words
+    share it only if they share all its grams, hence either a rare gram, or all
+    letters but one.
     """
-    grams = decompose(word, crowded, longest)
-    covering = Counter(at for gram, start in grams for at in range(start, start + len(gram)))
-    affected = max(covering.values(), default=0)
-    return sorted(grams, key=lambda g: (crowded.get(g[0], 0), g))[:affected + 1]
-
-
-def near_words(words: DataFrame, min_length: int = 7) -> DataFrame:
+    word = BEFORE + word + AFTER
+    size = len(word)
+    before, behind = [0] * (size + 1), [0] * (size + 2)
+    for start, end in decompose(word, crowded):
+        gram = word[start:end].encode()
+        before[end] += xxh3_64_intdigest(gram, start)
+        behind[start] += xxh3_64_intdigest(gram, LAST_ID + size - start)
+    before = list(accumulate(before))
+    behind = list(accumulate(behind[::-1]))[::-1]
+    places = range(len(BEFORE), size - len(AFTER))
+    return ({(before[at] + behind[at + 1]) & LAST_ID for at in places},
+            {(before[at] + behind[at]) & LAST_ID for at in (*places, places.stop)})
+
+
+def near_words(words: DataFrame) -> DataFrame:
     """``(word, near)``: both directions of all pairs of words exactly one edit apart.
 
     An edit inserts, deletes or replaces one code point.  ``words`` has a column
-    ``word`` of distinct words of ``min_length`` or more, at least 5.  Two grams that
-    cannot touch each other fit into the shortest word, so one always survives.
+    ``word`` of distinct words.
     """
-    longest = min_length - SHORTEST_GRAM
-    crowded = words.sparkSession.sparkContext.broadcast(crowded_grams(words, longest))
-
-    @F.arrow_udf("array<struct<gram:string,start:int>>")
-    def lists(column: pa.Array) -> pa.Array:
-        found = [lists_to_merge(w, crowded.value, longest) for w in column.to_pylist()]
-        return pa.array([[{"gram": g, "start": s} for g, s in grams] for grams in found],
-                        pa.list_(pa.struct([("gram", pa.string()), ("start", pa.int32())])))
-
-    size = F.length("word")
-    entries = stored(words.select("word", size.alias("size"), F.inline(lists("word"))), "grams")
-    # A gram behind the place of an insertion starts one later in the longer word.
-    places = F.array(F.struct(F.col("start").alias("at"), F.col("size").alias("of")),
-                     F.struct(F.col("start").alias("at"), (F.col("size") + 1).alias("of")),
-                     F.struct((F.col("start") + 1).alias("at"), (F.col("size") + 1).alias("of")))
-    looked_up = (entries.select("word", "gram", F.inline(places))
-                 .select("word", F.xxhash64("gram", "at", "of").alias("list")))
-    listed = entries.select(F.col("word").alias("near"), F.xxhash64("gram", "start", "size").alias("list"))
-    once = (F.length("word") < F.length("near")) | (F.col("word") < F.col("near"))
-    pairs = (looked_up.join(listed, "list").where(once & (F.levenshtein("word", "near", 1) == 1))
-             .select("word", "near").distinct())
+    crowded = words.sparkSession.sparkContext.broadcast(crowded_grams(words))
+
+    @F.arrow_udf("array<struct<lists:bigint,inserted:boolean>>")
+    def merged(column: pa.Array) -> pa.Array:
+        rows = []
+        for word in column.to_pylist():
+            changed, inserted = merged_lists(word, crowded.value)
+            rows.append([{"lists": h, "inserted": False} for h in changed] + [{"lists": h, "inserted": True} for h in inserted])
+        return pa.array(rows, pa.list_(pa.struct([("lists", pa.int64()), ("inserted", pa.bool_())])))
+
+    entries = stored(words.select("word", F.inline(merged("word"))), "grams")
+    one, other = entries.alias("one"), entries.alias("other")
+    # A letter inserted into the one is a letter of the other.
+    fits = ~F.col("other.inserted") & (F.col("one.inserted") | (F.col("one.word") < F.col("other.word")))
+    pairs = (one.join(other, F.col("one.lists") == F.col("other.lists"))
+             .where(fits & (F.levenshtein("one.word", "other.word", 1) == 1))
+             .select(F.col("one.word").alias("word"), F.col("other.word").alias("near")).distinct())
     pairs = stored(pairs, "near-words")
     return pairs.unionAll(pairs.select("near", "word"))
 
 
-def variant_forms(words: DataFrame, min_length: int = 7, ratio: int = 10) -> DataFrame:
+def variant_forms(words: DataFrame, ratio: int = 10) -> DataFrame:
     """``(word, n, n_near, form, form_n, root)`` for each of the distinct ``words`` ``(word, n)``.
 
     ``n_near`` counts the words one edit away.  ``form`` is the most frequent of them
@@ -118,7 +123,7 @@ def variant_forms(words: DataFrame, min_length: int = 7, ratio: int = 10) -> Dat
     of forms, the word itself if it has none.
     """
     words = stored(words.select("word", "n"), "words")
-    best = (near_words(words, min_length).join(words.withColumnsRenamed({"word": "near", "n": "near_n"}), "near")
+    best = (near_words(words).join(words.withColumnsRenamed({"word": "near", "n": "near_n"}), "near")
             .groupBy("word").agg(F.count("*").alias("n_near"),
                                  F.min(F.struct((-F.col("near_n")).alias("order"), F.col("near").alias("form"))).alias("top")))
     usual = -F.col("top.order") >= ratio * F.col("n")
