@@ -5,17 +5,16 @@ The flow for a batch of stored questions is
     clean -> ask a model for SQL -> strip fences -> gate -> run -> pack -> narrate
 
 The two model steps call a caller-supplied model, batched per partition with
-``mapInPandas``; a failing call only marks its own question.  Running the
-generated SQL cannot happen on executors (only the driver can submit Spark
-SQL), so each distinct (person, statement) pair becomes one small Spark job,
-several of them in flight at once, and only its first rows come back.
+``mapInPandas``; a failing call only marks its own question.  Only the driver can
+submit Spark SQL, so each distinct statement becomes one Spark plan that serves
+everybody who asks it, several of them in flight at once.
 """
 
 from __future__ import annotations
 
-import json
 import re
 import threading
+import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -29,6 +28,7 @@ from pyspark.sql import types as T
 
 from vitalframe.catalog import EXPORT_TABLES
 from vitalframe.functions import clean_question, question_accepted, strip_code_fence
+from vitalframe.operators import everyone
 from vitalframe.session import new_work_dir
 from vitalframe.store import laid_out_by
 
@@ -212,41 +212,95 @@ def run_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
     return df.limit(limit) if limit is not None else df
 
 
-def _json_default(value):
-    return value.isoformat() if hasattr(value, "isoformat") else str(value)
-
-
-def pack_result(df: DataFrame, n: int = PACKED_ROWS) -> tuple[int, str]:
-    """(row count, JSON array of the first ``n`` rows) of a capped result."""
-    rows = df.collect()
-    sample = [r.asDict(recursive=True) for r in rows[:n]]
-    return len(rows), json.dumps(sample, default=_json_default, ensure_ascii=False)
-
-
-PACKED_SCHEMA = T.StructType([
-    T.StructField("subject_id", T.LongType()),
-    T.StructField("sql", T.StringType()),
-    T.StructField("row_count", T.LongType()),
-    T.StructField("rows_json", T.StringType()),
-    T.StructField("run_error", T.StringType()),
-])
-
-
-def _pack_union(children: list[DataFrame], n: int) -> dict:
-    """person -> (row count, JSON array of the first ``n`` rows) for the union of
-    one statement's per-person results, packed by Spark in one job.
-
-    All rows are counted.  Only the first ``n`` of each partition are gathered,
-    as no other can be among a person's first ``n``.
-    """
-    early = F.col("_ord").bitwiseAND((1 << 33) - 1) < n
-    first = F.slice(F.array_sort(F.collect_list(F.when(early, F.struct("_ord", "_row")))), 1, n)
-    packed = (reduce(DataFrame.unionByName, children).groupBy("subject_id")
-              .agg(F.count("*").alias("row_count"), first.alias("_first"))
-              .select("subject_id", "row_count",
-                      F.concat(F.lit("["), F.array_join(F.col("_first._row"), ","), F.lit("]"))
-                      .alias("rows_json")))
-    return {r["subject_id"]: (r["row_count"], r["rows_json"]) for r in packed.collect()}
+PACKED_SCHEMA = "subject_id long, sql string, row_count long, rows_json string, run_error string"
+BRANCHES = 50
+
+
+def _pack_union(session: SparkSession, sql: str, tables: dict[str, DataFrame], buckets: int | None,
+                subjects: list[int], n: int) -> DataFrame:
+    """Packed results of a few people, each with a plan of their own."""
+    children = []
+    for subject_id in subjects:
+        register_health_views(session, tables, subject_id, buckets)
+        children.append(session.sql(sql).selectExpr(
+            f"CAST({int(subject_id)} AS BIGINT) AS subject_id", "monotonically_increasing_id() AS _ord",
+            f"to_json(struct(*), map('ignoreNullFields', 'false')) AS {everyone.ROW}"))
+    people = session.createDataFrame([(s,) for s in subjects], "subject_id long")
+    rows = people.join(reduce(DataFrame.unionByName, children), "subject_id", "left")
+    return everyone.packed(rows, [F.col("_ord")], n)
+
+
+class StatementRunner:
+    """Runs statements for all their askers and adds the packed results to the folder ``path``."""
+
+    def __init__(self, session: SparkSession, tables: dict[str, DataFrame], askers: DataFrame, path: str,
+                 n: int, buckets: int | None):
+        # Generated SQL buckets days with timestamp functions; days are UTC.
+        session.conf.set("spark.sql.session.timeZone", "UTC")
+        self.session, self.tables, self.askers, self.path = session, tables, askers, path
+        self.n, self.buckets = n, buckets
+
+    def _keep(self, sql: str, packed: DataFrame, error: str | None = None) -> None:
+        if error is not None:
+            packed = packed.selectExpr("subject_id", "CAST(NULL AS BIGINT) AS row_count", "CAST(NULL AS STRING) AS rows_json")
+        (packed.select("subject_id", F.lit(sql).alias("sql"), "row_count", "rows_json",
+                       F.lit(error).cast("string").alias("run_error"))
+         .write.parquet(f"{self.path}/part={uuid.uuid4().hex}"))
+
+    def run(self, sql: str) -> None:
+        """Run ``sql`` for everybody in one plan.
+
+        A statement that Spark can't plan fails for all.  If it fails on somebody's
+        data, the askers are halved until only those with such data have the error.
+        """
+        askers = self.askers.where(F.col("sql") == sql).select("subject_id").distinct()
+        text = _TRAILING_SEMICOLON.sub("", sql, count=1)
+        try:
+            needed = {t: self.tables[t] for t in referenced_tables(self.tables, [text])}
+            refuse_other_sources(self.session, text, EXPORT_TABLES)
+            register_health_views(self.session, needed)
+            try:
+                everyone.results_of(self.session, text, list(needed), askers)
+            except everyone.NotForEveryone:
+                self._run_one_by_one(sql, text, needed, askers)
+                return
+        except Exception as exc:
+            self._keep(sql, askers, _error_text(exc))
+            return
+        waiting = [askers]
+        while waiting:
+            some = waiting.pop()
+            try:
+                results, order = everyone.results_of(self.session, text, list(needed), some)
+                path = new_work_dir(self.session, "answers")
+                results.write.mode("overwrite").parquet(path)
+                self._keep(sql, everyone.packed(self.session.read.schema(results.schema).parquet(path), order, self.n))
+            except Exception as exc:
+                low, high = some.agg(F.min("subject_id"), F.max("subject_id")).first()
+                if low == high:
+                    self._keep(sql, some, _error_text(exc))
+                else:
+                    middle = (low + high) // 2
+                    waiting += [some.where(F.col("subject_id") <= middle), some.where(F.col("subject_id") > middle)]
+
+    def _run_one_by_one(self, sql: str, text: str, tables: dict[str, DataFrame], askers: DataFrame) -> None:
+        """Run a statement that needs a plan for each person, ``BRANCHES`` of them at a time."""
+        people = (r["subject_id"] for r in askers.toLocalIterator())
+        while some := list(islice(people, BRANCHES)):
+            waiting = [some]
+            while waiting:
+                part = waiting.pop()
+                try:
+                    self._keep(sql, _pack_union(self.session, text, tables, self.buckets, part, self.n))
+                except Exception as exc:
+                    if len(part) == 1:
+                        self._keep(sql, self.session.createDataFrame([(part[0],)], "subject_id long"), _error_text(exc))
+                    else:
+                        waiting += [part[:len(part) // 2], part[len(part) // 2:]]
+
+
+def _error_text(exc: Exception) -> str:
+    return f"{type(exc).__name__}: {exc}"
 
 
 def run_and_pack(spark: SparkSession, jobs: DataFrame,
@@ -255,63 +309,31 @@ def run_and_pack(spark: SparkSession, jobs: DataFrame,
                  parallel: int = 8, buckets: int | None = None) -> DataFrame:
     """Run each distinct ``(subject_id, sql)`` of ``jobs`` and pack it.
 
-    ``jobs`` must hold only statements that passed :func:`statement_gate`.
-    Each distinct statement is analysed once per asker, over views of that
-    person's rows, and the per-person results are unioned into one Spark job
-    that counts them and keeps the first ``n`` rows (in result order) as JSON.
-    Statements run ``parallel`` at a time, each worker in its own session
-    (``tables_for`` builds the health tables there), so views never clash and
-    the caller's session is untouched.  Statements that read anything but the
-    health views are refused.  Per person ``n`` rows reach the driver.
+    ``jobs`` must hold only statements that passed :func:`statement_gate`.  Each
+    distinct statement becomes one Spark plan for all who ask it (see
+    :mod:`vitalframe.operators.everyone`), which counts everybody's rows and keeps
+    the first ``n`` (in result order) as JSON.  Only statements with subqueries inside
+    expressions need a plan for each person.  Statements run ``parallel`` at a time,
+    each worker in its own session (``tables_for`` builds the health tables there), so
+    views never clash and the caller's session is untouched.  Statements that read
+    anything but the health views are refused.  No results pass through the driver.
     """
-    askers: dict = {}
-    for r in jobs.select("subject_id", "sql").distinct().collect():
-        askers.setdefault(r["sql"], []).append(r["subject_id"])
+    path, asked = new_work_dir(spark, "packed"), new_work_dir(spark, "askers")
+    jobs.select("subject_id", "sql").distinct().write.mode("overwrite").parquet(asked)
+    spark.createDataFrame([], PACKED_SCHEMA).write.parquet(f"{path}/part=none")
     local = threading.local()
 
-    def worker_session():
-        if not hasattr(local, "session"):
-            local.session = spark.newSession()
-            # Generated SQL buckets days with timestamp functions; days are UTC.
-            local.session.conf.set("spark.sql.session.timeZone", "UTC")
-            local.tables = tables_for(local.session)
-        return local.session, local.tables
-
-    def error_text(exc):
-        return f"{type(exc).__name__}: {exc}"
-
-    def one_statement(item):
-        sql, subjects = item
-        out, children, ran = [], [], []
-        try:
-            session, tables = worker_session()
-            needed = {t: tables[t] for t in referenced_tables(tables, [sql])}
-            text = _TRAILING_SEMICOLON.sub("", sql, count=1)
-            refuse_other_sources(session, text, tables)
-        except Exception as exc:
-            return [(s, sql, None, None, error_text(exc)) for s in subjects]
-        for subject_id in subjects:
-            try:
-                register_health_views(session, needed, subject_id, buckets)
-                result = session.sql(text)
-                children.append(result.selectExpr(
-                    f"CAST({int(subject_id)} AS BIGINT) AS subject_id",
-                    "monotonically_increasing_id() AS _ord",
-                    "to_json(struct(*), map('ignoreNullFields', 'false')) AS _row"))
-                ran.append(subject_id)
-            except Exception as exc:
-                out.append((subject_id, sql, None, None, error_text(exc)))
-        if children:
-            try:
-                packed = _pack_union(children, n)
-                out += [(s, sql, *packed.get(s, (0, "[]")), None) for s in ran]
-            except Exception as exc:
-                out += [(s, sql, None, None, error_text(exc)) for s in ran]
-        return out
+    def run(sql: str) -> None:
+        if not hasattr(local, "runner"):
+            session = spark.newSession()
+            local.runner = StatementRunner(session, tables_for(session), session.read.parquet(asked), path, n, buckets)
+        local.runner.run(sql)
 
+    statements = (r["sql"] for r in spark.read.parquet(asked).select("sql").distinct().toLocalIterator())
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        packed = [row for rows in pool.map(one_statement, askers.items()) for row in rows]
-    return spark.createDataFrame(packed, PACKED_SCHEMA)
+        while some := list(islice(statements, GATED_AT_ONCE)):
+            list(pool.map(run, some))
+    return spark.read.schema(PACKED_SCHEMA).parquet(path).drop("part")
 
 
 # ------------------------------------------------------------------ model steps

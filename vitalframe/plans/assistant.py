@@ -7,11 +7,14 @@ work from the replies stored with each question.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalframe.catalog import STAGED_TABLES
+from vitalframe.catalog import EXPORT_TABLES, STAGED_TABLES
 from vitalframe.operators import assistant as qa
+from vitalframe.plans import exports
 from vitalframe.plans.publishing import published_rows
 from vitalframe.session import new_work_dir, shared_root
 from vitalframe.sources.tables import read_table
@@ -32,17 +35,20 @@ SELECT subject_id, day, steps FROM d ORDER BY steps DESC, subject_id, day
 QUESTION_BUCKETS = 16
 
 
-def health_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Current rows of every staged table under its export-table name.
+def health_tables(spark: SparkSession, data_dir: str, names: Collection[str] = tuple(EXPORT_TABLES)) -> dict[str, DataFrame]:
+    """Current rows of export tables by name, ``subject_id`` first.
 
-    Each view keeps ``subject_id`` first, then the export table's columns.
+    Tables that are not staged, such as weight and distance, are read from the landed
+    archives, once for all that ``names`` has of them.
     """
     out = {}
     for name, staged in STAGED_TABLES.items():
         for table, rows in published_rows(read_table(spark, data_dir, name), name).items():
-            export_name = staged.published_as or table
-            out[export_name] = rows.drop("snapshot_ms", "source_table")
-    return out
+            out[staged.published_as or table] = rows.drop("snapshot_ms", "source_table")
+    archived = [n for n in names if n not in out]
+    if archived:
+        out |= {n: rows.drop("snapshot_ms", "path") for n, rows in exports.published(spark, data_dir, archived).items()}
+    return {n: out[n] for n in names}
 
 
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +80,8 @@ def run_sql(spark: SparkSession, data_dir: str, sql: str = DASHBOARD_SQL,
     """
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "UTC")
-    return qa.run_sql(session, sql, health_tables(session, data_dir), subject_id, limit)
+    tables = health_tables(session, data_dir, qa.referenced_tables(EXPORT_TABLES, [sql]))
+    return qa.run_sql(session, sql, tables, subject_id, limit)
 
 
 def question_jobs(spark: SparkSession, questions: DataFrame, sql: DataFrame) -> DataFrame:
@@ -96,8 +103,9 @@ def pack_results(spark: SparkSession, jobs: DataFrame, data_dir: str) -> DataFra
     question that cannot run gets ``[]``, 0 and the reason in ``error``.
     """
     runnable = jobs.filter(F.col("accepted") & F.col("allowed"))
-    paths = qa.stage_tables(health_tables(spark, data_dir), new_work_dir(spark, "questions"),
-                            QUESTION_BUCKETS)
+    named = runnable.agg(*[F.max(F.lower("sql").contains(t)).alias(t) for t in EXPORT_TABLES]).first()
+    tables = health_tables(spark, data_dir, [t for t in EXPORT_TABLES if named[t]])
+    paths = qa.stage_tables(tables, new_work_dir(spark, "questions"), QUESTION_BUCKETS)
     packed = qa.run_and_pack(spark, runnable,
                              lambda s: {name: s.read.parquet(p) for name, p in paths.items()},
                              buckets=QUESTION_BUCKETS)

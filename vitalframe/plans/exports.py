@@ -78,7 +78,7 @@ def latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return choose_latest(ex.manifest_of(decoded))
 
 
-def _published(spark: SparkSession, data_dir: str, tables) -> dict[str, DataFrame]:
+def published(spark: SparkSession, data_dir: str, tables) -> dict[str, DataFrame]:
     """Published rows of ``tables``: each person's newest loaded export per table."""
     decoded = _decoded(spark, data_dir, tables)
     latest = choose_latest(ex.manifest_of(decoded))
@@ -87,7 +87,7 @@ def _published(spark: SparkSession, data_dir: str, tables) -> dict[str, DataFram
 
 def daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance per person and UTC day from each person's newest loaded export."""
-    rows = _published(spark, data_dir, ["distance_record_table"])["distance_record_table"]
+    rows = published(spark, data_dir, ["distance_record_table"])["distance_record_table"]
     return (rows.filter(F.col("start_time").isNotNull())
             .groupBy("subject_id", event_day("start_time").alias("day"))
             .agg(F.count("*").alias("n"), F.sum("distance").alias("distance_m")))
@@ -95,7 +95,7 @@ def daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight readings per person and UTC day from each person's newest loaded export."""
-    rows = _published(spark, data_dir, ["weight_record_table"])["weight_record_table"]
+    rows = published(spark, data_dir, ["weight_record_table"])["weight_record_table"]
     return (rows.filter(F.col("time").isNotNull())
             .groupBy("subject_id", event_day("time").alias("day"))
             .agg(F.count("weight").alias("n"), F.min("weight").alias("min_kg"),
@@ -117,7 +117,7 @@ def daily_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     Only elevation adds up over a day, so the other tables have no total.
     """
     rows = None
-    for table, df in _published(spark, data_dir, list(METRICS)).items():
+    for table, df in published(spark, data_dir, list(METRICS)).items():
         time = EXPORT_TABLES[table].time_column
         part = df.filter(F.col(time).isNotNull()).select(
             F.lit(table).alias("table_name"), "subject_id", event_day(time).alias("day"), F.col(METRICS[table]).alias("value"))
@@ -130,13 +130,13 @@ def daily_metric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workout_route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length, ascent and time range of each published GPS route."""
-    t = _published(spark, data_dir, ["exercise_route_table", "exercise_session_record_table"])
+    t = published(spark, data_dir, ["exercise_route_table", "exercise_session_record_table"])
     return route_summary(t["exercise_route_table"], t["exercise_session_record_table"])
 
 
 def exercise_routes_with_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published route points with their workout's times, orphans kept."""
-    t = _published(spark, data_dir, ["exercise_route_table", "exercise_session_record_table"])
+    t = published(spark, data_dir, ["exercise_route_table", "exercise_session_record_table"])
     return routes_with_session(t["exercise_route_table"], t["exercise_session_record_table"])
 
 
