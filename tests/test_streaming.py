@@ -11,6 +11,7 @@ from vitalframe.operators import notices as notice_ops
 from vitalframe.plans import analytics, events, exports
 from vitalframe.sources.tables import read_table, stream_table
 from vitalframe.streaming import ingest, jobs, notices, steps
+from vitalframe.streaming.common import run_to_end
 
 PLAN_DIR = os.path.dirname(analytics.__file__)
 
@@ -187,3 +188,61 @@ def test_stream_of_a_folder_takes_late_files_with_old_dates(spark, tmp_path):
     for new in set(folder.glob("*.parquet")) - before:
         os.utime(new, (0, 0))
     assert run() == [0, 1, 2, 7]
+
+
+def test_accepted_notices_lead_to_one_load_each(spark, sf001, tmp_path, monkeypatch):
+    """Also when the loads stop before their checkpoint, and when an archive lands late."""
+    from vitalframe.plans import queue
+    from vitalframe.plans.ingest import ExportIngest
+    from vitalframe.streaming import uploads
+    pieces = _pieces(sf001, "push_requests", 2, "request_id")
+    log = read_table(spark, sf001, "object_log").limit(0)
+    archives = read_table(spark, sf001, "export_archives")
+    src, root = tmp_path / "notices", str(tmp_path / "queue")
+    src.mkdir()
+    ingest, loads = ExportIngest(spark, str(tmp_path / "store"), "uploads_test"), []
+    load = ingest.run
+
+    def counted(df, *rest):
+        loads.extend(r.path for r in df.select("path").collect())
+        return load(df, *rest)
+
+    monkeypatch.setattr(ingest, "run", counted)
+
+    def run(landed):
+        notices.upload_notices_stream(stream_table(spark, str(src), "push_requests", glob="push_requests-*.parquet"), root)
+        uploads.load_uploads(root, ingest, landed, log)
+        return {r.path: r for r in uploads.read_reports(spark, ingest.root).collect()}
+
+    _write_pieces(str(src), "push_requests", pieces, 0, 1)
+    first = {r.path for r in queue.accepted_names(spark.read.parquet(str(src))).where("path LIKE '%.zip'").collect()}
+    late = archives.where(archives.path.isin(*first)).orderBy("path").first().path
+    seen = run(archives.where(archives.path != late))
+    assert seen.keys() == first and seen[late].state == "retry" and late not in loads
+    assert any(r.state == "done" for r in seen.values())
+
+    # The queue's commits come again, as after a stop before the checkpoint was written.
+    monkeypatch.setattr(uploads, "run_to_end", lambda writer, checkpoint: run_to_end(writer, f"{checkpoint}-again"))
+    seen = run(archives)
+    assert late in loads and seen[late].failures == 1 + (seen[late].state != "done")
+    _write_pieces(str(src), "push_requests", pieces, 1, 3)
+    seen = run(archives)
+    assert seen.keys() == {r.path for r in queue.accepted_names(read_table(spark, sf001, "push_requests"))
+                           .where("path LIKE '%.zip'").collect()}
+    assert all(loads.count(p) == 1 for p, r in seen.items() if r.state == "done")
+
+
+def test_failed_archives_are_tried_again_without_new_files(spark, sf001, tmp_path):
+    archives = read_table(spark, sf001, "export_archives")
+    archives.write.parquet(str(tmp_path / "export_archives.parquet"))
+
+    def attempts():
+        ingest.ingest_stream(stream_table(spark, str(tmp_path), "export_archives"), str(tmp_path / "root"), archives, 3)
+        rows = ingest.ExportIngest(spark, str(tmp_path / "root"))._manifests()
+        found = rows.groupBy("path").agg({"version": "count", "status": "max"})
+        return {r.path for r in rows.where("status = 'error'").collect()}, rows.where("status = 'error'").count(), found.count()
+
+    broken, n, total = attempts()
+    assert broken and n == len(broken)
+    assert attempts() == (broken, 2 * n, total)
+    assert attempts() == attempts() == (broken, 3 * n, total)

@@ -78,40 +78,40 @@ def decode_base64(text: Column) -> Column:
     return F.when(~text.rlike("[^\\x00-\\x7F]"), F.try_to_binary(groups, F.lit("base64")))
 
 
-def decode_upload_notice(body: Column) -> Column:
-    """Struct ``(outcome, bucket, name)`` for one upload-notice body.
+def _string(v: Column) -> Column:
+    return F.when(_kind(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+
+def with_decoded_notice(requests: DataFrame) -> DataFrame:
+    """Add ``outcome``, ``bucket`` and ``name`` of the upload notice in ``body``.
 
     The first failing check wins: ``no_payload``, ``bad_format``,
     ``missing_data``, ``error`` (data is not base64 of UTF-8 JSON naming a
     string bucket and name), ``ignored`` (not a ``.zip`` name), ``accepted``.
+    Each step reads columns of the one before it, so nothing is decoded twice.
     """
-    env = F.try_parse_json(body)
-    message = F.try_variant_get(env, "$.message", "variant")
-    data = F.try_variant_get(message, "$.data", "variant")
-    data_text = F.when(_kind(data) == "STRING", F.try_variant_get(data, "$", "string"))
-    raw = decode_base64(data_text)
-    text = F.try_validate_utf8(raw.cast("string"))
-    event = F.try_parse_json(text)
-    bucket_v = F.try_variant_get(event, "$.bucket", "variant")
-    name_v = F.try_variant_get(event, "$.name", "variant")
-    bucket = F.when(_kind(bucket_v) == "STRING", F.try_variant_get(bucket_v, "$", "string"))
-    name = F.when(_kind(name_v) == "STRING", F.try_variant_get(name_v, "$", "string"))
-
-    no_payload = body.isNull() | env.isNull() | _falsy(env)
-    bad_format = (_kind(env) != "OBJECT") | message.isNull()
-    missing_data = (_kind(message) != "OBJECT") | data.isNull()
-    error = (data_text.isNull() | raw.isNull() | text.isNull() | (_kind(event) != "OBJECT")
-             | bucket.isNull() | name.isNull())
-    outcome = (F.when(no_payload, F.lit("no_payload"))
-               .when(bad_format, F.lit("bad_format"))
-               .when(missing_data, F.lit("missing_data"))
-               .when(error, F.lit("error"))
-               .when(~name.endswith(".zip"), F.lit("ignored"))
-               .otherwise(F.lit("accepted")))
-    decoded = outcome.isin("ignored", "accepted")
-    return F.struct(outcome.alias("outcome"),
-                    F.when(decoded, bucket).alias("bucket"),
-                    F.when(decoded, name).alias("name"))
+    c = F.col
+    steps = [
+        {"_env": F.try_parse_json("body")},
+        {"_message": F.try_variant_get(c("_env"), "$.message", "variant"), "_env_kind": _kind(c("_env")),
+         "_empty": c("_env").isNull() | _falsy(c("_env"))},
+        {"_data": F.try_variant_get(c("_message"), "$.data", "variant"), "_message_kind": _kind(c("_message"))},
+        {"_data_text": _string(c("_data"))},
+        {"_event": F.try_parse_json(F.try_validate_utf8(decode_base64(c("_data_text")).cast("string")))},
+        {"_event_kind": _kind(c("_event")), "_bucket": _string(F.try_variant_get(c("_event"), "$.bucket", "variant")),
+         "_name": _string(F.try_variant_get(c("_event"), "$.name", "variant"))},
+        {"outcome": F.when(c("_empty"), "no_payload")
+         .when((c("_env_kind") != "OBJECT") | c("_message").isNull(), "bad_format")
+         .when((c("_message_kind") != "OBJECT") | c("_data").isNull(), "missing_data")
+         .when(c("_event").isNull() | (c("_event_kind") != "OBJECT") | c("_bucket").isNull() | c("_name").isNull(), "error")
+         .when(~c("_name").endswith(".zip"), "ignored").otherwise("accepted")},
+    ]
+    rows = requests.drop("outcome", "bucket", "name")
+    for step in steps:
+        rows = rows.withColumns(step)
+    decoded = c("outcome").isin("ignored", "accepted")
+    return rows.select(*[col for col in rows.columns if not col.startswith("_")],
+                       F.when(decoded, c("_bucket")).alias("bucket"), F.when(decoded, c("_name")).alias("name"))
 
 
 def process_upload_notices(requests: DataFrame) -> DataFrame:
@@ -120,9 +120,8 @@ def process_upload_notices(requests: DataFrame) -> DataFrame:
     A redelivered message is judged again on its own row; see
     :func:`accepted_objects` for handing each object to ingestion once.
     """
-    return (requests.filter(F.col("endpoint") == UPLOAD_ENDPOINT)
-            .select("request_id", decode_upload_notice(F.col("body")).alias("n"))
-            .select("request_id", "n.outcome", "n.bucket", "n.name"))
+    notices = requests.filter(F.col("endpoint") == UPLOAD_ENDPOINT).select("request_id", "body")
+    return with_decoded_notice(notices).select("request_id", "outcome", "bucket", "name")
 
 
 def accepted_objects(notices: DataFrame) -> DataFrame:

@@ -28,15 +28,19 @@ def load_attempts(ingest: ExportIngest, log: DataFrame) -> DataFrame:
                                                F.lit(None).cast("long").alias("log_id"), "error"))
 
 
-def awaiting_load(attempts: DataFrame, requests: DataFrame) -> DataFrame:
+def accepted_names(requests: DataFrame) -> DataFrame:
+    """``path`` of the objects that upload notices announce."""
+    return notices.process_upload_notices(requests).where("outcome = 'accepted'").select(F.col("name").alias("path"))
+
+
+def awaiting_load(attempts: DataFrame, announced: DataFrame, max_attempts: int = storage.MAX_ATTEMPTS) -> DataFrame:
     """``(path, notified, failures)`` of every archive to load now.
 
-    These are archives whose every attempt failed, but not too often, and accepted
-    uploads without an attempt.  Repeated notices of one object count once.
+    These are archives whose every attempt failed, but not too often, and ``announced``
+    ones (``path``) without an attempt.  Repeated announcements count once.
     """
-    accepted = notices.process_upload_notices(requests).where("outcome = 'accepted'")
-    named = accepted.select(F.col("name").alias("path")).distinct().withColumn("notified", F.lit(True))
-    both = storage.dead_letter_states(attempts).join(named, "path", "full")
+    named = announced.distinct().withColumn("notified", F.lit(True))
+    both = storage.dead_letter_states(attempts, max_attempts).join(named, "path", "full")
     return (both.where(F.col("path").endswith(ARCHIVE_SUFFIX) & (F.coalesce("state", F.lit("retry")) == "retry"))
             .select("path", F.coalesce("notified", F.lit(False)).alias("notified"),
                     F.coalesce("failures", F.lit(0)).cast("long").alias("failures")))
@@ -44,21 +48,27 @@ def awaiting_load(attempts: DataFrame, requests: DataFrame) -> DataFrame:
 
 def load_queue(ingest: ExportIngest, requests: DataFrame, log: DataFrame, archives: DataFrame,
                max_attempts: int = storage.MAX_ATTEMPTS) -> DataFrame:
-    """Load every archive that awaits it and report what became of each.
+    """Load every archive that awaits it and report what became of each."""
+    queued = awaiting_load(load_attempts(ingest, log), accepted_names(requests), max_attempts)
+    return load_archives(ingest, queued, log, archives, new_version(), max_attempts)
+
+
+def load_archives(ingest: ExportIngest, queued: DataFrame, log: DataFrame, archives: DataFrame, version: str,
+                  max_attempts: int = storage.MAX_ATTEMPTS) -> DataFrame:
+    """Load the ``queued`` archives (see :func:`awaiting_load`) and report what became of each.
 
-    The report is kept under the ingest root, where the next run counts it as an
-    attempt.  A run that dies before that is repeated whole, which changes nothing
-    that it had published.  Archives that failed too often go to the published
+    The report is kept under the ingest root as ``version``, where the next run counts
+    it as an attempt.  A run that dies before that is repeated whole, which changes
+    nothing that it had published.  Archives that failed too often go to the published
     table ``quarantine``.
     """
-    spark, version = ingest.spark, new_version()
-    queued = awaiting_load(load_attempts(ingest, log), requests)
+    spark = ingest.spark
     # Written first: its measured size lets Spark pick archives without shuffling their bytes.
     queue_path = f"{ingest.root}/queue/{version}"
-    queued.write.parquet(queue_path)
+    queued.write.mode("overwrite").parquet(queue_path)
     queue = spark.read.schema(queued.schema).parquet(queue_path)
 
-    manifest = ingest.run(archives.join(queue.select("path"), "path", "left_semi"), version)
+    manifest = ingest.run(archives.join(queue.select("path"), "path", "left_semi"))
     loads = manifest.groupBy("path").agg(F.count_if(F.col("status") == "loaded").alias("_tables"),
                                          F.bool_or(F.col("status") == "error").alias("_failed"),
                                          F.max("error").alias("_error"))
@@ -71,7 +81,7 @@ def load_queue(ingest: ExportIngest, requests: DataFrame, log: DataFrame, archiv
         F.when(failed, F.coalesce("_error", F.lit("no archive has landed at this path"))).alias("error"),
         F.current_timestamp().alias("at"), F.lit(version).alias("version"))
     report_path = f"{ingest.root}/attempts/{version}"
-    report.write.parquet(report_path)
+    report.write.mode("overwrite").parquet(report_path)
 
     states = storage.dead_letter_states(load_attempts(ingest, log), max_attempts)
     ingest.store.publish({"quarantine": states.where("state = 'dead'")})

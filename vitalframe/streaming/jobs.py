@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalframe.plans.ingest import ExportIngest
 from vitalframe.session import new_work_dir
 from vitalframe.sources.archives import landed_archives
 from vitalframe.sources.tables import read_table, stream_table
-from vitalframe.streaming import ingest, notices, steps
+from vitalframe.streaming import ingest, notices, steps, uploads
 
 
 def stream_daily_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +45,12 @@ def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
         "subject_id", "snapshot_ms")
     ingest.ingest_stream(archives, root, landed=landed)
     return ingest.read_manifest(spark, root)
+
+
+def stream_uploaded_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each export that notices announce: decoded and loaded as they stream in."""
+    notices_root, ingest_root = new_work_dir(spark, "stream-uploads"), new_work_dir(spark, "stream-loads")
+    notices.upload_notices_stream(stream_table(spark, data_dir, "push_requests"), notices_root)
+    uploads.load_uploads(notices_root, ExportIngest(spark, ingest_root), read_table(spark, data_dir, "export_archives"),
+                         read_table(spark, data_dir, "object_log"))
+    return uploads.read_reports(spark, ingest_root)

@@ -46,15 +46,13 @@ def upload_notices_stream(requests: DataFrame, root: str, buckets: int = OBJECT_
     which is split into hash buckets of the object so that a batch rewrites
     only the buckets it touches; objects seen for the first time are appended
     to ``ingest_queue``, so each object is handed to ingestion once however
-    often it is redelivered.
+    often it is redelivered.  :func:`vitalframe.streaming.uploads.load_uploads`
+    follows that queue.
     """
     spark = requests.sparkSession
     store = VersionedStore(spark, f"{root}/tables")
-    decoded = (requests.filter(F.col("endpoint") == notices.UPLOAD_ENDPOINT)
-               .select("request_id", "received_at",
-                       notices.decode_upload_notice(F.col("body")).alias("n"))
-               .select("request_id", "received_at", "n.*"))
-    objects = notices.accepted_objects(decoded)
+    uploads = requests.filter(F.col("endpoint") == notices.UPLOAD_ENDPOINT)
+    objects = notices.accepted_objects(notices.with_decoded_notice(uploads.select("request_id", "received_at", "body")))
     key = ["bucket", "name"]
 
     def bucket_of():
