@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalframe.plans.ingest import ExportIngest
+from vitalframe.plans.quality import AS_OF_MS
 from vitalframe.session import new_work_dir
 from vitalframe.sources.archives import landed_archives
 from vitalframe.sources.tables import read_table, stream_table
-from vitalframe.streaming import ingest, notices, steps, uploads
+from vitalframe.streaming import alerts, ingest, notices, steps, uploads
 
 
 def stream_daily_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +55,10 @@ def stream_uploaded_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads.load_uploads(notices_root, ExportIngest(spark, ingest_root), read_table(spark, data_dir, "export_archives"),
                          read_table(spark, data_dir, "object_log"))
     return uploads.read_reports(spark, ingest_root)
+
+
+def stream_stale_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a person had no recent step data, from a stream of step records."""
+    root = new_work_dir(spark, "stream-alerts")
+    alerts.stale_alerts_stream(stream_table(spark, data_dir, "step_records"), root, clock_ms=AS_OF_MS)
+    return alerts.read_alerts(spark, root)
