@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from vitalframe.llm.common import WordHashes, mixed, portions
 
 SAMPLES = 128
-TERMS_AT_ONCE = 200_000
+TERMS_AT_ONCE = 50_000
 NO_TERMS = "0" * (4 * SAMPLES)
 
 
@@ -69,23 +69,36 @@ class Sampler:
         log_rank -= level
         return log_rank
 
+    def lowest(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Lowest rank of a set's terms in every sampling, a few terms at a time."""
+        return np.min([self.ranks(terms[a:a + 2_000], weights[a:a + 2_000]).min(axis=0)
+                       for a in range(0, len(terms), 2_000)], axis=0)
+
     def signatures(self, texts: list[Counter], hashes: WordHashes) -> list[str]:
-        """Fingerprint of each text, given as words with their counts."""
+        """Fingerprint of each text, given as words with their counts.
+
+        Ranks of terms that several texts share are computed once.  A long text's
+        are not kept, so memory does not grow with its length.
+        """
+        sets = [(hashes.of(list(t)), np.fromiter(t.values(), np.int64, len(t))) for t in texts]
         out = [NO_TERMS] * len(texts)
-        some = [i for i, t in enumerate(texts) if t]
-        if not some:
-            return out
-        terms = np.concatenate([hashes.of(list(texts[i])) for i in some])
-        weights = np.concatenate([np.fromiter(texts[i].values(), np.int64, len(texts[i])) for i in some])
-        key = mixed(terms) + weights.astype(np.uint64)
-        _, first, same = np.unique(key, return_index=True, return_inverse=True)
-        ranks = np.concatenate([self.ranks(terms[first[a:a + 2_000]], weights[first[a:a + 2_000]])
-                                for a in range(0, len(first), 2_000)])
+        short = [i for i, t in enumerate(texts) if 0 < len(t) < TERMS_AT_ONCE // 2]
+        if short:
+            terms, weights = (np.concatenate([sets[i][k] for i in short]) for k in (0, 1))
+            key = mixed(terms) + weights.astype(np.uint64)
+            _, first, same = np.unique(key, return_index=True, return_inverse=True)
+            ranks = np.empty((len(first), SAMPLES), np.float32)
+            for a in range(0, len(first), 2_000):
+                ranks[a:a + 2_000] = self.ranks(terms[first[a:a + 2_000]], weights[first[a:a + 2_000]])
         at = 0
-        for i in some:
-            own = same[at:at + len(texts[i])]
-            at += len(own)
-            lowest = np.min([ranks[own[a:a + 20_000]].min(axis=0) for a in range(0, len(own), 20_000)], axis=0)
+        for i, text in enumerate(texts):
+            if not text:
+                continue
+            if len(text) < TERMS_AT_ONCE // 2:
+                lowest = ranks[same[at:at + len(text)]].min(axis=0)
+                at += len(text)
+            else:
+                lowest = self.lowest(*sets[i])
             sample = mixed(lowest.astype(np.float32).view(np.uint32).astype(np.uint64))
             out[i] = (sample >> np.uint64(48)).astype(">u2").tobytes().hex()
         return out
@@ -94,14 +107,15 @@ class Sampler:
 def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
     """Add the fingerprint; equal texts have equal ones, texts without words all zeros."""
 
-    @F.arrow_udf("string")
-    def sketch(texts: pa.Array) -> pa.Array:
+    def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sampler, hashes = Sampler(), WordHashes()
-        words = (Counter((t.as_py() or b"").split()) for t in texts.cast(pa.binary()))
-        return pa.array([s for part in portions(words, len, TERMS_AT_ONCE)
-                         for s in sampler.signatures(part, hashes)], pa.string())
+        for texts in batches:
+            words = (Counter((t.as_py() or b"").split()) for t in texts.cast(pa.binary()))
+            yield pa.array([s for part in portions(words, len, TERMS_AT_ONCE)
+                            for s in sampler.signatures(part, hashes)], pa.string())
 
-    return docs.withColumn(name, sketch(F.col(text)))
+    sketch.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return docs.withColumn(name, F.arrow_udf(sketch, "string")(F.col(text)))
 
 
 def likeness(a: str, b: str) -> Column:
