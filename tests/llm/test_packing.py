@@ -24,6 +24,10 @@ def test_ids_are_those_of_the_tokenizer(spark, sf0001, odd):
     texts = [t or "" for t in texts_of(spark, sf0001)[:120] + texts_of(spark, odd)[:60]]
     texts += ["It's O'Neil's, a.b ... x., 12.5% É é. ΟΔΥΣΣΕΥΣ. İI ß", "<|endoftext|> <|ENDOFTEXT|>x <|startoftext|>.",
               "a b　c d \x1f \x85", "한국어 日本語。 🎉🎉", "́ ́a Å. ﬁ Ǆ", "." * 50 + ", ,."]
+    # Made-up mixes of what can share a token, or change when it is lower-cased.
+    rng = random.Random(1)
+    parts = [*"aBéÉΣσ漢1²'…,.*_$€ -\nİßªǅ\u0301", "'s", "!!", "<|", "|>", "<|endoftext|>"]
+    texts += ["".join(rng.choice(parts) for _ in range(rng.randint(1, 14))) for _ in range(20_000)]
     for text in texts:
         want = tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encode.of(text.encode()), "<u4").tolist() == want

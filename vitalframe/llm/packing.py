@@ -11,6 +11,8 @@ sequences whose lengths are powers of two, which need no padding.
 
 from __future__ import annotations
 
+import re
+import struct
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -23,6 +25,8 @@ from pyspark.sql import functions as F
 
 WORDS_REMEMBERED = 1_000_000
 ROWS_AT_ONCE = 2_000
+#: Marks that never share a token with a letter before them (an apostrophe may).
+MARKS_BEHIND = re.compile(rb"[!-&(-/:-@\[-`{-~]+\Z")
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
                 "sequence_id long, offset long")
 
@@ -48,17 +52,24 @@ class TokenIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= WORDS_REMEMBERED:
             self.clear()
-        lower = word.lower()
-        if lower != word and b"<|" not in word:
+        special, lower = b"<|" in word, word.lower()
+        if lower != word and not special:
             ids = self[lower]
-        elif word[-1:] in b".," and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
+        elif word.isalpha():
+            # ASCII letters stand for themselves in the vocabulary.
+            ids = self._bytes([t.id for t in self.tokenizer.model.tokenize(word.decode())])
+        elif (marks := MARKS_BEHIND.search(word)) and not special and word[:marks.start()].decode()[-1:].lower()[-1:].isalpha():
+            ids = self[word[:marks.start()]] + self[marks[0]]
         else:
-            ids = np.array(self._encoded(word), "<u4").tobytes()
+            ids = self._bytes(self._encoded(word))
         if len(word) <= 64:
             self[word] = ids
         return ids
 
+    @staticmethod
+    def _bytes(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _encoded(self, word: bytes) -> list[int]:
         text = word.decode()
         if text.isalpha() and max(text) < "ɐ" and text == unicodedata.normalize("NFC", text).lower():
