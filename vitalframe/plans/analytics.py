@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalframe.catalog import STAGED_TABLES
-from vitalframe.operators import daily, joins
+from vitalframe.operators import coverage, daily, joins
 from vitalframe.operators.snapshots import current_rows
 from vitalframe.sources.tables import read_table
 
@@ -176,3 +176,8 @@ def weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def resting_heart_rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which resting heart rate is well above the person's month before."""
     return daily.resting_heart_rate_spikes(current(spark, data_dir, "resting_heart_rates"))
+
+
+def sleep_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each person is asleep or awake at the same time on successive days."""
+    return coverage.sleep_regularity(current(spark, data_dir, "sleep_sessions"))

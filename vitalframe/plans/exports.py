@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vitalframe.catalog import ACTIVE_CALORIES, EXPORT_TABLES
 from vitalframe.functions import event_day
+from vitalframe.operators.coverage import segment_summary
 from vitalframe.operators.joins import routes_with_session
 from vitalframe.operators.routes import route_summary
 from vitalframe.plans.ingest import ExportIngest, published_rows
@@ -134,6 +135,12 @@ def workout_route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_summary(t["exercise_route_table"], t["exercise_session_record_table"])
 
 
+def workout_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetitions, weight moved, active time and rest of each published workout's segments."""
+    t = published(spark, data_dir, ["exercise_segments_table", "exercise_session_record_table"])
+    return segment_summary(t["exercise_segments_table"], t["exercise_session_record_table"])
+
+
 def exercise_routes_with_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published route points with their workout's times, orphans kept."""
     t = published(spark, data_dir, ["exercise_route_table", "exercise_session_record_table"])
