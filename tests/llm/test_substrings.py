@@ -51,9 +51,10 @@ def test_matches_plain_removal(spark, monkeypatch, window, portion):
     monkeypatch.setattr(substrings, "BUCKET_BYTES", 20_000)
     monkeypatch.setattr(substrings, "PIECE_WORDS", 150)
     rows = made_up_rows(window)
-    docs = spark.createDataFrame([(d, t, 5, 1) for d, t in rows], "doc_id long, text string, n_words int, start int")
+    docs = spark.createDataFrame([(d, t, 5, 1, 2, "v") for d, t in rows],
+                                 "doc_id long, text string, n_words int, start int, order int, variant string")
     found = substrings.remove_repeats(docs, window=window)
-    assert found.columns == ["doc_id", "text", "start", "n_words", "n_removed"]
+    assert found.columns == ["doc_id", "text", "start", "order", "variant", "n_words", "n_removed"]
     got = sorted((r.doc_id, r.n_words, r.n_removed, b" ".join((r.text or "").encode().split()).decode())
                  for r in found.collect())
     assert got == plain_removal(rows, window)

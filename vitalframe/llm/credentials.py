@@ -33,8 +33,10 @@ PATTERNS = {
     "random": r"([A-Za-z0-9_-]{20,})",
 }
 SHORTEST_ASSIGNED = 6
-PLACEHOLDER = r"(?i)example|sample|changeme|placeholder|your|x{4,}|0{6,}|12345|^[+/_.=-]+$"
-SPAN = "struct<start:int,kind:int,stop:int,digest:bigint,plausible:boolean>"
+#: Values made up of nothing but such words, and the endings of documented sample keys.
+PLACEHOLDER = (r"(?i)^(?:(?:example|sample|change|placeholder|your|my|the|api|access|secret|password|token|key|here|value|me"
+               r"|x++|0++|123[0-9]*+)[+/_.=-]*+){1,16}+[0-9]{0,2}$|^[+/_.=-]+$|(?-i:EXAMPLE(?:KEY)?$)")
+SPAN = "struct<start:int,kind:int,stop:int,value:int,digest:bigint,plausible:boolean>"
 
 
 def _matches(text: Column, kind: str) -> Column:
@@ -62,7 +64,7 @@ def _matches(text: Column, kind: str) -> Column:
         if kind == "hex":
             plausible &= mixed
         span = F.struct(start.alias("start"), F.lit(rank).alias("kind"), stop.alias("stop"),
-                        F.xxhash64(value).alias("digest"),
+                        (stop - F.length(value)).alias("value"), F.xxhash64(value).alias("digest"),
                         plausible.alias("plausible"))
         return F.struct(F.coalesce(stop, start).alias("at"),
                         F.when(part["whole"].isNotNull() & keep, F.array_append(done["spans"], span))
@@ -83,9 +85,10 @@ def judged_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  owner: str = "source", repository: str = "doc_id", many_owners: int = 5) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``variant`` and ``spans`` with the corpus's verdict.
 
-    A span has ``start``, ``kind`` (place in ``KINDS``), ``stop``, ``owners`` and
-    ``repositories`` (how many distinct ones hold its value) and ``live``: fewer
-    than ``many_owners`` owners hold it and it is no placeholder.  Values count over
+    A span has ``start``, ``kind`` (place in ``KINDS``), ``stop``, ``value`` (where its
+    value starts; it ends the span), ``owners`` and ``repositories`` (how many distinct
+    ones hold its value) and ``live``: fewer than ``many_owners`` owners hold it and it is
+    no placeholder as a whole.  Values count over
     all rows; a missing owner or repository counts as one of its own.  ``variant``
     is a hash of the text that tells rows with the same id apart.
     """
@@ -104,7 +107,7 @@ def judged_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     holders = stored(holders, "credential-holders")
     live = F.col("plausible") & (F.col("owners") < many_owners)
     judged = (each.drop("owner", "repository").distinct().join(holders, "digest")
-              .select("doc_id", "variant", F.struct("start", "kind", "stop", "owners", "repositories",
+              .select("doc_id", "variant", F.struct("start", "kind", "stop", "value", "owners", "repositories",
                                                     live.alias("live")).alias("span"))
               .where((F.col("span.kind") < KINDS.index("random")) | F.col("span.live"))
               .groupBy("doc_id", "variant").agg(F.array_sort(F.collect_list("span")).alias("spans")))
@@ -124,9 +127,9 @@ def span_text(spans: Column) -> Column:
 def mask_live_credentials(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           owner: str = "source", repository: str = "doc_id", many_owners: int = 5,
                           mask: str = "[credential]") -> DataFrame:
-    """Replace each live credential by ``mask``; all rows and columns stay.
+    """Replace the value of each live credential by ``mask``; all rows and columns stay.
 
-    Overlapping spans become one mask.  Texts without live credentials, and
+    Overlapping values become one mask.  Texts without live credentials, and
     widely copied examples, are left as they are.
     """
     live = (judged_spans(docs, doc_id, text, owner, repository, many_owners)
@@ -136,8 +139,8 @@ def mask_live_credentials(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     body = F.col(text)
 
     def cut(done: Column, span: Column) -> Column:
-        fresh = span["start"] >= done["at"]
-        piece = F.substring(body, done["at"] + 1, span["start"] - done["at"])
+        fresh = span["value"] >= done["at"]
+        piece = F.substring(body, done["at"] + 1, span["value"] - done["at"])
         return F.struct(F.greatest(done["at"], span["stop"]).alias("at"),
                         F.when(fresh, F.concat(done["kept"], F.array(piece, F.lit(mask))))
                         .otherwise(done["kept"]).alias("kept"))

@@ -217,7 +217,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
              .withColumn("_variant", F.xxhash64(F.col(text)).bitwiseAND(65535).cast("int")))
     spans = (repeated_spans(keyed.select(F.col("_order").alias("order"), F.col("_variant").alias("variant"),
                                          F.col(text).alias("text")), window)
-             .groupBy("order", "variant").agg(F.collect_list(F.struct("start", "stop")).alias("_spans")))
+             .groupBy(F.col("order").alias("_at"), F.col("variant").alias("_of"))
+             .agg(F.collect_list(F.struct("start", "stop")).alias("_spans")))
 
     @F.arrow_udf("text string, n_words long, n_removed long")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
@@ -227,9 +228,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             [pa.array(left, pa.binary()).cast(pa.string()), pa.array(n_words, pa.int64()),
              pa.array(n_removed, pa.int64())], ["text", "n_words", "n_removed"])
 
-    joined = keyed.join(spans, (F.col("_order") == spans["order"]) & (F.col("_variant") == spans["variant"]),
-                        "left").drop("order", "variant")
+    joined = keyed.join(spans, (F.col("_order") == F.col("_at")) & (F.col("_variant") == F.col("_of")), "left")
     done = joined.withColumn("_cut", cut(F.col(text), F.col("_spans")))
     return (done.withColumn(text, F.when(F.col(text).isNotNull(), F.col("_cut.text")))
             .withColumns({"n_words": F.col("_cut.n_words"), "n_removed": F.col("_cut.n_removed")})
-            .drop("_order", "_variant", "_spans", "_cut"))
+            .drop("_order", "_variant", "_at", "_of", "_spans", "_cut"))
