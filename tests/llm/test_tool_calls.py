@@ -33,6 +33,15 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert text == json.dumps(want, separators=(",", ":"), sort_keys=True, ensure_ascii=False)
 
 
+def test_arguments_of_other_kinds_are_a_fault_of_their_call(spark):
+    texts = ["[1,2]", "5", '"x"', "null", "true", "{", None, "{}"]
+    calls = spark.createDataFrame([(1, str(i), "find", t, None, 9) for i, t in enumerate(texts)], CALLS)
+    results = spark.createDataFrame([], "conversation long, call_id string, content string")
+    tools = spark.createDataFrame([("find", [])], TOOLS)
+    got = {int(r.call_id): r.faults for r in tool_calls.link_calls(calls, results, tools).collect()}
+    assert got == {i: [] if t == "{}" else ["arguments are no JSON object"] for i, t in enumerate(texts)}
+
+
 def test_empty_tables(spark):
     calls = spark.createDataFrame([], CALLS)
     results = spark.createDataFrame([], "conversation long, call_id string, content string")

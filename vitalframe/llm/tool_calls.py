@@ -65,7 +65,7 @@ def steps(calls: DataFrame) -> DataFrame:
 
 def _faults(arguments: Column, parameters: Column) -> Column:
     """What is wrong with the arguments (variant) by the tool's declared parameters."""
-    given = arguments.cast("map<string,variant>")
+    given = F.try_variant_get(arguments, "$", "map<string,variant>")
     missing = F.transform(F.filter(parameters, lambda p: p["required"] & ~F.map_contains_key(given, p["name"])),
                           lambda p: F.concat(F.lit("missing "), p["name"]))
 
