@@ -79,6 +79,9 @@ GATE_CASES = {
     "VALUES (1), (2)": True,
     "SELECT * FROM table_that_does_not_exist": True,
     "select count(*) from steps_record_table -- trailing comment": True,
+    "SELECT * FROM steps_record_table ORDER BY 1 LIMIT 2": True,
+    "TABLE steps_record_table": False,
+    "table steps_record_table ORDER BY 1 LIMIT 2;": False,
     "SELECT 1;;": False,
     "SELECT 1; SELECT 2": False,
     "sql\nSELECT 1": False,

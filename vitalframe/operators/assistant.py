@@ -59,12 +59,14 @@ def strip_code_fences(questions: DataFrame) -> DataFrame:
 
 
 _TRAILING_SEMICOLON = re.compile(r";\s*\Z")
+_AROUND_QUERY = ("UnresolvedWith", "GlobalLimit", "LocalLimit", "Offset", "Sort")
 
 
 def is_read_only_query(spark: SparkSession, text: str | None) -> bool:
     """True when ``text`` is one statement that Spark parses as a query.
 
-    SELECT, WITH ... SELECT and VALUES pass, optionally followed by one ``;``.
+    SELECT, WITH ... SELECT and VALUES pass, optionally followed by one ``;``;
+    ``TABLE name`` does not.
     The text is parsed twice with EXPLAIN, which plans but never runs a
     statement: once on its own (so it must be a single complete statement)
     and once wrapped as a subquery (where only a query parses).  Missing
@@ -82,7 +84,10 @@ def is_read_only_query(spark: SparkSession, text: str | None) -> bool:
             return False
         except Exception:
             continue
-    return True
+    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(body)
+    while plan.nodeName() in _AROUND_QUERY:
+        plan = plan.children().apply(0)
+    return plan.nodeName() != "UnresolvedRelation"
 
 
 def statement_gate(spark: SparkSession, statements: DataFrame) -> DataFrame:
