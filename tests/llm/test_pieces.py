@@ -1,9 +1,11 @@
-"""Best segmentation against plain dynamic programming, and exact round trips."""
+"""Ids against the model's own library and plain dynamic programming, and exact round trips."""
 
 import os
 import random
+from dataclasses import replace
 
 import numpy as np
+from sentencepiece import SentencePieceProcessor
 
 from vitalframe.llm import pieces
 
@@ -24,7 +26,7 @@ def plain_best(encoder, text):
 
 
 def test_segmentation_has_the_highest_score():
-    encoder = pieces.Encoder(pieces.Vocabulary.load(MODEL))
+    encoder = pieces.Encoder(replace(pieces.Vocabulary.load(MODEL), by_merges=False))
     rng = random.Random(9)
     alphabet = "aeinorst" * 3 + "▁▁▁.,\n☃é漢𝄞"
     for _ in range(300):
@@ -37,6 +39,18 @@ def test_segmentation_has_the_highest_score():
         assert parts == ids
 
 
+def test_ids_equal_those_of_the_library(spark, sf001, odd):
+    texts = [r.text for f in (sf001, odd) for r in spark.read.parquet(f"{f}/documents.parquet").select("text").collect()]
+    rng = random.Random(4)
+    texts += ["".join(rng.choice("aeinorsth" * 2 + "  .,\n☃é漢𝄞") for _ in range(rng.randint(1, 80))) for _ in range(2000)]
+    texts += ["hello world", "aaaaaaaaaaaaaaaaaaaaa", "                    x", "----------======", "1234567890" * 5]
+    texts = [t for t in texts if t and pieces.SPACE not in t]
+    encoder = pieces.Encoder(pieces.Vocabulary.load(MODEL))
+    expected = SentencePieceProcessor(model_file=MODEL).encode(texts, num_threads=1)
+    for text, ids in zip(texts, expected):
+        assert np.frombuffer(encoder.of(text), "<i4").tolist() == ids, text[:100]
+
+
 def test_round_trip(spark, sf0001, odd):
     texts = [r.text for f in (sf0001, odd) for r in
              spark.read.parquet(f"{f}/documents.parquet").select("text").limit(150).collect()]

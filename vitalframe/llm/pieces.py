@@ -5,6 +5,10 @@ position the output links name all pieces that end there, longest first, and
 each is tried as the last step of the best segmentation so far (Viterbi).  The
 result has the highest sum of piece scores.
 
+In models built from merges, scores only rank the merges.  There a piece is a
+step only if the merges would leave it whole beside the piece before it, so
+just one segmentation is left: the one that merging gives.
+
 Characters without a piece become their UTF-8 bytes.  Models that end pieces at
 spaces are encoded word by word, and each word once while it is remembered.
 """
@@ -14,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +29,16 @@ SPACE = "▁"
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 UNKNOWN_PENALTY = 10.0
 WORDS_REMEMBERED = 1_000_000
+PAIRS_REMEMBERED = 200_000
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces with id and score, and the ids of the 256 single bytes."""
+    """Pieces with id and score, the ids of the 256 single bytes, and whether scores rank merges."""
 
     pieces: dict[str, tuple[int, float]]
     byte_ids: tuple[int, ...]
+    by_merges: bool = False
 
     @classmethod
     def load(cls, model_file: str) -> Vocabulary:
@@ -44,7 +51,16 @@ class Vocabulary:
         ids = tuple(model.piece_to_id(f"<0x{b:02X}>") for b in range(256))
         if not all(map(model.is_byte, ids)):
             raise ValueError("the model has no pieces for single bytes")
-        return cls(pieces, ids)
+        # Merges are numbered 0, -1, -2 and so on; other models have logarithms of probabilities.
+        return cls(pieces, ids, all(score.is_integer() for _, score in pieces.values()))
+
+    def merged(self, text: str) -> list[str]:
+        """What merging leaves of a short text: best-scored neighbours first, then leftmost."""
+        parts = list(text)
+        while options := [(-self.pieces[a + b][1], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in self.pieces]:
+            i = min(options)[1]
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        return parts
 
     def texts(self) -> dict[int, bytes]:
         """What each id stands for."""
@@ -66,12 +82,23 @@ class Encoder(dict):
         self.automaton.make_automaton()
         self.unknown = min(s for _, s in vocabulary.pieces.values()) - UNKNOWN_PENALTY
         self.by_word = not any(SPACE in p.lstrip(SPACE) for p in vocabulary.pieces)
+        self.apart: dict[tuple[str, str], bool] = {}
+
+    def stay_apart(self, before: str, piece: str) -> bool:
+        """Whether merging leaves ``piece`` whole beside ``before`` (empty: alone)."""
+        known = self.apart.get((before, piece))
+        if known is None:
+            if len(self.apart) >= PAIRS_REMEMBERED:
+                self.apart.clear()
+            known = self.vocabulary.merged(before + piece) == ([before, piece] if before else [piece])
+            self.apart[before, piece] = known
+        return known
 
     def best(self, text: str) -> tuple[float, list[int]]:
         """Score and ids of the best segmentation."""
         score = [0.0] + [float("-inf")] * len(text)
         last: list[tuple[int, int]] = [(0, 0)] * (len(text) + 1)
-        pieces, at = self.vocabulary.pieces, 0
+        pieces, by_merges, at = self.vocabulary.pieces, self.vocabulary.by_merges, 0
 
         def bytes_until(end: int) -> None:
             nonlocal at
@@ -82,8 +109,10 @@ class Encoder(dict):
 
         for end, (length, value, i) in self.automaton.iter(text):
             bytes_until(end)
-            total = score[end + 1 - length] + value
-            if total > score[end + 1]:
+            start = end + 1 - length
+            total = score[start] + value
+            if total > score[end + 1] and (not by_merges or self.stay_apart(
+                    text[start - last[start][0]:start] if last[start][1] >= 0 else "", text[start:end + 1])):
                 score[end + 1], last[end + 1] = total, (length, i)
         bytes_until(len(text))
         ids, end = [], len(text)
@@ -116,7 +145,7 @@ class Encoder(dict):
 
 
 def encode(docs: DataFrame, model_file: str, text: str = "text", name: str = "ids") -> DataFrame:
-    """Add the ids of the best segmentation (array of int; null and empty texts: empty).
+    """Add the ids that the model gives a text (array of int; null and empty texts: empty).
 
     As the model expects, a text is taken to begin with a space.  Only the driver
     reads ``model_file``.
