@@ -1,6 +1,7 @@
 """Covered time against a look at every moment of made-up intervals."""
 
 import random
+from datetime import date
 
 from vitalframe.operators import coverage
 
@@ -27,6 +28,30 @@ def test_sleep_regularity(spark):
     assert got[900].regularity == got[903].regularity == 100 and 901 not in got and 902 not in got
 
 
+def test_deduplicated_activity(spark):
+    # Times are made up in sixths of a day, so that many records overlap and cross midnight.
+    rng, unit = random.Random(10), coverage.DAY_MS // 6
+    rows = [(rng.randint(1, 4), i, rng.choice([None, *range(-9, 20)]), rng.choice([None, *range(-9, 24)]), rng.choice([None, 0, 7, 60, 500]))
+            for i in range(160)]
+    rows += [(s, 1000 + i, a, b, c) for s, i, a, b, c in rows[:40]] + [(9, 1, 5, 5, 10), (10, 1, 0, 3, None)]
+    records = spark.createDataFrame([(s, i, a if a is None else a * unit, b if b is None else b * unit, c) for s, i, a, b, c in rows],
+                                    "subject_id long, row_id long, start_time long, end_time long, count long")
+    want = {}
+    for s in {r[0] for r in rows}:
+        valid = [r[2:] for r in rows if r[0] == s and None not in r[2:4] and r[3] > r[2]]
+        for t in moments(r[:2] for r in valid):
+            rates = [c / (b - a) for a, b, c in valid if a <= t < b and c is not None]
+            steps, hours = want.setdefault((s, t // 6), ([], []))
+            steps.extend([max(rates)] if rates else [])
+            hours.append(4)
+    got = coverage.deduplicated_activity(records, records, records.where("subject_id = 1")).collect()
+    assert {(r.subject_id, (r.day - date(1970, 1, 1)).days) for r in got} == set(want) and len(got) == len(want)
+    for r in got:
+        steps, hours = want[r.subject_id, (r.day - date(1970, 1, 1)).days]
+        assert r.workout_hours == sum(hours) and r.sleep_hours == (sum(hours) if r.subject_id == 1 else None)
+        assert (r.steps is None) == (not steps) and abs((r.steps or 0) - sum(steps)) < 1e-6
+
+
 def test_segment_summary(spark):
     rng = random.Random(9)
     rows = [(rng.randint(1, 3), rng.choice([None, *range(12)]), rng.choice([None, *range(30)]), rng.choice([None, *range(40)]),

@@ -82,12 +82,9 @@ def _string(v: Column) -> Column:
     return F.when(_kind(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def with_decoded_notice(requests: DataFrame) -> DataFrame:
-    """Add ``outcome``, ``bucket`` and ``name`` of the upload notice in ``body``.
+def _with_event(requests: DataFrame) -> DataFrame:
+    """Add what ``body`` holds at each level down to the event's ``_bucket`` and ``_name``.
 
-    The first failing check wins: ``no_payload``, ``bad_format``,
-    ``missing_data``, ``error`` (data is not base64 of UTF-8 JSON naming a
-    string bucket and name), ``ignored`` (not a ``.zip`` name), ``accepted``.
     Each step reads columns of the one before it, so nothing is decoded twice.
     """
     c = F.col
@@ -100,15 +97,32 @@ def with_decoded_notice(requests: DataFrame) -> DataFrame:
         {"_event": F.try_parse_json(F.try_validate_utf8(decode_base64(c("_data_text")).cast("string")))},
         {"_event_kind": _kind(c("_event")), "_bucket": _string(F.try_variant_get(c("_event"), "$.bucket", "variant")),
          "_name": _string(F.try_variant_get(c("_event"), "$.name", "variant"))},
-        {"outcome": F.when(c("_empty"), "no_payload")
-         .when((c("_env_kind") != "OBJECT") | c("_message").isNull(), "bad_format")
-         .when((c("_message_kind") != "OBJECT") | c("_data").isNull(), "missing_data")
-         .when(c("_event").isNull() | (c("_event_kind") != "OBJECT") | c("_bucket").isNull() | c("_name").isNull(), "error")
-         .when(~c("_name").endswith(".zip"), "ignored").otherwise("accepted")},
     ]
-    rows = requests.drop("outcome", "bucket", "name")
     for step in steps:
-        rows = rows.withColumns(step)
+        requests = requests.withColumns(step)
+    return requests
+
+
+def with_object_name(requests: DataFrame, name: str) -> DataFrame:
+    """Add the object name in ``body`` as column ``name``, whether or not the notice is accepted."""
+    kept = [c for c in requests.columns if c != name]
+    return _with_event(requests).select(*kept, F.col("_name").alias(name))
+
+
+def with_decoded_notice(requests: DataFrame) -> DataFrame:
+    """Add ``outcome``, ``bucket`` and ``name`` of the upload notice in ``body``.
+
+    The first failing check wins: ``no_payload``, ``bad_format``,
+    ``missing_data``, ``error`` (data is not base64 of UTF-8 JSON naming a
+    string bucket and name), ``ignored`` (not a ``.zip`` name), ``accepted``.
+    """
+    c = F.col
+    outcome = (F.when(c("_empty"), "no_payload")
+               .when((c("_env_kind") != "OBJECT") | c("_message").isNull(), "bad_format")
+               .when((c("_message_kind") != "OBJECT") | c("_data").isNull(), "missing_data")
+               .when(c("_event").isNull() | (c("_event_kind") != "OBJECT") | c("_bucket").isNull() | c("_name").isNull(), "error")
+               .when(~c("_name").endswith(".zip"), "ignored").otherwise("accepted"))
+    rows = _with_event(requests.drop("outcome", "bucket", "name")).withColumn("outcome", outcome)
     decoded = c("outcome").isin("ignored", "accepted")
     return rows.select(*[col for col in rows.columns if not col.startswith("_")],
                        F.when(decoded, c("_bucket")).alias("bucket"), F.when(decoded, c("_name")).alias("name"))

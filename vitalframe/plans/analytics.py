@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalframe.catalog import STAGED_TABLES
-from vitalframe.operators import coverage, daily, joins
+from vitalframe.operators import correlations, coverage, daily, joins, local_time
 from vitalframe.operators.snapshots import current_rows
 from vitalframe.sources.tables import read_table
 
@@ -181,3 +181,20 @@ def resting_heart_rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def sleep_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each person is asleep or awake at the same time on successive days."""
     return coverage.sleep_regularity(current(spark, data_dir, "sleep_sessions"))
+
+
+def deduplicated_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily steps, workout time and sleep time, with what two apps recorded counted once."""
+    return coverage.deduplicated_activity(*[current(spark, data_dir, name) for name in
+                                            ("step_records", "exercise_sessions", "sleep_sessions")])
+
+
+def local_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's typical week, hour by hour in their own local time."""
+    return local_time.week_profile(*[current(spark, data_dir, name) for name in
+                                     ("step_records", "heart_rate_records", "heart_rate_samples")])
+
+
+def daily_metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of a person's daily measures move together, on the same day or the day after."""
+    return correlations.daily_correlations(daily_health_summary(spark, data_dir))

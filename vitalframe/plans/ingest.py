@@ -166,6 +166,33 @@ class ExportIngest:
         batch_manifest.write.mode("overwrite").parquet(out)
         return self.spark.read.schema(batch_manifest.schema).parquet(out).select(*MANIFEST_COLUMNS)
 
+    def erase(self, subject_id: int) -> dict[str, int]:
+        """Remove a person from all published tables; returns the rows removed per table.
+
+        Only the bucket that holds the person is rewritten, and only where it has rows of
+        theirs.  An export of theirs that lands later is loaded like any other.
+        """
+        version = new_version()
+        key = self.spark.range(1).select(F.lit(subject_id).cast("long").alias("subject_id"))
+        bucket = int(key.select(subject_bucket("subject_id", self.buckets)).first()[0])
+        removed, paths = {}, {}
+        for table in EXPORT_TABLES:
+            before = self.store.bucket_paths(table).get(bucket)
+            if before is None:
+                continue
+            rows = self.spark.read.parquet(before)
+            theirs = F.col("subject_id").eqNullSafe(F.lit(subject_id))
+            count = rows.where(theirs).count()
+            if count:
+                path = f"{self.store.version_path(table, version)}/{BUCKET_COLUMN}={bucket}"
+                rows.where(~theirs).write.mode("overwrite").option("compression", "zstd").parquet(path)
+                removed[table], paths[table] = count, path
+        if paths:
+            self.store.commit({f"{t}/bucket={bucket:05d}": p for t, p in paths.items()}, version, register=False)
+            for table, path in paths.items():
+                self.store.register_buckets(table, self.spark.read.parquet(path).schema, BUCKET_COLUMN, {bucket: path})
+        return removed
+
     def published(self, table: str) -> DataFrame:
         """The current published rows of an export table (without the bucket column)."""
         return self.store.read(table)

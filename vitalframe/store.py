@@ -19,7 +19,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -188,6 +188,21 @@ class VersionedStore:
                   .agg(F.max(F.struct("version", "committed_ms", "path")).alias("v")))
         return {r["table_name"]: r["v"]["path"] for r in newest.collect()}
 
+    def superseded(self) -> DataFrame:
+        """Committed folders that are no longer current: ``table_name``, ``version``,
+        ``path`` and when they were replaced (``replaced_ms``).
+
+        Readers that started before then may still use them.  Nothing is deleted.
+        """
+        log = read_if_present(self.spark.read.schema(COMMIT_SCHEMA), f"{self.root}/_commits")
+        if log is None:
+            log = self.spark.createDataFrame([], COMMIT_SCHEMA)
+        # A version written again is one version, committed when that first happened.
+        commits = log.groupBy("table_name", "version", "path").agg(F.min("committed_ms").alias("committed_ms"))
+        in_time = Window.partitionBy("table_name").orderBy("version")
+        return (commits.withColumn("replaced_ms", F.lead("committed_ms").over(in_time))
+                .where("replaced_ms IS NOT NULL").select("table_name", "version", "path", "replaced_ms"))
+
     def read(self, table: str) -> DataFrame:
         """The newest committed version of a table, plain or bucketed."""
         path = self.current_paths().get(table)
