@@ -90,7 +90,9 @@ class Encoder(dict):
         if known is None:
             if len(self.apart) >= PAIRS_REMEMBERED:
                 self.apart.clear()
-            known = self.vocabulary.merged(before + piece) == ([before, piece] if before else [piece])
+            # Two neighbours that form a piece together would be merged in the end.
+            known = ((not before or before + piece not in self.vocabulary.pieces)
+                     and self.vocabulary.merged(before + piece) == ([before, piece] if before else [piece]))
             self.apart[before, piece] = known
         return known
 
@@ -109,6 +111,8 @@ class Encoder(dict):
 
         for end, (length, value, i) in self.automaton.iter(text):
             bytes_until(end)
+            if by_merges and last[end + 1][0]:
+                continue  # Merging gives every beginning of the text one last piece only.
             start = end + 1 - length
             total = score[start] + value
             if total > score[end + 1] and (not by_merges or self.stay_apart(
