@@ -57,3 +57,13 @@ def test_heavy_person_is_split_when_the_newest_exports_are_not_broadcast(spark,
     found = current_rows(session.read.parquet(str(tmp_path / "rows")))
     assert len(found.collect()) == 200_000
     assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_small_partitions_are_not_merged_before_copies_are_dropped(spark, sf001):
+    rows = analytics.current(spark, sf001, "step_records")
+    assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_local_week_never_sorts_all_samples_of_a_person(spark, sf001):
+    plan = plan_text(analytics.local_week_profile(spark, sf001))
+    assert "ShuffledHashJoin [subject_id" in plan and "_level" not in plan

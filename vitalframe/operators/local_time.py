@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from vitalframe.functions import MS_PER_HOUR
 from vitalframe.functions.time import MS_PER_DAY
-from vitalframe.operators.intervals import points_in_intervals
 
 # Earlier and later than any time that a record can hold as a date.
 FIRST_MS, LAST_MS = -(2 ** 50), 2 ** 50
@@ -37,6 +36,21 @@ def offset_periods(records: DataFrame) -> DataFrame:
         F.coalesce(F.lead("start_time").over(in_time) - 1, F.lit(LAST_MS)).alias("valid_until"))
 
 
+def offsets_by_day(days: DataFrame, periods: DataFrame) -> DataFrame:
+    """The ``periods`` of each person cut at the starts of the given UTC ``day`` numbers.
+
+    A moment of a given day lies in exactly one row of its person and day.  People without
+    periods get offset 0.  Only days and changes are sorted per person.
+    """
+    starts = (days.select("subject_id", (F.col("day") * MS_PER_DAY).alias("valid_from"), F.lit(None).alias("zone_offset"))
+              .unionByName(periods.select("subject_id", "valid_from", "zone_offset")))
+    in_time = Window.partitionBy("subject_id").orderBy("valid_from")
+    return starts.select(
+        "subject_id", F.floor(F.col("valid_from") / MS_PER_DAY).alias("day"), "valid_from",
+        F.coalesce(F.lead("valid_from").over(in_time) - 1, F.lit(LAST_MS)).alias("valid_until"),
+        F.coalesce(F.last("zone_offset", ignorenulls=True).over(in_time), F.lit(0)).alias("zone_offset"))
+
+
 def week_profile(steps: DataFrame, records: DataFrame, samples: DataFrame) -> DataFrame:
     """Mean steps and heart rate per person, local weekday (1 Monday to 7 Sunday) and hour.
 
@@ -50,13 +64,14 @@ def week_profile(steps: DataFrame, records: DataFrame, samples: DataFrame) -> Da
                            nothing.alias("bpm"), F.lit(True).alias("is_step"))
               .unionByName(samples.select("subject_id", F.col("epoch_millis").alias("at"), nothing.alias("steps"),
                                           F.col("beats_per_minute").alias("bpm"), F.lit(False).alias("is_step")))
-              .where("at IS NOT NULL"))
-    periods = points.select("subject_id").distinct().join(offset_periods(records), "subject_id", "left").select(
-        "subject_id", F.coalesce("zone_offset", F.lit(0)).alias("zone_offset"),
-        F.coalesce("valid_from", F.lit(FIRST_MS)).alias("valid_from"),
-        F.coalesce("valid_until", F.lit(LAST_MS)).alias("valid_until"))
+              .where(F.col("at").between(FIRST_MS, LAST_MS)).withColumn("day", F.floor(F.col("at") / MS_PER_DAY))
+              # The join asks for this too; said here, Spark reads and shuffles the rows once for both uses.
+              .where("subject_id IS NOT NULL AND day IS NOT NULL"))
+    offsets = offsets_by_day(points.select("subject_id", "day").distinct(), offset_periods(records))
     local = F.col("at") + F.col("zone_offset") * 1000
-    hourly = (points_in_intervals(points, periods, "at", "valid_from", "valid_until")
+    # The offsets are the small side: hashing them spares sorting all points.
+    hourly = (points.join(offsets.hint("shuffle_hash"), ["subject_id", "day"])
+              .where("at BETWEEN valid_from AND valid_until").drop("day")
               .groupBy("subject_id", F.floor(local / MS_PER_DAY).alias("day"),
                        F.pmod(F.floor(local / MS_PER_HOUR), F.lit(24)).cast("int").alias("hour"))
               .agg(F.sum("steps").alias("steps"), F.sum("bpm").alias("bpm"), F.count("bpm").alias("n_bpm"),
