@@ -45,6 +45,12 @@ def test_next_row_is_that_of_the_whole_table(spark):
         assert len(got) == len(ids)
 
 
+def test_next_row_is_found_without_passing_texts_through_python(spark):
+    df = spark.range(50).selectExpr("id AS doc_id", "string(id) AS text")
+    plan = sketches.with_next_row(df, "doc_id", ["text"])._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan
+
+
 def test_repeated_missing_and_single_rows(spark):
     df = spark.createDataFrame([(5, "a"), (5, "a"), (None, "n"), (2, None)], "doc_id long, text string")
     got = sorted((str(r.doc_id), str(r.next_text)) for r in sketches.with_next_row(df, "doc_id", ["text"]).collect())
