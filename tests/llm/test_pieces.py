@@ -3,6 +3,7 @@
 import os
 import random
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
@@ -51,6 +52,19 @@ def test_ids_equal_those_of_the_library(spark, sf001, odd):
         assert np.frombuffer(encoder.of(text), "<i4").tolist() == ids, text[:100]
 
 
+def test_neighbours_are_judged_as_merging_leaves_them():
+    vocabulary = pieces.Vocabulary.load(MODEL)
+    encoder, rng = pieces.Encoder(vocabulary), random.Random(6)
+    some = rng.sample(sorted(vocabulary.merges), 300) + [p for p in ("a", "aa", "in", "ing", "he", "the") if p in vocabulary.merges]
+    for _ in range(5_000):
+        a, b = rng.choice(some), rng.choice(some)
+        parts = list(a + b)
+        while options := [(-vocabulary.pieces[x + y][1], i) for i, (x, y) in enumerate(pairwise(parts)) if x + y in vocabulary.pieces]:
+            i = min(options)[1]
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        assert encoder.stay_apart(a, b) == (parts == [a, b]), (a, b)
+
+
 def test_round_trip(spark, sf0001, odd):
     texts = [r.text for f in (sf0001, odd) for r in
              spark.read.parquet(f"{f}/documents.parquet").select("text").limit(150).collect()]
